@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlens.plans import reports
+from grantlens.plans import reports, taxonomy, topics
 from grantlens.plans.ingest import typed_projects
 from grantlens.sources.tables import read_table
+from grantlens.sources.workspace import run_folder
 
 
 def projects(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,3 +87,88 @@ def top_cancer_types(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_medical_categories(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_medical_categories(projects(spark, folder))
+
+
+# ---------------------------------------------------------------------------------------------
+# Topics and taxonomy
+
+
+def _title_topics(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.title_topics(
+        read_table(spark, folder, "topic_replies"), read_table(spark, folder, "lemma_lexicon")
+    )
+
+
+def lemmatize_topics(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.lemmatize_topics(
+        read_table(spark, folder, "topic_replies"), read_table(spark, folder, "lemma_lexicon")
+    )
+
+
+def enriched_projects(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched project table, computed lazily (``enrich_projects`` also saves it)."""
+    return topics.enrich_projects(
+        read_table(spark, folder, "projects"),
+        read_table(spark, folder, "topic_replies"),
+        read_table(spark, folder, "lemma_lexicon"),
+    )
+
+
+def enrich_projects(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrich every project row with its topic, save the table as Parquet and return it."""
+    out = run_folder(spark, "enriched_projects")
+    enriched_projects(spark, folder).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def top_groups_by_count(spark: SparkSession, folder: str) -> DataFrame:
+    return taxonomy.top_fields_by_count(projects(spark, folder), taxonomy.GROUP)
+
+
+def top_divisions_by_count(spark: SparkSession, folder: str) -> DataFrame:
+    return taxonomy.top_fields_by_count(projects(spark, folder), taxonomy.DIVISION)
+
+
+def top_groups_by_funding(spark: SparkSession, folder: str) -> DataFrame:
+    return taxonomy.top_fields_by_funding(projects(spark, folder), taxonomy.GROUP)
+
+
+def top_divisions_by_funding(spark: SparkSession, folder: str) -> DataFrame:
+    return taxonomy.top_fields_by_funding(projects(spark, folder), taxonomy.DIVISION)
+
+
+def top_goals(spark: SparkSession, folder: str) -> DataFrame:
+    return taxonomy.top_goals(projects(spark, folder))
+
+
+def field_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return taxonomy.field_trend(projects(spark, folder))
+
+
+def yearly_field_rank_by_count(spark: SparkSession, folder: str) -> DataFrame:
+    return taxonomy.yearly_field_rank(projects(spark, folder), by="n")
+
+
+def yearly_field_rank_by_funding(spark: SparkSession, folder: str) -> DataFrame:
+    return taxonomy.yearly_field_rank(projects(spark, folder), by="funding")
+
+
+def topic_words(spark: SparkSession, folder: str) -> DataFrame:
+    return taxonomy.topic_words(
+        projects(spark, folder), _title_topics(spark, folder), read_table(spark, folder, "stop_words")
+    )
+
+
+def topic_words_folded(spark: SparkSession, folder: str) -> DataFrame:
+    return taxonomy.topic_words(
+        projects(spark, folder),
+        _title_topics(spark, folder),
+        read_table(spark, folder, "stop_words"),
+        fold_first=True,
+    )
+
+
+def topic_words_by_field(spark: SparkSession, folder: str) -> DataFrame:
+    return taxonomy.topic_words_by_field(
+        projects(spark, folder), _title_topics(spark, folder), read_table(spark, folder, "stop_words")
+    )
