@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlens.plans import reports, taxonomy, topics
+from grantlens.plans import graph, reports, taxonomy, topics
 from grantlens.plans.ingest import typed_projects
 from grantlens.sources.tables import read_table
 from grantlens.sources.workspace import run_folder
@@ -172,3 +172,93 @@ def topic_words_by_field(spark: SparkSession, folder: str) -> DataFrame:
     return taxonomy.topic_words_by_field(
         projects(spark, folder), _title_topics(spark, folder), read_table(spark, folder, "stop_words")
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Project-label graph
+
+
+def _edges(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.graph_edges(projects(spark, folder))
+
+
+def _vertices(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.vertex_values(projects(spark, folder))
+
+
+def project_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.project_vertices(projects(spark, folder), _title_topics(spark, folder))
+
+
+def label_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.label_vertices(_edges(spark, folder))
+
+
+def load_project_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the project vertex, label vertex and edge tables; return the edges as written."""
+    out = run_folder(spark, "project_graph")
+    project_vertices(spark, folder).write.parquet(f"{out}/project_vertices")
+    edges = _edges(spark, folder)
+    edges.write.parquet(f"{out}/edges")
+    written = spark.read.parquet(f"{out}/edges")
+    graph.label_vertices(written).write.parquet(f"{out}/label_vertices")
+    return written
+
+
+def top_divisions_subgraph(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.top_subgraph(_edges(spark, folder), graph.FIELD, graph.DIVISION, "field")
+
+
+def top_groups_subgraph(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.top_subgraph(_edges(spark, folder), graph.FIELD, graph.GROUP, "field")
+
+
+def top_goals_subgraph(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.top_subgraph(_edges(spark, folder), graph.GOAL, None, "goal")
+
+
+def division_degree(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.label_degree(_edges(spark, folder), graph.FIELD, graph.DIVISION, "field", k=5)
+
+
+def goals_of_biology(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.goals_of_field(_edges(spark, folder), "31 Living Systems")
+
+
+def goals_of_engineering(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.goals_of_field(_edges(spark, folder), "40 Engineering Studies")
+
+
+def graph_divisions_by_funding(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.graph_fields_by_funding(
+        _edges(spark, folder), _vertices(spark, folder), graph.DIVISION
+    )
+
+
+def graph_groups_by_funding(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.graph_fields_by_funding(_edges(spark, folder), _vertices(spark, folder), graph.GROUP)
+
+
+def cooccurring_divisions(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.cooccurring_fields(
+        _edges(spark, folder), _vertices(spark, folder), "40 Engineering Studies", graph.DIVISION,
+        after=2020,
+    )
+
+
+def cooccurring_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.cooccurring_fields(
+        _edges(spark, folder), _vertices(spark, folder), "4001 Genetic Studies", graph.GROUP
+    )
+
+
+def most_interdisciplinary(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.most_interdisciplinary(_edges(spark, folder))
+
+
+def division_department_early(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.division_department(_edges(spark, folder), _vertices(spark, folder), 1980, 2001)
+
+
+def division_department_recent(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.division_department(_edges(spark, folder), _vertices(spark, folder), 2002, 2023)
