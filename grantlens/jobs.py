@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlens.plans import graph, reports, taxonomy, topics
+from grantlens.plans import graph, reports, taxonomy, topics, weather
+from grantlens.streaming import feed
 from grantlens.plans.ingest import typed_projects
 from grantlens.sources.tables import read_table
 from grantlens.sources.workspace import run_folder
@@ -262,3 +263,59 @@ def division_department_early(spark: SparkSession, folder: str) -> DataFrame:
 
 def division_department_recent(spark: SparkSession, folder: str) -> DataFrame:
     return graph.division_department(_edges(spark, folder), _vertices(spark, folder), 2002, 2023)
+
+
+# ---------------------------------------------------------------------------------------------
+# Forecast feed and weather
+
+
+def _feed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, folder, "feed_messages"), read_table(spark, folder, "locations")
+
+
+def latest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.latest_snapshots(*_feed(spark, folder))
+
+
+def route_unkeyed_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.routing_table(*_feed(spark, folder))
+
+
+def flatten_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Flatten every snapshot, write the hourly table partitioned by date, return it."""
+    out = run_folder(spark, "hourly_forecasts")
+    weather.write_hourly_table(weather.flatten_forecasts(feed.routed_snapshots(*_feed(spark, folder))), out)
+    written = spark.read.parquet(out)
+    return written.select(*[c for c in written.columns if c != "date"])
+
+
+def current_conditions(spark: SparkSession, folder: str) -> DataFrame:
+    return weather.current_conditions(latest_snapshots(spark, folder))
+
+
+def temperature_series(spark: SparkSession, folder: str) -> DataFrame:
+    return weather.temperature_series(latest_snapshots(spark, folder))
+
+
+def humidity_series(spark: SparkSession, folder: str) -> DataFrame:
+    return weather.humidity_series(latest_snapshots(spark, folder))
+
+
+def wind_series(spark: SparkSession, folder: str) -> DataFrame:
+    return weather.wind_series(latest_snapshots(spark, folder))
+
+
+def pressure_series(spark: SparkSession, folder: str) -> DataFrame:
+    return weather.pressure_series(latest_snapshots(spark, folder))
+
+
+def past_precipitation(spark: SparkSession, folder: str) -> DataFrame:
+    return weather.past_precipitation(latest_snapshots(spark, folder))
+
+
+def precipitation_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    return weather.precipitation_outlook(latest_snapshots(spark, folder))
+
+
+def daily_mean_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    return weather.daily_mean_temperature(latest_snapshots(spark, folder))
