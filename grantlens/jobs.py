@@ -9,12 +9,14 @@ returns a lazy DataFrame; jobs that save results write below the shared folder o
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from grantlens.plans import graph, reports, taxonomy, topics, weather
-from grantlens.streaming import feed
+from grantlens.plans import graph, ingest, reports, taxonomy, topics, weather
 from grantlens.plans.ingest import typed_projects
-from grantlens.sources.tables import read_table
+from grantlens.sources import files
+from grantlens.sources.tables import read_table, table_path
 from grantlens.sources.workspace import run_folder
+from grantlens.streaming import feed
 
 
 def projects(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,3 +321,54 @@ def precipitation_outlook(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_mean_temperature(spark: SparkSession, folder: str) -> DataFrame:
     return weather.daily_mean_temperature(latest_snapshots(spark, folder))
+
+
+# ---------------------------------------------------------------------------------------------
+# Ingest, description and saved reports
+
+
+def ingest_projects(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the export against its declared schema, parse the lists, write the typed table."""
+    out = run_folder(spark, "typed_projects")
+    return ingest.ingest_projects(spark, table_path(folder, "projects"), out)
+
+
+def describe_projects(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.describe_table(spark, projects(spark, folder))
+
+
+def save_report_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the yearly funding report as CSV with a leading index and read it back."""
+    out = run_folder(spark, "funding_by_year_csv")
+    report = reports.funding_by_year(projects(spark, folder))
+    files.save_report(report, out)
+    return files.read_report(spark, out, report.schema)
+
+
+def export_report_delimited(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the goal summary as unquoted comma-separated lines and return the lines written."""
+    out = run_folder(spark, "goal_summary_lines")
+    files.write_delimited(reports.goal_summary(projects(spark, folder)), out)
+    return spark.read.text(out).select(F.col("value").alias("line"))
+
+
+def refresh_portfolio_reports(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Run all fourteen reports from one read of the export and save each twice.
+
+    The export is read once and written as the typed table; every report then reads that table.
+    Each report is saved as CSV with a leading index and as unquoted comma-separated text. The
+    result counts the rows of each saved CSV, read back from the files.
+    """
+    root = run_folder(spark, "portfolio_reports")
+    typed = ingest.ingest_projects(spark, table_path(folder, "projects"), f"{root}/typed_projects")
+    stop = read_table(spark, folder, "stop_words")
+    counts = []
+    for name, report in reports.default_reports(typed, stop, as_of=as_of).items():
+        files.save_report(report, f"{root}/csv/{name}")
+        files.write_delimited(report, f"{root}/text/{name}")
+        saved = files.read_report(spark, f"{root}/csv/{name}", report.schema)
+        counts.append(saved.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows"))
+    result = counts[0]
+    for more in counts[1:]:
+        result = result.unionByName(more)
+    return result

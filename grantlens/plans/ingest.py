@@ -51,3 +51,24 @@ def describe_table(spark: SparkSession, df: DataFrame) -> DataFrame:
     """
     rows = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
     return spark.createDataFrame(rows, "position int, column string, data_type string")
+
+
+# ---------------------------------------------------------------------------------------------
+# DuckDB statement over the raw export: the typed table.
+
+
+def _typed_column_sql(name: str) -> str:
+    if name not in LIST_COLUMNS:
+        return name
+    labels = (
+        f"list_filter(list_transform(string_split({name}, ';'), lambda x: trim(x, ' ')), "
+        "lambda x: x <> '')"
+    )
+    return f"CASE WHEN len({labels}) > 0 THEN {labels} END AS {name}"
+
+
+INGEST_PROJECTS_SQL = (
+    "SELECT "
+    + ", ".join(_typed_column_sql(f.name) for f in RAW_PROJECTS.fields)
+    + " FROM projects ORDER BY row_id"
+)

@@ -314,3 +314,60 @@ WITH occ AS (SELECT DISTINCT title, unnest({labels_sql('departments')}) AS depar
 SELECT title, department, years FROM occ
 ORDER BY years DESC NULLS LAST, title ASC NULLS LAST, department ASC NULLS LAST LIMIT 10
 """
+
+
+# ---------------------------------------------------------------------------------------------
+# The fourteen reports with their default parameters, for jobs that run them all.
+
+
+def default_reports(p: DataFrame, stop: DataFrame, as_of=None) -> dict[str, DataFrame]:
+    """Every report by name, each already sorted in its report order."""
+    return {
+        "top_departments_funding": top_departments_funding(p),
+        "top_recent_fields": top_recent_fields(p),
+        "top_partner_organizations": top_partner_organizations(p),
+        "top_active_departments": top_active_departments(p, as_of=as_of),
+        "funding_by_year": funding_by_year(p),
+        "fields_in_year": fields_in_year(p),
+        "cancer_funding_by_year": cancer_funding_by_year(p),
+        "title_keywords": title_keywords(p, stop),
+        "top_partner_countries": top_partner_countries(p),
+        "longest_projects": longest_projects(p),
+        "funding_efficiency": funding_efficiency(p),
+        "goal_summary": goal_summary(p),
+        "top_cancer_types": top_cancer_types(p),
+        "top_medical_categories": top_medical_categories(p),
+    }
+
+
+SAVE_REPORT_CSV_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY start_year DESC) - 1 AS INTEGER) AS idx, start_year, funding
+FROM ({FUNDING_BY_YEAR_SQL}) ORDER BY idx
+"""
+
+EXPORT_REPORT_DELIMITED_SQL = f"""
+SELECT concat_ws(',', coalesce(goal, ''), coalesce(CAST(n AS VARCHAR), ''),
+                 coalesce(CAST(funding AS VARCHAR), '')) AS line
+FROM ({GOAL_SUMMARY_SQL})
+"""
+
+REPORT_SQL = {
+    "top_departments_funding": TOP_DEPARTMENTS_FUNDING_SQL,
+    "top_recent_fields": TOP_RECENT_FIELDS_SQL,
+    "top_partner_organizations": TOP_PARTNER_ORGANIZATIONS_SQL,
+    "top_active_departments": TOP_ACTIVE_DEPARTMENTS_SQL,
+    "funding_by_year": FUNDING_BY_YEAR_SQL,
+    "fields_in_year": FIELDS_IN_YEAR_SQL,
+    "cancer_funding_by_year": CANCER_FUNDING_BY_YEAR_SQL,
+    "title_keywords": TITLE_KEYWORDS_SQL,
+    "top_partner_countries": TOP_PARTNER_COUNTRIES_SQL,
+    "longest_projects": LONGEST_PROJECTS_SQL,
+    "funding_efficiency": FUNDING_EFFICIENCY_SQL,
+    "goal_summary": GOAL_SUMMARY_SQL,
+    "top_cancer_types": TOP_CANCER_TYPES_SQL,
+    "top_medical_categories": TOP_MEDICAL_CATEGORIES_SQL,
+}
+
+REFRESH_PORTFOLIO_REPORTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, count(*) AS rows FROM ({sql})" for name, sql in REPORT_SQL.items()
+)
