@@ -16,7 +16,7 @@ from grantlens.plans.ingest import typed_projects
 from grantlens.sources import files
 from grantlens.sources.tables import read_table, table_path
 from grantlens.sources.workspace import run_folder
-from grantlens.streaming import feed
+from grantlens.streaming import feed, publish
 
 
 def projects(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,3 +372,47 @@ def refresh_portfolio_reports(spark: SparkSession, folder: str, as_of=None) -> D
     for more in counts[1:]:
         result = result.unionByName(more)
     return result
+
+
+def consume_forecast_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest snapshot per location: location, partition, offset and its fetch time."""
+    latest = latest_snapshots(spark, folder)
+    return latest.select(
+        "location", "partition", "offset",
+        feed.local_time(F.col("current_weather.time")).alias("fetched"),
+    )
+
+
+def publish_forecast_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish each location's latest snapshot, then an end marker per partition.
+
+    Messages go to the file transport below the shared folder (a Kafka topic takes
+    ``publish.kafka_sender`` instead); the rows sent are returned in send order.
+    """
+    messages, locations = _feed(spark, folder)
+    latest = feed.latest_snapshots(messages, locations)
+    out = run_folder(spark, "forecast_topic")
+    return publish.publish(publish.snapshot_messages(latest, locations), publish.file_sender(out))
+
+
+def fetch_forecasts(spark: SparkSession, folder: str, client_factory) -> DataFrame:
+    """Request a forecast for every location and publish each reply, keyed by location.
+
+    ``client_factory`` builds the weather-service client once per task. Replies are written once
+    (Spark may run a task again), then published with an end marker per partition.
+    """
+    locations = read_table(spark, folder, "locations")
+    replies_path = run_folder(spark, "forecast_replies")
+    publish.fetch_snapshots(locations, client_factory).write.parquet(replies_path)
+    replies = spark.read.parquet(replies_path)
+    messages = replies.select(
+        "partition", F.col("location").alias("key"), F.col("value")
+    )
+    return publish.publish(messages, publish.file_sender(run_folder(spark, "forecast_topic")))
+
+
+def generate_project_topics(spark: SparkSession, folder: str, complete) -> DataFrame:
+    """Ask ``complete(title)`` for a topic of each distinct non-blank title; save the replies."""
+    out = run_folder(spark, "topic_replies")
+    topics.generate_topics(read_table(spark, folder, "projects"), complete).write.parquet(out)
+    return spark.read.parquet(out)

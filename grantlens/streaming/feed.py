@@ -218,3 +218,10 @@ ROUTE_UNKEYED_MESSAGES_SQL = f"""
 WITH {FEED_CTE}
 SELECT "partition", "offset", location, keyed FROM routed ORDER BY "partition", "offset"
 """
+
+CONSUME_FORECAST_FEED_SQL = f"""
+WITH {FEED_CTE}
+SELECT location, "partition", "offset",
+       strptime(json_extract_string(v, '$.current_weather.time'), '%Y-%m-%dT%H:%M') AS fetched
+FROM latest
+"""
