@@ -181,8 +181,8 @@ def topic_words_by_field(spark: SparkSession, folder: str) -> DataFrame:
 # Project-label graph
 
 
-def _edges(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.graph_edges(projects(spark, folder))
+def _edges(spark: SparkSession, folder: str, *kinds: str) -> DataFrame:
+    return graph.graph_edges(projects(spark, folder), kinds or (graph.FIELD, graph.GOAL, graph.DEPARTMENT))
 
 
 def _vertices(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,69 +202,74 @@ def load_project_graph(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "project_graph")
     project_vertices(spark, folder).write.parquet(f"{out}/project_vertices")
     edges = _edges(spark, folder)
-    edges.write.parquet(f"{out}/edges")
-    written = spark.read.parquet(f"{out}/edges")
+    edges.write.partitionBy("kind").parquet(f"{out}/edges")
+    written = spark.read.parquet(f"{out}/edges").select("title", "kind", "label", "row_id")
     graph.label_vertices(written).write.parquet(f"{out}/label_vertices")
     return written
 
 
 def top_divisions_subgraph(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.top_subgraph(_edges(spark, folder), graph.FIELD, graph.DIVISION, "field")
+    return graph.top_subgraph(_edges(spark, folder, graph.FIELD), graph.FIELD, graph.DIVISION, "field")
 
 
 def top_groups_subgraph(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.top_subgraph(_edges(spark, folder), graph.FIELD, graph.GROUP, "field")
+    return graph.top_subgraph(_edges(spark, folder, graph.FIELD), graph.FIELD, graph.GROUP, "field")
 
 
 def top_goals_subgraph(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.top_subgraph(_edges(spark, folder), graph.GOAL, None, "goal")
+    return graph.top_subgraph(_edges(spark, folder, graph.GOAL), graph.GOAL, None, "goal")
 
 
 def division_degree(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.label_degree(_edges(spark, folder), graph.FIELD, graph.DIVISION, "field", k=5)
+    return graph.label_degree(_edges(spark, folder, graph.FIELD), graph.FIELD, graph.DIVISION, "field", k=5)
 
 
 def goals_of_biology(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.goals_of_field(_edges(spark, folder), "31 Living Systems")
+    return graph.goals_of_field(_edges(spark, folder, graph.FIELD, graph.GOAL), "31 Living Systems")
 
 
 def goals_of_engineering(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.goals_of_field(_edges(spark, folder), "40 Engineering Studies")
+    return graph.goals_of_field(_edges(spark, folder, graph.FIELD, graph.GOAL), "40 Engineering Studies")
 
 
 def graph_divisions_by_funding(spark: SparkSession, folder: str) -> DataFrame:
     return graph.graph_fields_by_funding(
-        _edges(spark, folder), _vertices(spark, folder), graph.DIVISION
+        _edges(spark, folder, graph.FIELD), _vertices(spark, folder), graph.DIVISION
     )
 
 
 def graph_groups_by_funding(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.graph_fields_by_funding(_edges(spark, folder), _vertices(spark, folder), graph.GROUP)
+    return graph.graph_fields_by_funding(
+        _edges(spark, folder, graph.FIELD), _vertices(spark, folder), graph.GROUP
+    )
 
 
 def cooccurring_divisions(spark: SparkSession, folder: str) -> DataFrame:
     return graph.cooccurring_fields(
-        _edges(spark, folder), _vertices(spark, folder), "40 Engineering Studies", graph.DIVISION,
+        _edges(spark, folder, graph.FIELD),
+        _vertices(spark, folder),
+        "40 Engineering Studies",
+        graph.DIVISION,
         after=2020,
     )
 
 
 def cooccurring_groups(spark: SparkSession, folder: str) -> DataFrame:
     return graph.cooccurring_fields(
-        _edges(spark, folder), _vertices(spark, folder), "4001 Genetic Studies", graph.GROUP
+        _edges(spark, folder, graph.FIELD), _vertices(spark, folder), "4001 Genetic Studies", graph.GROUP
     )
 
 
 def most_interdisciplinary(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.most_interdisciplinary(_edges(spark, folder))
+    return graph.most_interdisciplinary(_edges(spark, folder, graph.FIELD))
 
 
 def division_department_early(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.division_department(_edges(spark, folder), _vertices(spark, folder), 1980, 2001)
+    return graph.division_department(_edges(spark, folder, graph.FIELD, graph.DEPARTMENT), _vertices(spark, folder), 1980, 2001)
 
 
 def division_department_recent(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.division_department(_edges(spark, folder), _vertices(spark, folder), 2002, 2023)
+    return graph.division_department(_edges(spark, folder, graph.FIELD, graph.DEPARTMENT), _vertices(spark, folder), 2002, 2023)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -29,15 +29,22 @@ GROUP, DIVISION = 4, 2
 _KINDS = ((FIELD, "fields"), (GOAL, "goals"), (DEPARTMENT, "departments"))
 
 
-def graph_edges(p: DataFrame) -> DataFrame:
-    """One edge per row with a non-null title and per label of its three label lists."""
+def graph_edges(p: DataFrame, kinds=(FIELD, GOAL, DEPARTMENT)) -> DataFrame:
+    """One edge per row with a non-null title and per label of its label lists.
+
+    ``kinds`` limits the edges to the kinds a query reads, so the other lists are never parsed.
+    """
     empty = F.array().cast("array<string>")
 
     def tag(kind):
         return lambda label: F.struct(F.lit(kind).alias("kind"), label.alias("label"))
 
     tagged = F.concat(
-        *[F.transform(F.coalesce(F.col(column), empty), tag(kind)) for kind, column in _KINDS]
+        *[
+            F.transform(F.coalesce(F.col(column), empty), tag(kind))
+            for kind, column in _KINDS
+            if kind in kinds
+        ]
     )
     return p.where(F.col("title").isNotNull()).select("title", F.inline(tagged), "row_id")
 

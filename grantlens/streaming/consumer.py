@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from grantlens.operators.joins import bounded_broadcast
 from grantlens.sources.tables import FEED_MESSAGES
 from grantlens.sources.workspace import shared_root
-from grantlens.streaming.feed import END_MARKER, parse_snapshot
+from grantlens.streaming.feed import END_MARKER, is_snapshot, parse_snapshot
 
 _MARKER_BYTES = END_MARKER.encode()
 
@@ -109,9 +109,7 @@ def route_stream(messages: DataFrame, locations: DataFrame) -> DataFrame:
 
 def latest_in_batch(routed: DataFrame) -> DataFrame:
     """The snapshot with the largest offset per location within one batch of routed messages."""
-    snapshots = routed.where(
-        F.col("location").isNotNull() & parse_snapshot(F.col("value")).isNotNull()
-    )
+    snapshots = routed.where(F.col("location").isNotNull() & is_snapshot(F.col("value")))
     best = F.max_by(
         F.struct(
             "offset",

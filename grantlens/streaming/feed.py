@@ -10,8 +10,12 @@ The run index needs, for every message, the offset of the previous end marker of
 A window over a whole feed partition would put that partition in one task, so it is found in two
 phases over fixed offset chunks: a running maximum inside each ``(partition, chunk)``, and the last
 marker of earlier chunks from a small per-chunk summary. Messages are then numbered within their
-run, a group as large as one run. Only the slim columns travel through these shuffles; payloads are
-joined back once, for the messages that need them.
+run, a group as large as one run.
+
+The payloads are read once: a slim row per distinct message (partition, offset, key, whether it is
+a marker or a snapshot) is checkpointed to the shared checkpoint folder, already partitioned by
+``(partition, chunk)``, and every later step reads that. Payloads are joined back only for the
+messages a query returns.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from grantlens.operators.joins import bounded_broadcast
+from grantlens.sources.workspace import shared_root
 
 END_MARKER = '"EOF"'
 
@@ -79,10 +84,24 @@ def is_marker(value: Column) -> Column:
     return value_text(value) == END_MARKER
 
 
+# Just enough of a snapshot to recognise one: a JSON object with a current reading time.
+_RECOGNISE = T.StructType(
+    [T.StructField("current_weather", T.StructType([T.StructField("time", T.StringType())]))]
+)
+
+
+def is_snapshot(value: Column) -> Column:
+    """The value is a JSON object with a non-null ``current_weather.time``.
+
+    Markers, error bodies and unparsable values are not. Only the time is materialised, so the
+    hourly arrays of every message are skipped rather than built.
+    """
+    return F.from_json(value_text(value), _RECOGNISE)["current_weather"]["time"].isNotNull()
+
+
 def parse_snapshot(value: Column) -> Column:
-    """The snapshot struct of a message value; null for markers, error bodies and bad JSON."""
-    parsed = F.from_json(value_text(value), SNAPSHOT)
-    return F.when(parsed["current_weather"]["time"].isNotNull(), parsed)
+    """The full snapshot struct of a message value."""
+    return F.from_json(value_text(value), SNAPSHOT)
 
 
 def local_time(text: Column) -> Column:
@@ -100,17 +119,19 @@ def route_messages(messages: DataFrame, locations: DataFrame, chunk: int = OFFSE
     Columns: partition, offset, location (null when none fits), keyed, and ``snapshot``, whether
     the value parses as a snapshot.
     """
+    shared_root(messages.sparkSession)
     slim = (
         messages.select(
             "partition",
             "offset",
             "key",
             is_marker(F.col("value")).alias("marker"),
-            parse_snapshot(F.col("value")).isNotNull().alias("snapshot"),
+            is_snapshot(F.col("value")).alias("snapshot"),
         )
         .withColumn("chunk", F.floor(F.col("offset") / chunk))
         .repartition("partition", "chunk")
         .dropDuplicates(["partition", "chunk", "offset"])
+        .checkpoint(eager=True)
     )
     marker_offset = F.when(F.col("marker"), F.col("offset"))
     in_chunk = Window.partitionBy("partition", "chunk").orderBy("offset")
@@ -177,7 +198,7 @@ def _with_payload(keys: DataFrame, messages: DataFrame) -> DataFrame:
     joined = keys.join(payloads, ["partition", "offset"]).dropDuplicates(["partition", "offset"])
     parsed = joined.select(
         "location", "partition", "offset", parse_snapshot(F.col("value")).alias("s")
-    ).where(F.col("s").isNotNull())
+    )
     return parsed.select(
         "location", "partition", "offset", "s.current_weather", "s.hourly", "s.latitude",
         "s.longitude", "s.timezone",
