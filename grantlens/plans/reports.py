@@ -320,6 +320,16 @@ ORDER BY years DESC NULLS LAST, title ASC NULLS LAST, department ASC NULLS LAST
 # The fourteen reports with their default parameters, for jobs that run them all.
 
 
+def report_schemas(spark) -> dict:
+    """The column types of every default report, from its plan (nothing is run)."""
+    from grantlens.plans.ingest import TYPED_PROJECTS
+    from grantlens.sources.tables import STOP_WORDS
+
+    empty = spark.createDataFrame([], TYPED_PROJECTS)
+    stop = spark.createDataFrame([], STOP_WORDS)
+    return {name: df.schema for name, df in default_reports(empty, stop).items()}
+
+
 def default_reports(p: DataFrame, stop: DataFrame, as_of=None) -> dict[str, DataFrame]:
     """Every report by name, each already sorted in its report order."""
     return {

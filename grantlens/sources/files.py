@@ -152,3 +152,11 @@ def read_snapshot_files(
     full = T.StructType(list(schema.fields) + [T.StructField("location", T.StringType())])
     df = spark.read.schema(full).json(root)
     return df if location is None else df.where(F.col("location") == location)
+
+
+def read_saved_reports(spark: SparkSession, root: str, schemas: dict) -> dict[str, DataFrame]:
+    """Load each report saved as ``root/<name>`` by name, without its index column."""
+    return {
+        name: read_report(spark, f"{root.rstrip('/')}/{name}", schema).drop("idx")
+        for name, schema in schemas.items()
+    }

@@ -168,6 +168,23 @@ def route_messages(messages: DataFrame, locations: DataFrame, chunk: int = OFFSE
     )
 
 
+def until_end_marker(messages: DataFrame) -> DataFrame:
+    """The messages of each partition that come before its first end marker.
+
+    For a log holding a single run; a partition without a marker keeps all its messages.
+    """
+    first_marker = (
+        messages.where(is_marker(F.col("value")))
+        .groupBy("partition")
+        .agg(F.min("offset").alias("_end"))
+    )
+    return (
+        messages.join(first_marker, "partition", "left")
+        .where(F.col("_end").isNull() | (F.col("offset") < F.col("_end")))
+        .drop("_end")
+    )
+
+
 def routed_snapshots(messages: DataFrame, locations: DataFrame) -> DataFrame:
     """Every snapshot message with a location: location, partition, offset and the parsed payload."""
     routed = (

@@ -274,3 +274,11 @@ def test_generate_topics_asks_once_per_title(spark):
 
     rows = {r.title: (r.topic, r.status) for r in topics.generate_topics(p, complete).collect()}
     assert rows == {"alpha beta": ("ALPHA BETA", "ok"), "gamma": (None, "error")}
+
+
+def test_until_end_marker_keeps_the_first_run(spark):
+    s = _snapshot("2026-03-01T00:00", [], [])
+    msgs = _messages(spark, [(0, 0, None, s), (1, 0, None, b'"EOF"'), (2, 0, None, s),
+                             (0, 1, None, s), (1, 1, None, s)])
+    kept = sorted((r.partition, r.offset) for r in feed.until_end_marker(msgs).collect())
+    assert kept == [(0, 0), (1, 0), (1, 1)]

@@ -122,3 +122,31 @@ def test_export_csv_is_read_against_declared_header(spark, scratch):
         files.read_csv(spark, f"{scratch}/export", wrong).collect()
     right = T.StructType([T.StructField("row_id", T.LongType()), T.StructField("title", T.StringType())])
     assert files.read_csv(spark, f"{scratch}/export", right).collect()[0].title == "a"
+
+
+def test_views_answer_sql_like_the_dataframe_report(spark, data_dir):
+    from grantlens.sources.catalog import register_views
+
+    folder = os.path.join(data_dir, "sf0.01")
+    names = register_views(spark, folder, prefix="t_")
+    assert "t_projects" in names and "t_typed_projects" in names
+    by_sql = spark.sql(
+        "SELECT start_year, sum(funding) AS funding FROM t_typed_projects "
+        "WHERE start_year > 2001 GROUP BY start_year ORDER BY start_year DESC"
+    )
+    assert spark_rows(by_sql) == spark_rows(jobs.funding_by_year(spark, folder))
+
+
+def test_saved_reports_read_back_by_name(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.01")
+    typed = jobs.projects(spark, folder)
+    stop = spark.read.parquet(os.path.join(folder, "stop_words.parquet"))
+    wanted = {"goal_summary", "funding_efficiency"}
+    made = {k: v for k, v in reports.default_reports(typed, stop).items() if k in wanted}
+    for name, df in made.items():
+        files.save_report(df, f"{scratch}/{name}")
+    schemas = {k: v for k, v in reports.report_schemas(spark).items() if k in wanted}
+    back = files.read_saved_reports(spark, scratch, schemas)
+    for name in wanted:
+        assert back[name].columns == made[name].columns
+        assert spark_rows(back[name]) == spark_rows(made[name])
