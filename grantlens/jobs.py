@@ -182,7 +182,8 @@ def topic_words_by_field(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _edges(spark: SparkSession, folder: str, *kinds: str) -> DataFrame:
-    return graph.graph_edges(projects(spark, folder), kinds or (graph.FIELD, graph.GOAL, graph.DEPARTMENT))
+    every_kind = (graph.FIELD, graph.GOAL, graph.DEPARTMENT)
+    return graph.graph_edges(projects(spark, folder), kinds or every_kind)
 
 
 def _vertices(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,11 +266,13 @@ def most_interdisciplinary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def division_department_early(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.division_department(_edges(spark, folder, graph.FIELD, graph.DEPARTMENT), _vertices(spark, folder), 1980, 2001)
+    edges = _edges(spark, folder, graph.FIELD, graph.DEPARTMENT)
+    return graph.division_department(edges, _vertices(spark, folder), 1980, 2001)
 
 
 def division_department_recent(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.division_department(_edges(spark, folder, graph.FIELD, graph.DEPARTMENT), _vertices(spark, folder), 2002, 2023)
+    edges = _edges(spark, folder, graph.FIELD, graph.DEPARTMENT)
+    return graph.division_department(edges, _vertices(spark, folder), 2002, 2023)
 
 
 # ---------------------------------------------------------------------------------------------
