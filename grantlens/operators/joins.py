@@ -14,13 +14,21 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    if df.limit(max_rows + 1).count() <= max_rows:
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, source: DataFrame | None = None
+) -> DataFrame:
+    """``df`` marked for broadcast if it holds at most ``max_rows`` rows, else ``df`` unchanged.
+
+    ``source`` may name a table ``df`` is derived from by steps that never add rows (a filter,
+    a projection, a distinct or a grouping); the bound is then proven on it, which avoids running
+    those steps only to count.
+    """
+    if (df if source is None else source).limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
 
 def anti_join_words(tokens: DataFrame, column: str, words: DataFrame) -> DataFrame:
     """Drop rows whose ``column`` equals a word of ``words`` (one ``word`` column)."""
-    stop = bounded_broadcast(words.select(F.col("word").alias(column)).distinct())
+    stop = bounded_broadcast(words.select(F.col("word").alias(column)).distinct(), source=words)
     return tokens.join(stop, column, "left_anti")

@@ -33,7 +33,7 @@ def lemmatize(df: DataFrame, key: str, text: str, lexicon: DataFrame, out: str)
 
     Text without tokens gives ''; null text gives null.
     """
-    lookup = bounded_broadcast(lexicon_lookup(lexicon))
+    lookup = bounded_broadcast(lexicon_lookup(lexicon), source=lexicon)
     tokens = df.select(
         key,
         F.col(text).isNull().alias("absent"),
