@@ -84,24 +84,33 @@ def enrich_projects(raw_projects: DataFrame, replies: DataFrame, lexicon: DataFr
     return kept.join(title_topics(replies, lexicon), "title", "left").select(*kept.columns, "topic")
 
 
-def generate_topics(titles: DataFrame, complete, partitions: int | None = None) -> DataFrame:
+def generate_topics(
+    titles: DataFrame, complete, partitions: int | None = None, rate: float | None = None
+) -> DataFrame:
     """Ask ``complete(title) -> str`` for a topic of each distinct non-blank title.
 
     Each title is requested once: titles are made distinct before the calls, which run in
-    ``mapInPandas`` tasks, one title at a time. The result has the shape of ``topic_replies``
-    (failures are rows with status ``error`` and the message in ``topic`` left null) and should be
-    written out before use, since Spark may run a task again.
+    ``mapInPandas`` tasks, one title at a time. ``rate`` caps the calls per second of the whole
+    job: the titles are spread over ``partitions`` tasks (default 1 when a rate is given) and each
+    task keeps to its share. The result has the shape of ``topic_replies``; a failed call is a row
+    with status ``error`` and no topic. Write it out before use, since Spark may run a task again.
     """
+    import time
+
     import pandas as pd
 
     distinct_titles = titles.select("title").where(~is_blank(F.col("title"))).distinct()
+    if rate is not None and not partitions:
+        partitions = 1
     if partitions:
         distinct_titles = distinct_titles.repartition(partitions)
+    pause = partitions / rate if rate else 0.0
 
     def call(batches):
         for batch in batches:
             topics, statuses, stamps = [], [], []
             for title in batch["title"]:
+                started = time.monotonic()
                 stamps.append(pd.Timestamp.now(tz="UTC"))
                 try:
                     topics.append(complete(title))
@@ -109,6 +118,9 @@ def generate_topics(titles: DataFrame, complete, partitions: int | None = None)
                 except Exception:
                     topics.append(None)
                     statuses.append("error")
+                wait = pause - (time.monotonic() - started)
+                if wait > 0:
+                    time.sleep(wait)
             yield pd.DataFrame(
                 {"title": batch["title"], "topic": topics, "status": statuses, "requested_at": stamps}
             )

@@ -282,3 +282,13 @@ def test_until_end_marker_keeps_the_first_run(spark):
                              (0, 1, None, s), (1, 1, None, s)])
     kept = sorted((r.partition, r.offset) for r in feed.until_end_marker(msgs).collect())
     assert kept == [(0, 0), (1, 0), (1, 1)]
+
+
+def test_generate_topics_keeps_to_the_rate(spark):
+    import time
+
+    p = raw_projects(spark, [dict(row_id=i, title=f"title {i}") for i in range(6)])
+    started = time.monotonic()
+    rows = topics.generate_topics(p, lambda t: t, partitions=2, rate=20.0).collect()
+    assert len(rows) == 6
+    assert time.monotonic() - started >= 6 / 20.0
