@@ -8,6 +8,10 @@ next message will get. Each micro-batch only handles its own messages, sorted by
 replayed or doubly delivered offsets are skipped, so a restart from the checkpoint gives the same
 routing.
 
+``write_hourly_stream`` appends every snapshot's hourly rows to the table partitioned by forecast
+date, with the same flattening as the batch job; the file sink's commit log makes each micro-batch
+land exactly once.
+
 ``write_latest_snapshots`` keeps one snapshot per location in a table partitioned by location:
 each micro-batch picks its latest snapshot per location, merges it with the stored one (the larger
 offset wins) and overwrites only the partitions it touched. A replayed batch therefore writes the
@@ -172,3 +176,29 @@ def read_latest_snapshots(spark: SparkSession, table: str) -> DataFrame:
         "location", "partition", "offset", "s.current_weather", "s.hourly", "s.latitude",
         "s.longitude", "s.timezone",
     )
+
+
+def snapshot_stream(routed: DataFrame) -> DataFrame:
+    """Routed messages that are snapshots of a known location, parsed."""
+    snapshots = routed.where(F.col("location").isNotNull() & is_snapshot(F.col("value")))
+    parsed = snapshots.select(
+        "location", "partition", "offset", parse_snapshot(F.col("value")).alias("s")
+    )
+    return parsed.select("location", "partition", "offset", "s.current_weather", "s.hourly")
+
+
+def write_hourly_stream(routed: DataFrame, path: str, checkpoint: str, available_now=True):
+    """Start the query that appends flattened hourly rows to ``path``, partitioned by date."""
+    from grantlens.plans.weather import flatten_forecasts
+
+    hourly = flatten_forecasts(snapshot_stream(routed)).withColumn("date", F.to_date("time"))
+    writer = (
+        hourly.writeStream.format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+        .partitionBy("date")
+        .outputMode("append")
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

@@ -72,3 +72,28 @@ def test_publish_sends_markers_last(spark, data_dir):
         | (F.to_json(F.col("s.hourly")) != F.to_json(F.col("o.hourly")))
     ).count() == 0
     assert joined.count() == latest.count()
+
+
+def test_hourly_stream_equals_batch_flatten(spark, data_dir):
+    from grantlens.plans import weather
+
+    folder = os.path.join(data_dir, "odd")
+    scratch = tempfile.mkdtemp(prefix="grantlens-hourly-")
+    early, late = _split_feed(spark, folder, scratch)
+    source = f"{scratch}/source"
+    os.makedirs(source)
+    locations = read_table(spark, folder, "locations")
+    for staged in (early, late):
+        for name in sorted(os.listdir(staged)):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(staged, name), os.path.join(source, f"{os.path.basename(staged)}-{name}"))
+        stream = consumer.read_feed_stream(spark, path=source)
+        query = consumer.write_hourly_stream(
+            consumer.route_stream(stream, locations), f"{scratch}/hourly", f"{scratch}/checkpoint"
+        )
+        query.awaitTermination()
+    streamed = spark.read.parquet(f"{scratch}/hourly").drop("date")
+    batch = weather.flatten_forecasts(
+        feed.routed_snapshots(read_table(spark, folder, "feed_messages"), locations)
+    )
+    assert_same_rows(spark_rows(streamed.select(*batch.columns)), spark_rows(batch), ordered=False)
