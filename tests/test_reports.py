@@ -43,3 +43,23 @@ def test_report_matches_sql(spark, data_dir, scale, name):
     expected = duckdb_rows(folder, sql)
     assert actual, "the report should not be empty on these tables"
     assert_same_rows(actual, expected)
+
+
+def test_sql_reports_equal_dataframe_reports(spark, data_dir):
+    import datetime
+
+    from grantlens.plans import report_sql
+    from grantlens.sources.catalog import register_views
+
+    folder = os.path.join(data_dir, "odd")
+    register_views(spark, folder)
+    typed = jobs.projects(spark, folder)
+    stop = spark.read.parquet(os.path.join(folder, "stop_words.parquet"))
+    as_of = datetime.date(2026, 3, 15)
+    frames = reports.default_reports(typed, stop, as_of=as_of)
+    assert set(frames) == set(report_sql.STATEMENTS)
+    for name, df in frames.items():
+        params = {"as_of": as_of} if name == "top_active_departments" else {}
+        by_sql = report_sql.run_report(spark, name, **params)
+        assert by_sql.columns == df.columns, name
+        assert_same_rows(spark_rows(by_sql), spark_rows(df))
