@@ -21,6 +21,7 @@ same result again.
 from __future__ import annotations
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -131,12 +132,13 @@ def upsert_latest(batch: DataFrame, table: str) -> None:
     incoming = latest_in_batch(batch)
     try:
         stored = spark.read.schema(LATEST).parquet(table)
-        stored = stored.join(incoming.select("location"), "location", "left_semi")
-        merged = stored.select(*LATEST.fieldNames()).unionByName(incoming)
-    except Exception as missing:
-        if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
         merged = incoming
+    else:
+        stored = stored.join(incoming.select("location"), "location", "left_semi")
+        merged = stored.select(*LATEST.fieldNames()).unionByName(incoming)
     best = merged.groupBy("location").agg(
         F.max_by(F.struct("offset", "feed_partition", "value"), F.struct("offset", "feed_partition"))
         .alias("s")
