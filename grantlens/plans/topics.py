@@ -84,11 +84,20 @@ def enrich_projects(raw_projects: DataFrame, replies: DataFrame, lexicon: DataFr
     return kept.join(title_topics(replies, lexicon), "title", "left").select(*kept.columns, "topic")
 
 
+# Default request sent for each title; %s is replaced by the title.
+TOPIC_PROMPT = "%s"
+
+
 def generate_topics(
-    titles: DataFrame, complete, partitions: int | None = None, rate: float | None = None
+    titles: DataFrame,
+    complete,
+    partitions: int | None = None,
+    rate: float | None = None,
+    prompt: str = TOPIC_PROMPT,
 ) -> DataFrame:
-    """Ask ``complete(title) -> str`` for a topic of each distinct non-blank title.
+    """Ask ``complete(request) -> str`` for a topic of each distinct non-blank title.
 
+    The request is ``prompt`` with the title in place of ``%s`` (built with ``format_string``).
     Each title is requested once: titles are made distinct before the calls, which run in
     ``mapInPandas`` tasks, one title at a time. ``rate`` caps the calls per second of the whole
     job: the titles are spread over ``partitions`` tasks (default 1 when a rate is given) and each
@@ -99,7 +108,12 @@ def generate_topics(
 
     import pandas as pd
 
-    distinct_titles = titles.select("title").where(~is_blank(F.col("title"))).distinct()
+    distinct_titles = (
+        titles.select("title")
+        .where(~is_blank(F.col("title")))
+        .distinct()
+        .withColumn("request", F.format_string(prompt, F.col("title")))
+    )
     if rate is not None and not partitions:
         partitions = 1
     if partitions:
@@ -109,11 +123,11 @@ def generate_topics(
     def call(batches):
         for batch in batches:
             topics, statuses, stamps = [], [], []
-            for title in batch["title"]:
+            for request in batch["request"]:
                 started = time.monotonic()
                 stamps.append(pd.Timestamp.now(tz="UTC"))
                 try:
-                    topics.append(complete(title))
+                    topics.append(complete(request))
                     statuses.append("ok")
                 except Exception:
                     topics.append(None)

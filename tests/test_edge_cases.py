@@ -292,3 +292,9 @@ def test_generate_topics_keeps_to_the_rate(spark):
     rows = topics.generate_topics(p, lambda t: t, partitions=2, rate=20.0).collect()
     assert len(rows) == 6
     assert time.monotonic() - started >= 6 / 20.0
+
+
+def test_generate_topics_sends_the_templated_request(spark):
+    p = raw_projects(spark, [dict(row_id=1, title="alpha")])
+    rows = topics.generate_topics(p, lambda request: request, prompt="Topic for: %s").collect()
+    assert [(r.title, r.topic) for r in rows] == [("alpha", "Topic for: alpha")]
