@@ -19,6 +19,10 @@ from grantlens.sources.workspace import run_folder
 from grantlens.streaming import feed, publish
 
 
+# Reports saved at the same time by refresh_portfolio_reports.
+REPORT_WRITERS = 4
+
+
 def projects(spark: SparkSession, folder: str) -> DataFrame:
     """The typed project table, parsed lazily from the export in ``folder``."""
     return typed_projects(read_table(spark, folder, "projects"))
@@ -367,15 +371,26 @@ def refresh_portfolio_reports(spark: SparkSession, folder: str, as_of=None) -> D
     Each report is saved as CSV with a leading index and as unquoted comma-separated text. The
     result counts the rows of each saved CSV, read back from the files.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     root = run_folder(spark, "portfolio_reports")
     typed = ingest.ingest_projects(spark, table_path(folder, "projects"), f"{root}/typed_projects")
     stop = read_table(spark, folder, "stop_words")
-    counts = []
-    for name, report in reports.default_reports(typed, stop, as_of=as_of).items():
+    made = reports.default_reports(typed, stop, as_of=as_of)
+
+    def save(name: str) -> DataFrame:
+        report = made[name]
         files.save_report(report, f"{root}/csv/{name}")
         files.write_delimited(report, f"{root}/text/{name}")
         saved = files.read_report(spark, f"{root}/csv/{name}", report.schema)
-        counts.append(saved.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows"))
+        return saved.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("report"), "rows"
+        )
+
+    # The reports are small, independent jobs; submitting a few at once lets them share the
+    # cluster instead of queueing behind each other.
+    with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
+        counts = list(pool.map(save, made))
     result = counts[0]
     for more in counts[1:]:
         result = result.unionByName(more)
