@@ -59,11 +59,21 @@ LATEST = T.StructType(
 
 
 def read_feed_stream(
-    spark: SparkSession, path: str | None = None, kafka: dict | None = None
+    spark: SparkSession,
+    path: str | None = None,
+    kafka: dict | None = None,
+    batch_limit: int | None = None,
 ) -> DataFrame:
-    """The feed as a stream of (offset, partition, key, value, published_at)."""
+    """The feed as a stream of (offset, partition, key, value, published_at).
+
+    ``batch_limit`` caps each micro-batch (offsets for Kafka, files for a folder), which also caps
+    what one feed partition hands to the router in one batch.
+    """
     if kafka is not None:
-        raw = spark.readStream.format("kafka").options(**kafka).load()
+        reader = spark.readStream.format("kafka").options(**kafka)
+        if batch_limit:
+            reader = reader.option("maxOffsetsPerTrigger", batch_limit)
+        raw = reader.load()
         return raw.select(
             "offset",
             "partition",
@@ -71,7 +81,10 @@ def read_feed_stream(
             "value",
             F.col("timestamp").alias("published_at"),
         )
-    return spark.readStream.schema(FEED_MESSAGES).parquet(path)
+    reader = spark.readStream.schema(FEED_MESSAGES)
+    if batch_limit:
+        reader = reader.option("maxFilesPerTrigger", batch_limit)
+    return reader.parquet(path)
 
 
 def _assign_run_index(key, batches, state):

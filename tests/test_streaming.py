@@ -23,7 +23,7 @@ def _split_feed(spark, folder, scratch):
 
 
 def _run_once(spark, source, locations, table, checkpoint):
-    stream = consumer.read_feed_stream(spark, path=source)
+    stream = consumer.read_feed_stream(spark, path=source, batch_limit=1)
     routed = consumer.route_stream(stream, locations)
     query = consumer.write_latest_snapshots(routed, table, checkpoint)
     query.awaitTermination()
