@@ -33,66 +33,82 @@ def projects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_departments_funding(spark: SparkSession, folder: str) -> DataFrame:
+    """department, funding: the five departments with most label occurrences, by funding."""
     return reports.top_departments_funding(projects(spark, folder))
 
 
 def top_funded_departments_funding(spark: SparkSession, folder: str) -> DataFrame:
+    """department, funding: as top_departments_funding, over rows with known funding only."""
     return reports.top_departments_funding(projects(spark, folder), funded_only=True)
 
 
 def top_recent_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """field, n: the ten fields (both levels) with most occurrences in rows ending 2012 or later."""
     return reports.top_recent_fields(projects(spark, folder))
 
 
 def top_partner_organizations(spark: SparkSession, folder: str) -> DataFrame:
+    """organization, n: the hundred most mentioned organisations other than the home one."""
     return reports.top_partner_organizations(projects(spark, folder))
 
 
 def top_active_departments(spark: SparkSession, folder: str) -> DataFrame:
+    """department, n: the ten departments with most rows still running today."""
     return reports.top_active_departments(projects(spark, folder))
 
 
 def funding_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """start_year, funding: total funding per start year after 2001, latest first."""
     return reports.funding_by_year(projects(spark, folder))
 
 
 def fields_in_year(spark: SparkSession, folder: str) -> DataFrame:
+    """field, n, funding: every field's rows and funding for projects starting in 2020."""
     return reports.fields_in_year(projects(spark, folder))
 
 
 def cancer_funding_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """start_year, funding: funding per start year after 2001 of rows naming a cancer type."""
     return reports.cancer_funding_by_year(projects(spark, folder))
 
 
 def title_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """word, n: the hundred most frequent title words, stop words removed."""
     return reports.title_keywords(projects(spark, folder), read_table(spark, folder, "stop_words"))
 
 
 def top_partner_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """country, n: the ten foreign countries in most distinct titles."""
     return reports.top_partner_countries(projects(spark, folder))
 
 
 def longest_projects(spark: SparkSession, folder: str) -> DataFrame:
+    """title, department, years: the ten longest spans from first start to last end year."""
     return reports.longest_projects(projects(spark, folder))
 
 
 def longest_projects_per_row(spark: SparkSession, folder: str) -> DataFrame:
+    """title, department, years: the ten longest distinct per-row durations."""
     return reports.longest_projects(projects(spark, folder), per_row=True)
 
 
 def funding_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    """start_year, projects_per_eur, eur_per_project for the latest 22 start years."""
     return reports.funding_efficiency(projects(spark, folder))
 
 
 def goal_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """goal, n, funding for every sustainability goal."""
     return reports.goal_summary(projects(spark, folder))
 
 
 def top_cancer_types(spark: SparkSession, folder: str) -> DataFrame:
+    """cancer_type, n: the 25 most named cancer types, without the catch-all label."""
     return reports.top_cancer_types(projects(spark, folder))
 
 
 def top_medical_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """category, n, funding: the ten medical categories with most funding."""
     return reports.top_medical_categories(projects(spark, folder))
 
 
@@ -107,6 +123,7 @@ def _title_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lemmatize_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """reply_id, lemma_topic: every reply's topic reduced to base forms."""
     return topics.lemmatize_topics(
         read_table(spark, folder, "topic_replies"), read_table(spark, folder, "lemma_lexicon")
     )
@@ -129,44 +146,56 @@ def enrich_projects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_groups_by_count(spark: SparkSession, folder: str) -> DataFrame:
+    """field, n: the ten 4-digit field groups with most occurrences."""
     return taxonomy.top_fields_by_count(projects(spark, folder), taxonomy.GROUP)
 
 
 def top_divisions_by_count(spark: SparkSession, folder: str) -> DataFrame:
+    """field, n: the ten 2-digit divisions with most occurrences."""
     return taxonomy.top_fields_by_count(projects(spark, folder), taxonomy.DIVISION)
 
 
 def top_groups_by_funding(spark: SparkSession, folder: str) -> DataFrame:
+    """field, funding: the ten 4-digit field groups with most funding (unknown as 0)."""
     return taxonomy.top_fields_by_funding(projects(spark, folder), taxonomy.GROUP)
 
 
 def top_divisions_by_funding(spark: SparkSession, folder: str) -> DataFrame:
+    """field, funding: the ten 2-digit divisions with most funding (unknown as 0)."""
     return taxonomy.top_fields_by_funding(projects(spark, folder), taxonomy.DIVISION)
 
 
 def top_goals(spark: SparkSession, folder: str) -> DataFrame:
+    """goal, n: the ten goals with most occurrences, ties by goal descending."""
     return taxonomy.top_goals(projects(spark, folder))
 
 
 def field_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """start_year, field, n: occurrences of five chosen field groups per start year."""
     return taxonomy.field_trend(projects(spark, folder))
 
 
 def yearly_field_rank_by_count(spark: SparkSession, folder: str) -> DataFrame:
+    """start_year, field, n, rank: every field group ranked within its year by rows."""
     return taxonomy.yearly_field_rank(projects(spark, folder), by="n")
 
 
 def yearly_field_rank_by_funding(spark: SparkSession, folder: str) -> DataFrame:
+    """start_year, field, funding, rank: every field group ranked within its year by funding."""
     return taxonomy.yearly_field_rank(projects(spark, folder), by="funding")
 
 
 def topic_words(spark: SparkSession, folder: str) -> DataFrame:
+    """word, n: the twenty most frequent topic words of one field's projects."""
     return taxonomy.topic_words(
-        projects(spark, folder), _title_topics(spark, folder), read_table(spark, folder, "stop_words")
+        projects(spark, folder),
+        _title_topics(spark, folder),
+        read_table(spark, folder, "stop_words"),
     )
 
 
 def topic_words_folded(spark: SparkSession, folder: str) -> DataFrame:
+    """word, n: as topic_words, lower-casing before stop words are removed."""
     return taxonomy.topic_words(
         projects(spark, folder),
         _title_topics(spark, folder),
@@ -176,8 +205,11 @@ def topic_words_folded(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_words_by_field(spark: SparkSession, folder: str) -> DataFrame:
+    """field, word, n: the twenty top topic words of each of five field groups."""
     return taxonomy.topic_words_by_field(
-        projects(spark, folder), _title_topics(spark, folder), read_table(spark, folder, "stop_words")
+        projects(spark, folder),
+        _title_topics(spark, folder),
+        read_table(spark, folder, "stop_words"),
     )
 
 
@@ -195,10 +227,12 @@ def _vertices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def project_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """title, funding, start_year, topic, row_id: one vertex per title, from its last row."""
     return graph.project_vertices(projects(spark, folder), _title_topics(spark, folder))
 
 
 def label_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """kind, label, n: one vertex per distinct label of each kind, with its edge count."""
     return graph.label_vertices(_edges(spark, folder))
 
 
@@ -214,42 +248,56 @@ def load_project_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_divisions_subgraph(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.top_subgraph(_edges(spark, folder, graph.FIELD), graph.FIELD, graph.DIVISION, "field")
+    """field, title: every edge of the ten divisions with most edges."""
+    edges = _edges(spark, folder, graph.FIELD)
+    return graph.top_subgraph(edges, graph.FIELD, graph.DIVISION, "field")
 
 
 def top_groups_subgraph(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.top_subgraph(_edges(spark, folder, graph.FIELD), graph.FIELD, graph.GROUP, "field")
+    """field, title: every edge of the ten field groups with most edges."""
+    edges = _edges(spark, folder, graph.FIELD)
+    return graph.top_subgraph(edges, graph.FIELD, graph.GROUP, "field")
 
 
 def top_goals_subgraph(spark: SparkSession, folder: str) -> DataFrame:
+    """goal, title: every edge of the ten goals with most edges."""
     return graph.top_subgraph(_edges(spark, folder, graph.GOAL), graph.GOAL, None, "goal")
 
 
 def division_degree(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.label_degree(_edges(spark, folder, graph.FIELD), graph.FIELD, graph.DIVISION, "field", k=5)
+    """field, n: the five divisions with most edges."""
+    edges = _edges(spark, folder, graph.FIELD)
+    return graph.label_degree(edges, graph.FIELD, graph.DIVISION, "field", k=5)
 
 
 def goals_of_biology(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.goals_of_field(_edges(spark, folder, graph.FIELD, graph.GOAL), "31 Living Systems")
+    """field, goal, titles, n: goals reached by projects of the life-science division."""
+    edges = _edges(spark, folder, graph.FIELD, graph.GOAL)
+    return graph.goals_of_field(edges, "31 Living Systems")
 
 
 def goals_of_engineering(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.goals_of_field(_edges(spark, folder, graph.FIELD, graph.GOAL), "40 Engineering Studies")
+    """field, goal, titles, n: goals reached by projects of the engineering division."""
+    edges = _edges(spark, folder, graph.FIELD, graph.GOAL)
+    return graph.goals_of_field(edges, "40 Engineering Studies")
 
 
 def graph_divisions_by_funding(spark: SparkSession, folder: str) -> DataFrame:
+    """field, funding: the ten divisions with most vertex funding over their edges."""
     return graph.graph_fields_by_funding(
         _edges(spark, folder, graph.FIELD), _vertices(spark, folder), graph.DIVISION
     )
 
 
 def graph_groups_by_funding(spark: SparkSession, folder: str) -> DataFrame:
+    """field, funding: the ten field groups with most vertex funding over their edges."""
     return graph.graph_fields_by_funding(
         _edges(spark, folder, graph.FIELD), _vertices(spark, folder), graph.GROUP
     )
 
 
 def cooccurring_divisions(spark: SparkSession, folder: str) -> DataFrame:
+    """field, titles, n: divisions of recent projects that are also in engineering."""
     return graph.cooccurring_fields(
         _edges(spark, folder, graph.FIELD),
         _vertices(spark, folder),
@@ -260,21 +308,28 @@ def cooccurring_divisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cooccurring_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """field, titles, n: field groups of projects that are also in one chosen group."""
     return graph.cooccurring_fields(
-        _edges(spark, folder, graph.FIELD), _vertices(spark, folder), "4001 Genetic Studies", graph.GROUP
+        _edges(spark, folder, graph.FIELD),
+        _vertices(spark, folder),
+        "4001 Genetic Studies",
+        graph.GROUP,
     )
 
 
 def most_interdisciplinary(spark: SparkSession, folder: str) -> DataFrame:
+    """title, fields, n: the five projects linked to most distinct field groups."""
     return graph.most_interdisciplinary(_edges(spark, folder, graph.FIELD))
 
 
 def division_department_early(spark: SparkSession, folder: str) -> DataFrame:
+    """field, department, titles, n: top pairs sharing projects started 1980-2001."""
     edges = _edges(spark, folder, graph.FIELD, graph.DEPARTMENT)
     return graph.division_department(edges, _vertices(spark, folder), 1980, 2001)
 
 
 def division_department_recent(spark: SparkSession, folder: str) -> DataFrame:
+    """field, department, titles, n: top pairs sharing projects started 2002-2023."""
     edges = _edges(spark, folder, graph.FIELD, graph.DEPARTMENT)
     return graph.division_department(edges, _vertices(spark, folder), 2002, 2023)
 
@@ -288,50 +343,61 @@ def _feed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def latest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """location, partition, offset and the parsed snapshot, latest per location."""
     return feed.latest_snapshots(*_feed(spark, folder))
 
 
 def route_unkeyed_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """partition, offset, location, keyed for every message that is not an end marker."""
     return feed.routing_table(*_feed(spark, folder))
 
 
 def flatten_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten every snapshot, write the hourly table partitioned by date, return it."""
     out = run_folder(spark, "hourly_forecasts")
-    weather.write_hourly_table(weather.flatten_forecasts(feed.routed_snapshots(*_feed(spark, folder))), out)
+    snapshots = feed.routed_snapshots(*_feed(spark, folder))
+    weather.write_hourly_table(weather.flatten_forecasts(snapshots), out)
     written = spark.read.parquet(out)
     return written.select(*[c for c in written.columns if c != "date"])
 
 
 def current_conditions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every location's current reading with weather, wind and direction labels."""
     return weather.current_conditions(latest_snapshots(spark, folder))
 
 
 def temperature_series(spark: SparkSession, folder: str) -> DataFrame:
+    """location, time, temperature, apparent_temperature of each latest snapshot."""
     return weather.temperature_series(latest_snapshots(spark, folder))
 
 
 def humidity_series(spark: SparkSession, folder: str) -> DataFrame:
+    """location, time, humidity of each latest snapshot."""
     return weather.humidity_series(latest_snapshots(spark, folder))
 
 
 def wind_series(spark: SparkSession, folder: str) -> DataFrame:
+    """location, time, windspeed of each latest snapshot."""
     return weather.wind_series(latest_snapshots(spark, folder))
 
 
 def pressure_series(spark: SparkSession, folder: str) -> DataFrame:
+    """location, time, pressure of each latest snapshot."""
     return weather.pressure_series(latest_snapshots(spark, folder))
 
 
 def past_precipitation(spark: SparkSession, folder: str) -> DataFrame:
+    """location, time, precipitation for hours up to now."""
     return weather.past_precipitation(latest_snapshots(spark, folder))
 
 
 def precipitation_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """location, time, probability for hours after now."""
     return weather.precipitation_outlook(latest_snapshots(spark, folder))
 
 
 def daily_mean_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    """location, date, avg_temp: mean hourly temperature per local day."""
     return weather.daily_mean_temperature(latest_snapshots(spark, folder))
 
 
@@ -346,6 +412,7 @@ def ingest_projects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def describe_projects(spark: SparkSession, folder: str) -> DataFrame:
+    """position, column, data_type of the typed project table."""
     return ingest.describe_table(spark, projects(spark, folder))
 
 
