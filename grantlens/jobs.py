@@ -247,6 +247,19 @@ def load_project_graph(spark: SparkSession, folder: str) -> DataFrame:
     return written
 
 
+def save_graph_tables(
+    spark: SparkSession, folder: str, edges_table: str, vertices_table: str, buckets: int
+) -> None:
+    """Save edges and vertices as catalog tables bucketed by title, for repeated graph queries.
+
+    The graph functions accept ``spark.table(edges_table)`` and ``spark.table(vertices_table)``
+    in place of the edges and vertices built from the export, and then join without shuffling.
+    """
+    graph.save_bucketed(
+        _edges(spark, folder), _vertices(spark, folder), edges_table, vertices_table, buckets
+    )
+
+
 def top_divisions_subgraph(spark: SparkSession, folder: str) -> DataFrame:
     """field, title: every edge of the ten divisions with most edges."""
     edges = _edges(spark, folder, graph.FIELD)

@@ -92,6 +92,23 @@ def _sorted_titles(title: Column, times: Column | None = None) -> Column:
     return F.flatten(F.transform(pairs, lambda x: F.array_repeat(x["t"], x["m"].cast("int"))))
 
 
+def save_bucketed(
+    edges: DataFrame,
+    vertices: DataFrame,
+    edges_table: str,
+    vertices_table: str,
+    buckets: int,
+) -> None:
+    """Save edges and vertices as catalog tables bucketed and sorted by title.
+
+    Queries over ``spark.table(edges_table)`` and ``spark.table(vertices_table)`` then join on
+    title, and count per (title, label), inside the buckets: both sides already sit in the same
+    ``buckets`` partitions by title, so those steps need no shuffle.
+    """
+    for df, table in ((edges, edges_table), (vertices, vertices_table)):
+        df.write.bucketBy(buckets, "title").sortBy("title").saveAsTable(table)
+
+
 # ---------------------------------------------------------------------------------------------
 # Degrees and subgraphs
 

@@ -76,3 +76,18 @@ def test_year_filter_reaches_the_scan(spark, data_dir):
 def test_label_aggregates_combine_before_the_shuffle(spark, data_dir):
     text = plan_text(jobs.goal_summary(spark, os.path.join(data_dir, "sf0.001")))
     assert "partial_count" in text and "partial_sum" in text
+
+
+def test_bucketed_graph_tables_join_without_a_title_shuffle(spark, data_dir):
+    from grantlens.plans import graph
+
+    p = jobs.projects(spark, os.path.join(data_dir, "sf0.01"))
+    edges, vertices = graph.graph_edges(p), graph.vertex_values(p)
+    graph.save_bucketed(edges, vertices, "bucketed_edges", "bucketed_vertices", 8)
+    stored_edges, stored_vertices = spark.table("bucketed_edges"), spark.table("bucketed_vertices")
+    by_tables = graph.graph_fields_by_funding(stored_edges, stored_vertices, graph.DIVISION)
+    text = plan_text(by_tables)
+    assert "hashpartitioning(title" not in text
+    direct = graph.graph_fields_by_funding(edges, vertices, graph.DIVISION)
+    assert "hashpartitioning(title" in plan_text(direct)
+    assert by_tables.collect() == direct.collect()
