@@ -72,3 +72,17 @@ INGEST_PROJECTS_SQL = (
     + ", ".join(_typed_column_sql(f.name) for f in RAW_PROJECTS.fields)
     + " FROM projects ORDER BY row_id"
 )
+
+
+# The typed table's columns from DuckDB's own description of the export: list columns become
+# array<string>, the others keep their type under Spark's name for it.
+DESCRIBE_PROJECTS_SQL = f"""
+SELECT CAST(row_number() OVER () - 1 AS INTEGER) AS position, column_name AS "column",
+       CASE WHEN column_name IN ({", ".join(f"'{c}'" for c in LIST_COLUMNS)}) THEN 'array<string>'
+            WHEN column_type = 'BIGINT' THEN 'bigint'
+            WHEN column_type = 'INTEGER' THEN 'int'
+            WHEN column_type = 'DATE' THEN 'date'
+            WHEN column_type = 'VARCHAR' THEN 'string'
+            ELSE lower(column_type) END AS data_type
+FROM (DESCRIBE projects)
+"""

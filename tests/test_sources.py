@@ -150,3 +150,9 @@ def test_saved_reports_read_back_by_name(spark, data_dir, scratch):
     for name in wanted:
         assert back[name].columns == made[name].columns
         assert spark_rows(back[name]) == spark_rows(made[name])
+
+
+def test_describe_matches_sql(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    actual = spark_rows(jobs.describe_projects(spark, folder))
+    assert_same_rows(actual, duckdb_rows(folder, ingest.DESCRIBE_PROJECTS_SQL))
