@@ -32,9 +32,17 @@ def projects(spark: SparkSession, folder: str) -> DataFrame:
 # Portfolio reports
 
 
+def _saved_report(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
+    """Save a report as CSV with a leading 0-based index; return it as saved, in index order."""
+    out = run_folder(spark, f"reports/{name}")
+    files.save_report(report, out)
+    return files.read_report(spark, out, report.schema).drop("idx")
+
+
 def top_departments_funding(spark: SparkSession, folder: str) -> DataFrame:
     """department, funding: the five departments with most label occurrences, by funding."""
-    return reports.top_departments_funding(projects(spark, folder))
+    report = reports.top_departments_funding(projects(spark, folder))
+    return _saved_report(spark, "top_departments_funding", report)
 
 
 def top_funded_departments_funding(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,47 +52,58 @@ def top_funded_departments_funding(spark: SparkSession, folder: str) -> DataFram
 
 def top_recent_fields(spark: SparkSession, folder: str) -> DataFrame:
     """field, n: the ten fields (both levels) with most occurrences in rows ending 2012 or later."""
-    return reports.top_recent_fields(projects(spark, folder))
+    report = reports.top_recent_fields(projects(spark, folder))
+    return _saved_report(spark, "top_recent_fields", report)
 
 
 def top_partner_organizations(spark: SparkSession, folder: str) -> DataFrame:
     """organization, n: the hundred most mentioned organisations other than the home one."""
-    return reports.top_partner_organizations(projects(spark, folder))
+    report = reports.top_partner_organizations(projects(spark, folder))
+    return _saved_report(spark, "top_partner_organizations", report)
 
 
 def top_active_departments(spark: SparkSession, folder: str) -> DataFrame:
     """department, n: the ten departments with most rows still running today."""
-    return reports.top_active_departments(projects(spark, folder))
+    report = reports.top_active_departments(projects(spark, folder))
+    return _saved_report(spark, "top_active_departments", report)
 
 
 def funding_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """start_year, funding: total funding per start year after 2001, latest first."""
-    return reports.funding_by_year(projects(spark, folder))
+    report = reports.funding_by_year(projects(spark, folder))
+    return _saved_report(spark, "funding_by_year", report)
 
 
 def fields_in_year(spark: SparkSession, folder: str) -> DataFrame:
     """field, n, funding: every field's rows and funding for projects starting in 2020."""
-    return reports.fields_in_year(projects(spark, folder))
+    report = reports.fields_in_year(projects(spark, folder))
+    return _saved_report(spark, "fields_in_year", report)
 
 
 def cancer_funding_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """start_year, funding: funding per start year after 2001 of rows naming a cancer type."""
-    return reports.cancer_funding_by_year(projects(spark, folder))
+    report = reports.cancer_funding_by_year(projects(spark, folder))
+    return _saved_report(spark, "cancer_funding_by_year", report)
 
 
 def title_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """word, n: the hundred most frequent title words, stop words removed."""
-    return reports.title_keywords(projects(spark, folder), read_table(spark, folder, "stop_words"))
+    report = reports.title_keywords(
+        projects(spark, folder), read_table(spark, folder, "stop_words")
+    )
+    return _saved_report(spark, "title_keywords", report)
 
 
 def top_partner_countries(spark: SparkSession, folder: str) -> DataFrame:
     """country, n: the ten foreign countries in most distinct titles."""
-    return reports.top_partner_countries(projects(spark, folder))
+    report = reports.top_partner_countries(projects(spark, folder))
+    return _saved_report(spark, "top_partner_countries", report)
 
 
 def longest_projects(spark: SparkSession, folder: str) -> DataFrame:
     """title, department, years: the ten longest spans from first start to last end year."""
-    return reports.longest_projects(projects(spark, folder))
+    report = reports.longest_projects(projects(spark, folder))
+    return _saved_report(spark, "longest_projects", report)
 
 
 def longest_projects_per_row(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,22 +113,26 @@ def longest_projects_per_row(spark: SparkSession, folder: str) -> DataFrame:
 
 def funding_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     """start_year, projects_per_eur, eur_per_project for the latest 22 start years."""
-    return reports.funding_efficiency(projects(spark, folder))
+    report = reports.funding_efficiency(projects(spark, folder))
+    return _saved_report(spark, "funding_efficiency", report)
 
 
 def goal_summary(spark: SparkSession, folder: str) -> DataFrame:
     """goal, n, funding for every sustainability goal."""
-    return reports.goal_summary(projects(spark, folder))
+    report = reports.goal_summary(projects(spark, folder))
+    return _saved_report(spark, "goal_summary", report)
 
 
 def top_cancer_types(spark: SparkSession, folder: str) -> DataFrame:
     """cancer_type, n: the 25 most named cancer types, without the catch-all label."""
-    return reports.top_cancer_types(projects(spark, folder))
+    report = reports.top_cancer_types(projects(spark, folder))
+    return _saved_report(spark, "top_cancer_types", report)
 
 
 def top_medical_categories(spark: SparkSession, folder: str) -> DataFrame:
     """category, n, funding: the ten medical categories with most funding."""
-    return reports.top_medical_categories(projects(spark, folder))
+    report = reports.top_medical_categories(projects(spark, folder))
+    return _saved_report(spark, "top_medical_categories", report)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -13,7 +13,15 @@ from pyspark.sql import types as T
 
 from grantlens.sources.workspace import shared_root
 
-_CSV = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+_CSV = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    # The writer trims cells unless told not to; leading and trailing spaces are data here.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 # The writer quotes an empty string ("") and leaves null as an empty field. The reader would turn
 # both into null, so quoted empties are read through this stand-in and restored to ''.

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from grantlens import jobs
-from grantlens.plans import weather
+from grantlens.plans import reports, weather
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF", "MapInArrow")
@@ -57,6 +57,13 @@ def test_weather_series_need_no_join(spark, data_dir, series):
     assert "Join" not in text
 
 
+def report_plan(spark, data_dir, name):
+    folder = os.path.join(data_dir, "sf0.001")
+    typed = jobs.projects(spark, folder)
+    stop = spark.read.parquet(os.path.join(folder, "stop_words.parquet"))
+    return plan_text(reports.default_reports(typed, stop)[name])
+
+
 @pytest.mark.parametrize("name,columns", [
     ("top_departments_funding", "struct<funding:bigint,departments:string>"),
     ("funding_by_year", "struct<funding:bigint,start_year:int>"),
@@ -64,17 +71,15 @@ def test_weather_series_need_no_join(spark, data_dir, series):
     ("top_partner_countries", "struct<title:string,countries:string>"),
 ])
 def test_report_scans_read_only_needed_columns(spark, data_dir, name, columns):
-    text = plan_text(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
-    assert f"ReadSchema: {columns}" in text
+    assert f"ReadSchema: {columns}" in report_plan(spark, data_dir, name)
 
 
 def test_year_filter_reaches_the_scan(spark, data_dir):
-    text = plan_text(jobs.funding_by_year(spark, os.path.join(data_dir, "sf0.001")))
-    assert "GreaterThan(start_year,2001)" in text
+    assert "GreaterThan(start_year,2001)" in report_plan(spark, data_dir, "funding_by_year")
 
 
 def test_label_aggregates_combine_before_the_shuffle(spark, data_dir):
-    text = plan_text(jobs.goal_summary(spark, os.path.join(data_dir, "sf0.001")))
+    text = report_plan(spark, data_dir, "goal_summary")
     assert "partial_count" in text and "partial_sum" in text
 
 

@@ -67,13 +67,14 @@ def test_csv_round_trip_keeps_awkward_cells(spark, scratch):
         (None, None),
         ("", 4),
         ("naïve café – ünïcode", 5),
+        ("  padded with spaces\t ", 6),
     ]
     schema = T.StructType([T.StructField("text", T.StringType()), T.StructField("n", T.LongType())])
     df = spark.createDataFrame(rows, schema).repartition(3)
     files.save_report(df, f"{scratch}/report", F.col("n").asc_nulls_last())
     back = files.read_report(spark, f"{scratch}/report", schema).collect()
-    assert [r.idx for r in back] == [0, 1, 2, 3, 4]
-    assert [(r.text, r.n) for r in back] == [rows[0], rows[1], ("", 4), rows[4], (None, None)]
+    assert [r.idx for r in back] == [0, 1, 2, 3, 4, 5]
+    assert [(r.text, r.n) for r in back] == [rows[0], rows[1], ("", 4), rows[4], rows[5], (None, None)]
 
 
 def test_index_is_gap_free_across_partitions(spark):
