@@ -168,6 +168,23 @@ def enrich_projects(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def enrich_projects_with_model(
+    spark: SparkSession, folder: str, complete, rate: float | None = None
+) -> DataFrame:
+    """Generate topics with ``complete`` (once per distinct non-blank title), then enrich.
+
+    The replies are written before use, so a task run again never calls the model again for
+    titles already answered in a finished stage; the enriched table is saved and returned.
+    """
+    replies_path = run_folder(spark, "generated_replies")
+    raw = read_table(spark, folder, "projects")
+    topics.generate_topics(raw, complete, rate=rate).write.parquet(replies_path)
+    replies = spark.read.parquet(replies_path)
+    out = run_folder(spark, "enriched_projects")
+    topics.enrich_projects(raw, replies, read_table(spark, folder, "lemma_lexicon")).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def top_groups_by_count(spark: SparkSession, folder: str) -> DataFrame:
     """field, n: the ten 4-digit field groups with most occurrences."""
     return taxonomy.top_fields_by_count(projects(spark, folder), taxonomy.GROUP)
