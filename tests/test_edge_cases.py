@@ -298,3 +298,14 @@ def test_generate_topics_sends_the_templated_request(spark):
     p = raw_projects(spark, [dict(row_id=1, title="alpha")])
     rows = topics.generate_topics(p, lambda request: request, prompt="Topic for: %s").collect()
     assert [(r.title, r.topic) for r in rows] == [("alpha", "Topic for: alpha")]
+
+
+def test_active_departments_exclude_projects_ending_on_the_date(spark):
+    day = datetime.date(2026, 3, 15)
+    p = ingest.typed_projects(raw_projects(spark, [
+        dict(row_id=1, departments="X", end_date=day),
+        dict(row_id=2, departments="Y", end_date=day + datetime.timedelta(days=1)),
+        dict(row_id=3, departments="Z", end_date=None),
+    ]))
+    rows = reports.top_active_departments(p, as_of=day).collect()
+    assert [(r.department, r.n) for r in rows] == [("Y", 1)]
