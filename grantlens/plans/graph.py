@@ -15,13 +15,14 @@ number of matches is their product.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlens.functions.lists import is_level_word
 from grantlens.operators.ranking import asc, desc, top_k
 from grantlens.plans.reports import labels_sql
 from grantlens.plans.topics import TITLE_TOPICS_CTE
+from grantlens.sources.workspace import shared_root
 
 FIELD, GOAL, DEPARTMENT = "field", "goal", "department"
 GROUP, DIVISION = 4, 2
@@ -144,20 +145,23 @@ def goals_of_field(edges: DataFrame, field: str, with_members: bool = True) -> D
     """Goals reached by projects with an edge to ``field``, with the matched titles.
 
     A match is a (field edge, goal edge) pair of one title, so a title with two edges to the field
-    and two to a goal gives four. ``n`` is computed as the sum over titles of the product of the
-    two edge counts; ``titles`` repeats each title once per match.
+    and two to a goal gives four. One pass over the edges counts them per (title, kind, label);
+    a window over each title's few aggregated rows gives its number of field edges, and the
+    matches of a goal are the sum over titles of the product of the two counts. ``titles``
+    repeats each title once per match.
     """
-    field_side = (
-        edges.where((F.col("kind") == FIELD) & (F.col("label") == field))
-        .groupBy("title")
-        .agg(F.count(F.lit(1)).alias("mf"))
+    relevant = edges.where(
+        ((F.col("kind") == FIELD) & (F.col("label") == field)) | (F.col("kind") == GOAL)
+    )
+    per_label = relevant.groupBy("title", "kind", "label").agg(F.count(F.lit(1)).alias("c"))
+    field_edges = F.sum(F.when(F.col("kind") == FIELD, F.col("c"))).over(
+        Window.partitionBy("title")
     )
-    goal_side = (
-        edges.where(F.col("kind") == GOAL)
-        .groupBy("title", F.col("label").alias("goal"))
-        .agg(F.count(F.lit(1)).alias("mg"))
+    matched = (
+        per_label.withColumn("mf", field_edges)
+        .where((F.col("kind") == GOAL) & F.col("mf").isNotNull())
+        .select("title", F.col("label").alias("goal"), (F.col("mf") * F.col("c")).alias("m"))
     )
-    matched = goal_side.join(field_side, "title").withColumn("m", F.col("mf") * F.col("mg"))
     aggs = [F.sum("m").alias("n")]
     if with_members:
         aggs.insert(0, _sorted_titles(F.col("title"), F.col("m")).alias("titles"))
@@ -197,16 +201,25 @@ def cooccurring_fields(
     """Field labels of one level on projects that also have a field edge to ``anchor``.
 
     With ``after``, only titles whose vertex starts later take part. ``n`` counts edges (the anchor
-    itself included); ``titles`` lists the title of each counted edge.
+    itself included); ``titles`` lists the title of each counted edge. One pass over the field
+    edges counts them per (title, label); a window over each title's few aggregated rows tells
+    whether the title reaches the anchor.
     """
-    anchored = edges.where((F.col("kind") == FIELD) & (F.col("label") == anchor)).select("title")
+    label = F.col("label")
+    relevant = edges.where(
+        (F.col("kind") == FIELD) & ((label == anchor) | is_level_word(label, level))
+    )
+    per_label = relevant.groupBy("title", "label").agg(F.count(F.lit(1)).alias("c"))
+    reaches_anchor = F.max(label == anchor).over(Window.partitionBy("title"))
+    chosen = per_label.withColumn("anchored", reaches_anchor).where(
+        F.col("anchored") & is_level_word(label, level)
+    )
     if after is not None:
         recent = vertices.where(F.col("start_year") > after).select("title")
-        anchored = anchored.join(recent, "title", "left_semi")
-    chosen = _level_edges(edges, FIELD, level).join(anchored, "title", "left_semi")
-    aggs = [F.count(F.lit(1)).alias("n")]
+        chosen = chosen.join(recent, "title", "left_semi")
+    aggs = [F.sum("c").alias("n")]
     if with_members:
-        aggs.insert(0, _sorted_titles(F.col("title")).alias("titles"))
+        aggs.insert(0, _sorted_titles(F.col("title"), F.col("c")).alias("titles"))
     return chosen.groupBy(F.col("label").alias("field")).agg(*aggs).orderBy(desc("n"), asc("field"))
 
 
@@ -226,32 +239,30 @@ def division_department(
 
     Each side is reduced to distinct (title, label) first, so a title contributes one triple per
     pair of its distinct labels however many rows repeat it; the pair count per title is bounded
-    by the label vocabularies. Title lists are gathered only for the k pairs kept.
+    by the label vocabularies. The triples are materialised once in the shared checkpoint folder;
+    the top k pairs, with their counts, then select the triples whose titles are listed.
     """
     in_range = vertices.where(F.col("start_year").between(lo, hi)).select("title")
     divisions = (
-        _level_edges(edges, FIELD, DIVISION)
-        .select("title", F.col("label").alias("field"))
-        .distinct()
-        .join(in_range, "title", "left_semi")
+        _level_edges(edges, FIELD, DIVISION).select("title", F.col("label").alias("field")).distinct()
     )
     departments = (
         edges.where(F.col("kind") == DEPARTMENT)
         .select("title", F.col("label").alias("department"))
         .distinct()
-        .join(in_range, "title", "left_semi")
     )
-    triples = divisions.join(departments, "title")
+    shared_root(edges.sparkSession)
+    triples = (
+        divisions.join(departments, "title").join(in_range, "title", "left_semi").checkpoint()
+    )
     counts = triples.groupBy("field", "department").agg(F.count(F.lit(1)).alias("n"))
     top = top_k(counts, k, desc("n"), asc("field"), asc("department"))
-    members = triples.join(F.broadcast(top.select("field", "department")), ["field", "department"])
-    listed = members.groupBy("field", "department").agg(
+    members = triples.join(F.broadcast(top), ["field", "department"])
+    listed = members.groupBy("field", "department", "n").agg(
         _sorted_titles(F.col("title")).alias("titles")
     )
-    return (
-        listed.join(top, ["field", "department"])
-        .select("field", "department", "titles", "n")
-        .orderBy(desc("n"), asc("field"), asc("department"))
+    return listed.select("field", "department", "titles", "n").orderBy(
+        desc("n"), asc("field"), asc("department")
     )
 
 
