@@ -529,8 +529,9 @@ def consume_forecast_feed(spark: SparkSession, folder: str) -> DataFrame:
 def publish_forecast_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Publish each location's latest snapshot, then an end marker per partition.
 
-    Messages go to the file transport below the shared folder (a Kafka topic takes
-    ``publish.kafka_sender`` instead); the rows sent are returned in send order.
+    Messages go to a topic kept as Parquet files below the shared folder, with offsets, so the
+    streaming consumer can read it back (a Kafka topic takes ``publish.kafka_sender`` instead);
+    the rows sent are returned in send order.
     """
     messages, locations = _feed(spark, folder)
     latest = feed.latest_snapshots(messages, locations)

@@ -11,22 +11,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from grantlens.operators.joins import bounded_broadcast
+from grantlens.sources.tables import FEED_MESSAGES
 from grantlens.streaming.feed import END_MARKER, SNAPSHOT
 
-MESSAGE = T.StructType(
-    [
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("key", T.StringType()),
-        T.StructField("value", T.StringType()),
-    ]
-)
-
-
 def snapshot_messages(latest: DataFrame, locations: DataFrame) -> DataFrame:
     """partition, key and JSON value of each location's snapshot (current reading and hours)."""
     home = bounded_broadcast(
@@ -72,16 +64,44 @@ def kafka_sender(servers: str, topic: str, **options) -> Callable[[DataFrame], N
 
 
 def file_sender(path: str) -> Callable[[DataFrame], None]:
-    """A sender appending messages as JSON lines under ``path/partition=<n>/``, in send order."""
+    """A sender appending messages to a topic kept as Parquet files under ``path``.
+
+    Rows get the feed's log layout (offset, partition, key, value, published_at): offsets continue
+    from the partition's current end, in the order the rows are sent, so the folder can be read
+    back, in batch or as a stream, like the topic itself. One send must not run concurrently with
+    another on the same folder.
+    """
 
     def send(df: DataFrame) -> None:
-        df.write.mode("append").partitionBy("partition").json(path)
+        spark = df.sparkSession
+        try:
+            ends = spark.read.schema(FEED_MESSAGES).parquet(path).groupBy("partition").agg(
+                (F.max("offset") + 1).alias("base")
+            )
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            ends = spark.createDataFrame([], "partition int, base long")
+        numbered = df.withColumn("_seq", F.monotonically_increasing_id())
+        order = Window.partitionBy("partition").orderBy("_seq")
+        rows = numbered.join(F.broadcast(ends), "partition", "left").select(
+            (F.coalesce("base", F.lit(0).cast("long")) + F.row_number().over(order) - 1).alias(
+                "offset"
+            ),
+            F.col("partition").cast("int").alias("partition"),
+            F.col("key"),
+            F.col("value").cast("binary").alias("value"),
+            F.current_timestamp().alias("published_at"),
+        )
+        rows.write.mode("append").parquet(path)
 
     return send
 
 
 def read_sent_files(spark, path: str) -> DataFrame:
-    return spark.read.schema(MESSAGE).json(path)
+    """The messages of a file topic written by ``file_sender``, as (partition, key, value text)."""
+    log = spark.read.schema(FEED_MESSAGES).parquet(path)
+    return log.select("partition", "key", F.col("value").cast("string").alias("value"))
 
 
 def fetch_snapshots(

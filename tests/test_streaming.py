@@ -97,3 +97,35 @@ def test_hourly_stream_equals_batch_flatten(spark, data_dir):
         feed.routed_snapshots(read_table(spark, folder, "feed_messages"), locations)
     )
     assert_same_rows(spark_rows(streamed.select(*batch.columns)), spark_rows(batch), ordered=False)
+
+
+def test_published_topic_streams_back_to_the_same_snapshots(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    scratch = tempfile.mkdtemp(prefix="grantlens-loop-")
+    locations = read_table(spark, folder, "locations")
+    latest = feed.latest_snapshots(read_table(spark, folder, "feed_messages"), locations)
+    topic = f"{scratch}/topic"
+    publish.publish(publish.snapshot_messages(latest, locations), publish.file_sender(topic))
+    publish.publish(publish.snapshot_messages(latest, locations), publish.file_sender(topic))
+    log = spark.read.parquet(topic)
+    assert log.groupBy("partition", "offset").count().where("count > 1").count() == 0
+
+    stream = consumer.read_feed_stream(spark, path=topic)
+    query = consumer.write_latest_snapshots(
+        consumer.route_stream(stream, locations), f"{scratch}/latest", f"{scratch}/checkpoint"
+    )
+    query.awaitTermination()
+    streamed = consumer.read_latest_snapshots(spark, f"{scratch}/latest")
+
+    def shape(df):
+        return df.select(
+            "location", F.to_json("current_weather").alias("c"), F.to_json("hourly").alias("h")
+        )
+
+    assert_same_rows(spark_rows(shape(streamed)), spark_rows(shape(latest)), ordered=False)
+    # the second publication of each location is the one kept
+    last_sent = log.where(F.col("key").isNotNull()).groupBy(F.col("key").alias("location")).agg(
+        F.max("offset").alias("offset")
+    )
+    assert_same_rows(spark_rows(streamed.select("location", "offset")), spark_rows(last_sent),
+                     ordered=False)
