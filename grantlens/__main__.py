@@ -3,8 +3,9 @@
     python -m grantlens JOB FOLDER --output PATH [--format parquet|csv|json]
 
 With spark-submit, submit a launcher script that calls ``grantlens.__main__.main()``; the session
-is the one ``SparkSession.builder.getOrCreate()`` finds. ``JOB`` is the name of a function in ``grantlens.jobs`` that takes ``(spark, folder)``;
-``--list`` prints them. The result is written with Spark's own writer (CSV with a header).
+is the one ``SparkSession.builder.getOrCreate()`` finds. ``JOB`` is the name of a function in
+``grantlens.jobs`` that takes ``(spark, folder)``; ``--list`` prints them. The result is written
+with Spark's own writer (CSV with a header).
 """
 
 from __future__ import annotations
