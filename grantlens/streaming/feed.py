@@ -6,11 +6,11 @@ no key, so a message's location is the one whose position equals the message's i
 (error bodies count, so a lost message shifts every later one). Rows with equal
 ``(partition, offset)`` are deliveries of one message.
 
-The run index needs, for every message, the offset of the previous end marker of its partition.
-A window over a whole feed partition would put that partition in one task, so it is found in two
-phases over fixed offset chunks: a running maximum inside each ``(partition, chunk)``, and the last
-marker of earlier chunks from a small per-chunk summary. Messages are then numbered within their
-run, a group as large as one run.
+The run index needs, for every message, how many messages of its partition came since the
+previous end marker. A window over a whole feed partition, or over a whole run, would put an
+unbounded group in one task (nothing promises that markers come often), so the counts are
+assembled in two phases over fixed offset chunks: running counts inside each
+``(partition, chunk)``, and running totals over a small per-chunk summary.
 
 The payloads are read once: a slim row per distinct message (partition, offset, key, whether it is
 a marker or a snapshot) is checkpointed to the shared checkpoint folder, already partitioned by
@@ -133,26 +133,48 @@ def route_messages(messages: DataFrame, locations: DataFrame, chunk: int = OFFSE
         .dropDuplicates(["partition", "chunk", "offset"])
         .checkpoint(eager=True)
     )
-    marker_offset = F.when(F.col("marker"), F.col("offset"))
+    # A message's index in its run is the number of non-marker messages after the run's end
+    # marker and before the message. With through(x) = non-marker messages at offsets <= x in the
+    # partition, index = through(message) - through(previous marker) - 1. Both prefix counts are
+    # assembled from chunk-local windows and a running total over the (small) chunk summary.
+    message = (~F.col("marker")).cast("long")
     in_chunk = Window.partitionBy("partition", "chunk").orderBy("offset")
     slim = slim.withColumn(
-        "prev_in_chunk", F.max(marker_offset).over(in_chunk.rowsBetween(Window.unboundedPreceding, -1))
+        "count_in_chunk", F.sum(message).over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn(
+        "marker_count_before",
+        F.max(F.when(F.col("marker"), F.col("count_in_chunk"))).over(
+            in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+        ),
+    )
+    chunks = slim.groupBy("partition", "chunk").agg(
+        F.sum(message).alias("messages"),
+        F.max(F.when(F.col("marker"), F.col("count_in_chunk"))).alias("last_marker_count"),
     )
-    chunks = slim.groupBy("partition", "chunk").agg(F.max(marker_offset).alias("last_marker"))
     earlier = Window.partitionBy("partition").orderBy("chunk").rowsBetween(
         Window.unboundedPreceding, -1
     )
+    chunks = chunks.withColumn(
+        "messages_before", F.coalesce(F.sum("messages").over(earlier), F.lit(0).cast("long"))
+    ).withColumn("chunk_base", F.col("messages_before") + F.col("last_marker_count"))
     carry = chunks.select(
-        "partition", "chunk", F.max("last_marker").over(earlier).alias("carried")
+        "partition",
+        "chunk",
+        "messages_before",
+        F.max("chunk_base").over(earlier).alias("carried_base"),
     )
-    with_run = slim.join(carry, ["partition", "chunk"]).withColumn(
-        "run", F.coalesce(F.greatest("prev_in_chunk", "carried"), F.lit(-1).cast("long"))
+    base = F.coalesce(
+        F.col("messages_before") + F.col("marker_count_before"),
+        F.col("carried_base"),
+        F.lit(0).cast("long"),
     )
-    numbered = with_run.where(~F.col("marker")).withColumn(
-        "index",
-        (F.row_number().over(Window.partitionBy("partition", "run").orderBy("offset")) - 1).cast(
-            "int"
-        ),
+    numbered = (
+        slim.where(~F.col("marker"))
+        .join(carry, ["partition", "chunk"])
+        .withColumn(
+            "index",
+            (F.col("messages_before") + F.col("count_in_chunk") - base - 1).cast("int"),
+        )
     )
     places = bounded_broadcast(
         locations.select(

@@ -113,3 +113,54 @@ def test_weather_labels(spark, codes, values):
                      wind_direction_label(F.col("v")).alias("d")).orderBy("i").collect()
     assert [r.s for r in rows] == [model_speed(v) for v in values]
     assert [r.d for r in rows] == [model_direction(v) for v in values]
+
+
+def model_routes(log, places):
+    """Walk each partition in offset order, as a sequential consumer would."""
+    routes = {}
+    for partition in sorted({p for p, _, _, _ in log}):
+        seen, index = set(), 0
+        for _, offset, key, marker in sorted(m for m in log if m[0] == partition):
+            if offset in seen:
+                continue
+            seen.add(offset)
+            if marker:
+                index = 0
+                continue
+            location = key if key is not None else places.get((partition, index))
+            routes[(partition, offset)] = (location, key is not None)
+            index += 1
+    return routes
+
+
+log_entries = st.lists(
+    st.tuples(st.integers(0, 1), st.integers(0, 60), st.sampled_from([None, None, "K"]),
+              st.booleans()),
+    min_size=1, max_size=80,
+)
+
+
+@SETTINGS
+@given(entries=log_entries)
+def test_routing_matches_a_sequential_walk(spark, entries):
+    import datetime
+
+    from grantlens.sources.tables import FEED_MESSAGES, LOCATIONS
+    from grantlens.streaming import feed
+
+    # made-up feed log for the test: equal (partition, offset) entries are copies of one message
+    first = {}
+    for partition, offset, key, marker in entries:
+        first.setdefault((partition, offset), (key, marker))
+    log = [(p, o, None if m else k, m) for (p, o), (k, m) in first.items()]
+    log += [entry for entry in log[: len(log) // 4]]
+    places = {(p, i): f"P{p}-{i}" for p in (0, 1) for i in range(4)}
+    stamp = datetime.datetime(2026, 3, 1)
+    rows = [(o, p, k, b'"EOF"' if m else b'{"error":true}', stamp) for p, o, k, m in log]
+    messages = spark.createDataFrame(rows, FEED_MESSAGES)
+    locations = spark.createDataFrame(
+        [(name, 0.0, 0.0, i, p) for (p, i), name in places.items()], LOCATIONS
+    )
+    got = {(r.partition, r.offset): (r.location, r.keyed)
+           for r in feed.route_messages(messages, locations, chunk=4).collect()}
+    assert got == model_routes(log, places)
