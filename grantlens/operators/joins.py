@@ -32,3 +32,45 @@ def anti_join_words(tokens: DataFrame, column: str, words: DataFrame) -> DataFra
     """Drop rows whose ``column`` equals a word of ``words`` (one ``word`` column)."""
     stop = bounded_broadcast(words.select(F.col("word").alias(column)).distinct(), source=words)
     return tokens.join(stop, column, "left_anti")
+
+
+def salted_lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    salt_by: str,
+    hot_share: float = 0.001,
+    salts: int = 64,
+    how: str = "left",
+    min_hot_rows: int = 100_000,
+) -> DataFrame:
+    """Join many rows to a lookup with one row per ``key``, spreading hot keys over many tasks.
+
+    A key held by at least ``hot_share`` of the rows, and by at least ``min_hot_rows`` rows, is
+    hot; there are at most ``1 / hot_share`` of them, so their list is broadcast. Rows of a hot key get one of ``salts`` salts from a hash
+    of their ``salt_by`` column (stable when a task runs again), and only the hot keys' lookup
+    rows are repeated once per salt; every other row keeps salt 0. The sort-merge join on
+    (key, salt) then gives a hot key ``salts`` tasks instead of one. Rows are never dropped.
+    """
+    total = rows.count()
+    threshold = max(min_hot_rows, int(total * hot_share), 1)
+    hot = (
+        rows.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= threshold)
+        .select(key, F.lit(True).alias("_hot"))
+    )
+    hot = F.broadcast(hot)
+    salted_rows = rows.join(hot, key, "left").withColumn(
+        "_salt",
+        F.when(F.col("_hot"), F.pmod(F.xxhash64(salt_by), F.lit(salts))).otherwise(F.lit(0)),
+    ).drop("_hot")
+    salted_lookup = lookup.join(hot, key, "left").withColumn(
+        "_salt",
+        F.explode(
+            F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
+                F.array(F.lit(0))
+            )
+        ),
+    ).drop("_hot")
+    return salted_rows.join(salted_lookup, [key, "_salt"], how).drop("_salt")

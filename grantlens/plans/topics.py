@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.functions.text import is_blank, topic_tokens
-from grantlens.operators.joins import bounded_broadcast
+from grantlens.operators.joins import bounded_broadcast, salted_lookup_join
 
 # Columns of the export the enriched table leaves out.
 ENRICH_DROPS = ("abstract", "keywords", "researchers", "cities", "program")
@@ -74,14 +74,20 @@ def title_topics(replies: DataFrame, lexicon: DataFrame) -> DataFrame:
     return lemmatize(latest_topics(replies), "title", "raw_topic", lexicon, "topic")
 
 
-def enrich_projects(raw_projects: DataFrame, replies: DataFrame, lexicon: DataFrame) -> DataFrame:
+def enrich_projects(
+    raw_projects: DataFrame, replies: DataFrame, lexicon: DataFrame, hot_share: float = 0.001
+) -> DataFrame:
     """The export without five free-text columns, plus the lemmatised topic of each row's title.
 
-    Rows sharing a title share a topic. The join is many rows to one topic per title; a title held
-    by a large share of rows is split across tasks by adaptive execution's skew handling.
+    Rows sharing a title share a topic. The join is many rows to one topic per title; a title on
+    at least ``hot_share`` of the rows is salted over many tasks (``salted_lookup_join``), so a
+    title repeated on a third of the export does not land in one task.
     """
     kept = raw_projects.drop(*ENRICH_DROPS)
-    return kept.join(title_topics(replies, lexicon), "title", "left").select(*kept.columns, "topic")
+    joined = salted_lookup_join(
+        kept, title_topics(replies, lexicon), "title", salt_by="row_id", hot_share=hot_share
+    )
+    return joined.select(*kept.columns, "topic")
 
 
 # Default request sent for each title; %s is replaced by the title.

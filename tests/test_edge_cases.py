@@ -309,3 +309,21 @@ def test_active_departments_exclude_projects_ending_on_the_date(spark):
     ]))
     rows = reports.top_active_departments(p, as_of=day).collect()
     assert [(r.department, r.n) for r in rows] == [("Y", 1)]
+
+
+def test_salted_lookup_join_spreads_a_hot_key(spark):
+    from grantlens.operators.joins import salted_lookup_join
+
+    # made-up rows for the test: key "hot" holds most of them, one key has no lookup row
+    rows = spark.createDataFrame(
+        [(i, "hot" if i % 4 else f"k{i}") for i in range(400)] + [(1000, "missing"), (1001, None)],
+        "row_id long, key string",
+    )
+    lookup = spark.createDataFrame(
+        [("hot", "H")] + [(f"k{i}", f"V{i}") for i in range(0, 400, 4)], "key string, value string"
+    )
+    joined = salted_lookup_join(rows, lookup, "key", salt_by="row_id", hot_share=0.1, salts=8,
+                                min_hot_rows=1)
+    plain = rows.join(lookup, "key", "left")
+    assert sorted(joined.collect(), key=repr) == sorted(plain.select(*joined.columns).collect(), key=repr)
+    assert joined.count() == rows.count()
