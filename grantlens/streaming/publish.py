@@ -115,6 +115,8 @@ def fetch_snapshots(
     """
 
     def run(batches):
+        import json
+
         fetch = client_factory()
         for batch in batches:
             values, oks = [], []
@@ -123,7 +125,7 @@ def fetch_snapshots(
                     values.append(fetch(float(lat), float(lon)))
                     oks.append(True)
                 except Exception as error:
-                    values.append('{"error":true,"reason":' + _json_text(str(error)) + "}")
+                    values.append(json.dumps({"error": True, "reason": str(error)}))
                     oks.append(False)
             yield pd.DataFrame(
                 {
@@ -141,9 +143,3 @@ def fetch_snapshots(
     return replies.withColumn(
         "ok", F.col("ok") & parsed["current_weather"]["time"].isNotNull()
     )
-
-
-def _json_text(text: str) -> str:
-    import json
-
-    return json.dumps(text)
