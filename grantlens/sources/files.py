@@ -28,11 +28,14 @@ _CSV = {
 _QUOTED_EMPTY = "\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, mode: str = "PERMISSIVE"
+) -> DataFrame:
     """Read CSV with a header.
 
     With ``schema`` the header must name exactly the declared columns, in order (the load fails
-    otherwise) and nothing is inferred; without it, column types are inferred in an extra pass.
+    otherwise) and nothing is inferred; a value that does not fit its column's type becomes null
+    (``mode="FAILFAST"`` fails instead). Without a schema, types are inferred in an extra pass.
     """
     reader = spark.read.options(**_CSV)
     if schema is None:
@@ -40,7 +43,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     df = (
         reader.schema(schema)
         .option("enforceSchema", "false")
-        .option("mode", "FAILFAST")
+        .option("mode", mode)
         .option("emptyValue", _QUOTED_EMPTY)
         .csv(path)
     )

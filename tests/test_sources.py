@@ -157,3 +157,14 @@ def test_describe_matches_sql(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     actual = spark_rows(jobs.describe_projects(spark, folder))
     assert_same_rows(actual, duckdb_rows(folder, ingest.DESCRIBE_PROJECTS_SQL))
+
+
+def test_typed_csv_nulls_values_that_do_not_fit(spark, scratch):
+    path = f"{scratch}/typed.csv"
+    with open(path, "w") as fh:
+        fh.write("row_id,title\n1,a\nnot a number,b\n")
+    schema = T.StructType([T.StructField("row_id", T.LongType()), T.StructField("title", T.StringType())])
+    rows = files.read_csv(spark, path, schema).collect()
+    assert [(r.row_id, r.title) for r in rows] == [(1, "a"), (None, "b")]
+    with pytest.raises(Exception):
+        files.read_csv(spark, path, schema, mode="FAILFAST").collect()
