@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from grantlens.functions.lists import parse_labels
-from grantlens.sources.tables import LIST_COLUMNS, RAW_PROJECTS, require_columns
+from grantlens.functions.numbers import parse_int, parse_long
+from grantlens.sources.files import read_csv
+from grantlens.sources.tables import EXPORT_CSV_COLUMNS, LIST_COLUMNS, RAW_PROJECTS, require_columns
 
 TYPED_PROJECTS = T.StructType(
     [
@@ -44,6 +46,38 @@ def ingest_projects(spark: SparkSession, export_path: str, out_path: str) -> Dat
     return spark.read.schema(TYPED_PROJECTS).parquet(out_path)
 
 
+def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The portfolio export as a CSV file, in the layout of the Parquet export.
+
+    The header must be exactly the export's (the load fails otherwise). Values are read as text
+    and converted without failing: integers also when written with a zero decimal part, dates in
+    ISO form; anything else becomes null. ``row_id`` follows the file order: it is taken from
+    each row's position as read (multi-line CSV files are never split), so it is unique and
+    increasing, though not consecutive across files.
+    """
+    header = T.StructType([T.StructField(name, T.StringType()) for name, _ in EXPORT_CSV_COLUMNS])
+    text = read_csv(spark, path, header)
+    types = {f.name: f.dataType for f in RAW_PROJECTS.fields}
+    converters = {
+        T.LongType(): parse_long,
+        T.IntegerType(): parse_int,
+        T.DateType(): lambda c: c.try_cast("date"),
+    }
+    return text.select(
+        F.monotonically_increasing_id().alias("row_id"),
+        *[
+            converters.get(types[ours], lambda c: c)(F.col(name)).alias(ours)
+            for name, ours in EXPORT_CSV_COLUMNS
+        ],
+    ).select(*RAW_PROJECTS.fieldNames())
+
+
+def ingest_export_csv(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:
+    """Load the CSV export, parse its lists, write the typed table as Parquet and read it back."""
+    typed_projects(read_export_csv(spark, csv_path)).write.mode("errorifexists").parquet(out_path)
+    return spark.read.schema(TYPED_PROJECTS).parquet(out_path)
+
+
 def describe_table(spark: SparkSession, df: DataFrame) -> DataFrame:
     """position, column and SQL type name of each column of ``df``, in column order.
 

@@ -41,6 +41,35 @@ RAW_PROJECTS = T.StructType(
     ]
 )
 
+# Header of the portfolio export as a CSV file, in file order, and the column each one becomes.
+EXPORT_CSV_COLUMNS = (
+    ("Title_translated", "title"),
+    ("Abstract_translated", "abstract"),
+    ("Keywords", "keywords"),
+    ("Funding_Amount_in_EUR", "funding"),
+    ("Start_Date", "start_date"),
+    ("Start_Year", "start_year"),
+    ("End_Date", "end_date"),
+    ("End_Year", "end_year"),
+    ("Researchers", "researchers"),
+    ("Research_Organization_original", "organizations"),
+    ("Research_Organization_standardized", "organizations_std"),
+    ("City_of_Research_organization", "cities"),
+    ("Country_of_Research_organization", "countries"),
+    ("Funder", "funder"),
+    ("Funder_Group", "funder_group"),
+    ("Funder_Country", "funder_country"),
+    ("Program", "program"),
+    ("Fields_of_Research_ANZSRC_2020", "fields"),
+    ("RCDC_Categories", "medical_categories"),
+    ("HRCS_HC_Categories", "hrcs_hc"),
+    ("HRCS_RAC_Categories", "hrcs_rac"),
+    ("Cancer_Types", "cancer_types"),
+    ("CSO_Categories", "cso"),
+    ("Units_of_Assessment", "departments"),
+    ("Sustainable_Development_Goals", "goals"),
+)
+
 # Packed list columns of the export; ingest turns each into array<string>.
 LIST_COLUMNS = (
     "organizations",

@@ -168,3 +168,42 @@ def test_typed_csv_nulls_values_that_do_not_fit(spark, scratch):
     assert [(r.row_id, r.title) for r in rows] == [(1, "a"), (None, "b")]
     with pytest.raises(Exception):
         files.read_csv(spark, path, schema, mode="FAILFAST").collect()
+
+
+def test_csv_export_ingest(spark, scratch):
+    import datetime
+
+    import pandas as pd
+
+    from grantlens.sources.tables import EXPORT_CSV_COLUMNS
+
+    # made-up export rows for the test, written the way a dataframe tool writes them
+    header = [name for name, _ in EXPORT_CSV_COLUMNS]
+    blank = {name: None for name in header}
+    rows = [
+        {**blank, "Title_translated": 'Cells, "quoted"\nover two lines', "Funding_Amount_in_EUR": 100.0,
+         "Start_Date": "2020-03-01", "Start_Year": 2020.0, "End_Year": 2022.0,
+         "Units_of_Assessment": "Department of X; Department of Y;",
+         "Fields_of_Research_ANZSRC_2020": "40 Engineering; 4001 Aero"},
+        {**blank, "Title_translated": "Second", "Funding_Amount_in_EUR": float("nan"),
+         "Start_Year": "n/a", "Sustainable_Development_Goals": ";"},
+    ]
+    pd.DataFrame(rows, columns=header).to_csv(f"{scratch}/export.csv", index=False)
+    typed = ingest.ingest_export_csv(spark, f"{scratch}/export.csv", f"{scratch}/typed").orderBy("row_id")
+    got = typed.collect()
+    assert typed.schema == ingest.TYPED_PROJECTS
+    assert got[0].title == 'Cells, "quoted"\nover two lines'
+    assert (got[0].funding, got[0].start_year, got[0].end_year) == (100, 2020, 2022)
+    assert got[0].start_date == datetime.date(2020, 3, 1)
+    assert got[0].departments == ["Department of X", "Department of Y"]
+    assert got[0].fields == ["40 Engineering", "4001 Aero"]
+    assert (got[1].title, got[1].funding, got[1].start_year, got[1].goals) == ("Second", None, None, None)
+    assert got[0].row_id < got[1].row_id
+
+
+def test_csv_export_with_another_header_fails(spark, scratch):
+    import pandas as pd
+
+    pd.DataFrame({"title": ["x"]}).to_csv(f"{scratch}/other.csv", index=False)
+    with pytest.raises(Exception):
+        ingest.read_export_csv(spark, f"{scratch}/other.csv").collect()
