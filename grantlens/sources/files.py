@@ -171,3 +171,20 @@ def read_saved_reports(spark: SparkSession, root: str, schemas: dict) -> dict[st
         name: read_report(spark, f"{root.rstrip('/')}/{name}", schema).drop("idx")
         for name, schema in schemas.items()
     }
+
+
+def read_named_snapshot_files(
+    spark: SparkSession, folder: str, schema: T.StructType, suffix: str = ".json"
+) -> DataFrame:
+    """Snapshot files saved one per location, the location being the file name without suffix.
+
+    The name comes from each row's file metadata, so no listing happens on the driver beyond
+    Spark's own.
+    """
+    df = spark.read.schema(schema).json(f"{folder.rstrip('/')}/*{suffix}")
+    # File names arrive URL-encoded; a literal '+' must not turn into a space when decoded.
+    name = F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
+    location = F.when(name.endswith(suffix), F.expr(f"left(name, length(name) - {len(suffix)})"))
+    return df.select(*schema.fieldNames(), name.alias("name")).select(
+        *schema.fieldNames(), location.alias("location")
+    )

@@ -52,3 +52,13 @@ def test_snapshot_files_by_location(spark):
     t = files.read_snapshot_files(spark, root, SNAPSHOT, "Alpha").select(
         local_time(F.col("current_weather.time")).alias("t")).first().t
     assert (t.year, t.month, t.day, t.hour) == (2026, 3, 1, 0)
+
+
+def test_snapshot_files_named_by_location(spark):
+    root = tempfile.mkdtemp(prefix="grantlens-named-")
+    for place, temp in (("Alpha Town", 1.5), ("Beta+Gamma", 2.5)):
+        with open(f"{root}/{place}.json", "w") as fh:
+            fh.write(json.dumps({"current_weather": {"time": "2026-03-01T00:00", "temperature": temp}}))
+    rows = files.read_named_snapshot_files(spark, root, SNAPSHOT).orderBy("location").collect()
+    got = [(r.location, r.current_weather.temperature) for r in rows]
+    assert got == [("Alpha Town", 1.5), ("Beta+Gamma", 2.5)]
