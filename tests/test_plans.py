@@ -96,3 +96,17 @@ def test_bucketed_graph_tables_join_without_a_title_shuffle(spark, data_dir):
     direct = graph.graph_fields_by_funding(edges, vertices, graph.DIVISION)
     assert "hashpartitioning(title" in plan_text(direct)
     assert by_tables.collect() == direct.collect()
+
+
+def test_routing_never_windows_a_whole_feed_partition(spark, data_dir):
+    import re
+
+    text = plan_text(jobs.route_unkeyed_messages(spark, os.path.join(data_dir, "sf0.001")))
+    assert "windowspecdefinition(partition#" in text
+    assert not re.search(r"windowspecdefinition\(partition#\d+L?, offset", text)
+    assert not re.search(r"windowspecdefinition\(partition#\d+L?, run", text)
+
+
+def test_enrichment_join_is_salted(spark, data_dir):
+    text = plan_text(jobs.enriched_projects(spark, os.path.join(data_dir, "sf0.001")))
+    assert "_salt" in text
