@@ -164,3 +164,20 @@ def test_routing_matches_a_sequential_walk(spark, entries):
     got = {(r.partition, r.offset): (r.location, r.keyed)
            for r in feed.route_messages(messages, locations, chunk=4).collect()}
     assert got == model_routes(log, places)
+
+
+@SETTINGS
+@given(keys=st.lists(st.one_of(st.none(), st.sampled_from(["hot", "hot", "hot", "a", "b", "c"])),
+                     min_size=1, max_size=120),
+       present=st.sets(st.sampled_from(["hot", "a", "b", "c"])),
+       salts=st.integers(1, 9))
+def test_salted_join_equals_the_plain_join(spark, keys, present, salts):
+    from grantlens.operators.joins import salted_lookup_join
+
+    rows = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "row_id long, key string")
+    lookup = spark.createDataFrame([(k, k.upper()) for k in sorted(present)] or [("zz", "ZZ")],
+                                   "key string, value string")
+    salted = salted_lookup_join(rows, lookup, "key", salt_by="row_id", hot_share=0.2, salts=salts,
+                                min_hot_rows=1)
+    plain = rows.join(lookup, "key", "left").select(*salted.columns)
+    assert sorted(salted.collect(), key=repr) == sorted(plain.collect(), key=repr)
