@@ -181,3 +181,15 @@ def test_salted_join_equals_the_plain_join(spark, keys, present, salts):
                                 min_hot_rows=1)
     plain = rows.join(lookup, "key", "left").select(*salted.columns)
     assert sorted(salted.collect(), key=repr) == sorted(plain.collect(), key=repr)
+
+
+@SETTINGS
+@given(values=st.lists(st.integers(-5, 5), min_size=0, max_size=200), parts=st.integers(1, 9))
+def test_row_index_is_gap_free_and_follows_the_order(spark, values, parts):
+    from grantlens.sources.files import with_index
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v int").repartition(parts)
+    rows = with_index(df, F.col("v").asc(), F.col("i").asc()).collect()
+    assert sorted(r.idx for r in rows) == list(range(len(values)))
+    by_index = [(r.v, r.i) for r in sorted(rows, key=lambda r: r.idx)]
+    assert by_index == sorted((v, i) for i, v in enumerate(values))
