@@ -193,3 +193,67 @@ def test_row_index_is_gap_free_and_follows_the_order(spark, values, parts):
     assert sorted(r.idx for r in rows) == list(range(len(values)))
     by_index = [(r.v, r.i) for r in sorted(rows, key=lambda r: r.idx)]
     assert by_index == sorted((v, i) for i, v in enumerate(values))
+
+
+graph_rows = st.lists(
+    st.tuples(
+        st.sampled_from(["t1", "t2", "t3", None]),
+        st.lists(st.sampled_from(["40 Eng", "4001 Aero", "31 Bio", "3101 Cell"]), max_size=4),
+        st.lists(st.sampled_from(["7 Energy", "3 Health"]), max_size=3),
+        st.lists(st.sampled_from(["Dept A", "Dept B"]), max_size=2),
+        st.sampled_from([1999, 2010, 2021, None]),
+    ),
+    min_size=1, max_size=25,
+)
+
+
+@SETTINGS
+@given(rows=graph_rows)
+def test_two_hop_queries_equal_pair_enumeration(spark, rows):
+    from collections import Counter
+
+    from grantlens.plans import graph
+
+    # made-up project rows for the test; row order gives row_id
+    data = [(i, t, fs or None, gs or None, ds or None, y) for i, (t, fs, gs, ds, y) in enumerate(rows)]
+    p = spark.createDataFrame(
+        data, "row_id long, title string, fields array<string>, goals array<string>, "
+              "departments array<string>, start_year int"
+    ).withColumn("funding", F.lit(None).cast("bigint"))
+    edges = [(t, k, label) for _, t, fs, gs, ds, _ in data if t is not None
+             for k, labels in (("field", fs), ("goal", gs), ("department", ds)) for label in labels or []]
+    last = {}
+    for i, t, _, _, _, y in data:
+        if t is not None:
+            last[t] = y
+    e, v = graph.graph_edges(p), graph.vertex_values(p)
+
+    # goals of a field: one match per (field edge, goal edge) pair of a title
+    matches = Counter()
+    titles = {}
+    for t1, k1, l1 in edges:
+        for t2, k2, l2 in edges:
+            if t1 == t2 and k1 == "field" and l1 == "40 Eng" and k2 == "goal":
+                matches[l2] += 1
+                titles.setdefault(l2, []).append(t1)
+    got = {r.goal: (r.n, r.titles) for r in graph.goals_of_field(e, "40 Eng").collect()}
+    assert got == {g: (n, sorted(titles[g])) for g, n in matches.items()}
+
+    # divisions of titles that reach the anchor and started after 2020
+    anchored = {t for t, k, label in edges if k == "field" and label == "40 Eng" and (last[t] or 0) > 2020}
+    counted = Counter(label for t, k, label in edges
+                      if k == "field" and t in anchored and label[:2].isdigit() and label[2] == " ")
+    got = {r.field: r.n for r in graph.cooccurring_fields(e, v, "40 Eng", 2, after=2020).collect()}
+    assert got == dict(counted)
+
+    # (division, department) pairs sharing distinct titles that started 2000-2023
+    in_range = {t for t, y in last.items() if y is not None and 2000 <= y <= 2023}
+    pairs = {}
+    for t, k1, l1 in edges:
+        for t2, k2, l2 in edges:
+            if t == t2 and t in in_range and k1 == "field" and l1[2] == " " and k2 == "department":
+                pairs.setdefault((l1, l2), set()).add(t)
+    expected = sorted(((-len(ts), f, d, sorted(ts)) for (f, d), ts in pairs.items()))[:10]
+    got = [(-r.n, r.field, r.department, r.titles)
+           for r in graph.division_department(e, v, 2000, 2023).collect()]
+    assert got == expected
