@@ -257,3 +257,27 @@ def test_two_hop_queries_equal_pair_enumeration(spark, rows):
     got = [(-r.n, r.field, r.department, r.titles)
            for r in graph.division_department(e, v, 2000, 2023).collect()]
     assert got == expected
+
+
+@SETTINGS
+@given(topics_=st.lists(st.one_of(st.none(), st.text(alphabet="Cells cel,.&é\t", max_size=30)),
+                        min_size=1, max_size=30),
+       lexicon=st.lists(st.tuples(st.sampled_from(["Cells", "cells", "cel", "é"]),
+                                  st.sampled_from(["cell", "Cell", "x"])), max_size=6))
+def test_lemmatize_equals_a_token_lookup(spark, topics_, lexicon):
+    import datetime
+
+    from grantlens.plans import topics
+    from grantlens.sources.tables import TOPIC_REPLIES
+
+    stamp = datetime.datetime(2026, 2, 1)
+    replies = spark.createDataFrame([(i, "t", t, "ok", stamp) for i, t in enumerate(topics_)],
+                                    TOPIC_REPLIES)
+    lex = spark.createDataFrame(lexicon or [("zz", "zz")], "form string, lemma string")
+    smallest = {}
+    for form, lemma in lexicon:
+        smallest[form] = min(lemma, smallest.get(form, lemma))
+    expected = {i: " ".join(smallest.get(tok, tok) for tok in TOKEN.findall(t))
+                for i, t in enumerate(topics_) if t is not None}
+    got = {r.reply_id: r.lemma_topic for r in topics.lemmatize_topics(replies, lex).collect()}
+    assert got == expected
