@@ -129,3 +129,29 @@ def test_published_topic_streams_back_to_the_same_snapshots(spark, data_dir):
     )
     assert_same_rows(spark_rows(streamed.select("location", "offset")), spark_rows(last_sent),
                      ordered=False)
+
+
+def test_run_state_carries_across_micro_batches(spark, data_dir):
+    import time
+
+    folder = os.path.join(data_dir, "odd")
+    scratch = tempfile.mkdtemp(prefix="grantlens-batches-")
+    messages = read_table(spark, folder, "feed_messages")
+    top = messages.groupBy("partition").agg(F.max("offset").alias("top"))
+    quarter = messages.join(top, "partition").withColumn(
+        "q", F.least(F.floor(F.col("offset") * 4 / (F.col("top") + 1)), F.lit(3))
+    )
+    source = f"{scratch}/source"
+    for q in range(4):
+        quarter.where(F.col("q") == q).drop("top", "q").coalesce(1).write.mode("append").parquet(source)
+        time.sleep(0.2)
+    locations = read_table(spark, folder, "locations")
+    stream = consumer.read_feed_stream(spark, path=source, batch_limit=1)
+    query = consumer.write_latest_snapshots(
+        consumer.route_stream(stream, locations), f"{scratch}/latest", f"{scratch}/checkpoint"
+    )
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 4
+    streamed = consumer.read_latest_snapshots(spark, f"{scratch}/latest").select("location", "partition", "offset")
+    batch = feed.latest_snapshots(messages, locations).select("location", "partition", "offset")
+    assert_same_rows(spark_rows(streamed), spark_rows(batch), ordered=False)
