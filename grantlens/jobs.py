@@ -531,12 +531,13 @@ def publish_forecast_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
     Messages go to a topic kept as Parquet files below the shared folder, with offsets, so the
     streaming consumer can read it back (a Kafka topic takes ``publish.kafka_sender`` instead);
-    the rows sent are returned in send order.
+    the topic is returned as written, in partition and offset order.
     """
     messages, locations = _feed(spark, folder)
     latest = feed.latest_snapshots(messages, locations)
     out = run_folder(spark, "forecast_topic")
-    return publish.publish(publish.snapshot_messages(latest, locations), publish.file_sender(out))
+    publish.publish(publish.snapshot_messages(latest, locations), publish.file_sender(out))
+    return publish.read_sent_files(spark, out)
 
 
 def fetch_forecasts(spark: SparkSession, folder: str, client_factory) -> DataFrame:
@@ -552,7 +553,9 @@ def fetch_forecasts(spark: SparkSession, folder: str, client_factory) -> DataFra
     messages = replies.select(
         "partition", F.col("location").alias("key"), F.col("value")
     )
-    return publish.publish(messages, publish.file_sender(run_folder(spark, "forecast_topic")))
+    topic = run_folder(spark, "forecast_topic")
+    publish.publish(messages, publish.file_sender(topic))
+    return publish.read_sent_files(spark, topic)
 
 
 def generate_project_topics(spark: SparkSession, folder: str, complete) -> DataFrame:

@@ -99,8 +99,9 @@ def file_sender(path: str) -> Callable[[DataFrame], None]:
 
 
 def read_sent_files(spark, path: str) -> DataFrame:
-    """The messages of a file topic written by ``file_sender``, as (partition, key, value text)."""
-    log = spark.read.schema(FEED_MESSAGES).parquet(path)
+    """The messages of a file topic written by ``file_sender``, as (partition, key, value text),
+    in partition and offset order."""
+    log = spark.read.schema(FEED_MESSAGES).parquet(path).orderBy("partition", "offset")
     return log.select("partition", "key", F.col("value").cast("string").alias("value"))
 
 
