@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grantlens.llm import exact_dedup, mixing, near_dedup, packing, quality_rules, secrets
+from grantlens.llm import (
+    exact_dedup,
+    licenses,
+    mixing,
+    near_dedup,
+    packing,
+    quality_model,
+    quality_rules,
+    repeated_text,
+    secrets,
+    toxicity,
+)
 from grantlens.llm.shared import words, written
 
 # Tokens in a packed sequence.
@@ -99,3 +110,59 @@ def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes removed from every document as repeats of earlier text, and a digest of the rest."""
+    cleaned = repeated_text.remove_repeats(documents(spark, folder))
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        length.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_text", 256).alias("kept_sha256"),
+    )
+
+
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per licence notice in the documents."""
+    found = licenses.scan(documents(spark, folder))
+    return found.select("doc_id", F.inline("notices"))
+
+
+def grade_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected quality grade of every document and its chance of being acceptable.
+
+    Ratings: 0 for poor text, 1 for good text with toxic language, 2 for good text.
+    """
+    docs = documents(spark, folder).select("doc_id", "text")
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
+    ratings = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", grade.alias("grade"))
+    model = quality_model.train(docs.join(ratings, "doc_id"))
+    tail = F.col("tails")[0]
+    return quality_model.score(docs, model).select(
+        "doc_id", "expected_grade", tail.alias("acceptable"), (tail >= 0.5).alias("kept")
+    )
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt without the third of the ids that is held out."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    held_out = lambda column: F.crc32(column.cast("string")) % 3 == 1
+    labels = (
+        spark.read.parquet(f"{folder}/labels.parquet")
+        .where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
+        .select("doc_id", "toxic")
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(toxicity.SAMPLE)
+    )
+    costs = toxicity.character_model(docs)
+    lexicon, rate = toxicity.learn_lexicon(docs.join(F.broadcast(labels), "doc_id"), costs)
+    return toxicity.score(docs, lexicon, rate, costs).select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        "words",
+    )
