@@ -12,7 +12,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
-from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -77,7 +76,6 @@ ALLOWED_IN_TEN = 1
 _EDGES = ".,;:()\"'*#$%&!|<>"
 
 
-@lru_cache(maxsize=1)
 def _compressors() -> list[tuple[str, list[str], zstandard.ZstdCompressor]]:
     made = []
     for name, wording in TEMPLATES:
@@ -100,11 +98,15 @@ def _compare(wanted: list[str], block: list[str]) -> tuple[int, int, int]:
     return len(wanted) - matched + (last - first + 1 - matched), first, last
 
 
-def find_notices(text: str | None) -> list[dict]:
-    """Notices of a text in order: licence, start and end in code points, saving, differences."""
+def find_notices(text: str | None, compressors: list | None = None) -> list[dict]:
+    """Notices of a text in order: licence, start and end in code points, saving, differences.
+
+    ``compressors`` may hold the templates' compressors, so that many texts share them.
+    """
     low = (text or "").lower()
     if not any(cue in low for cue in CUES):
         return []
+    compressors = compressors or _compressors()
     places = [m.span() for m in re.finditer(r"\S+", text)]
     parts = _plain([text[a:b] for a, b in places])
     plain, found, done = zstandard.ZstdCompressor(level=LEVEL), [], 0
@@ -112,7 +114,7 @@ def find_notices(text: str | None) -> list[dict]:
         if at < done or not any(cue in part for cue in CUES):
             continue
         begin, ranked = max(done, at - BEFORE), []
-        for order, (name, wanted, compressor) in enumerate(_compressors()):
+        for order, (name, wanted, compressor) in enumerate(compressors):
             block = parts[begin : at + len(wanted) + BEYOND]
             raw = " ".join(block).encode()
             before = len(plain.compress(raw))
@@ -145,8 +147,9 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [("license", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("saving", pa.float64()), ("differences", pa.int64())]
         )
     )
+    compressors = _compressors()
     for batch in batches:
-        notices = [find_notices(text.as_py()) for text in batch.column(1)]
+        notices = [find_notices(text.as_py(), compressors) for text in batch.column(1)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(notices, kind)], names=["id", "notices"])
 
 
