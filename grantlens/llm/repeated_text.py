@@ -27,7 +27,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.llm.shared import written
@@ -171,15 +171,17 @@ def _place_hashes(places: DataFrame) -> DataFrame:
     return places.select("id", "start").mapInArrow(hashed, "place long")
 
 
-def _covered(size: int, marks: list[dict]) -> np.ndarray:
-    """Which bytes the repeated strings cover; ``marks`` also lists the first places, to leave out."""
-    table = np.array([(m["level"], m["start"], m["count"], m["first"]) for m in marks], dtype=np.int64)
-    place = (table[:, 0] << 48) | table[:, 1]
-    firsts = table[:, 3] == 1
-    later = table[~firsts & ~np.isin(place, place[firsts])]
-    edge = np.zeros(size + 1, dtype=np.int64)
-    np.add.at(edge, later[:, 1], 1)
-    np.add.at(edge, later[:, 1] + later[:, 2] - 1 + LENGTH, -1)
+def _mark(level: int, start: str, count: str, first: int) -> Column:
+    """A unit as one number: its start, its level, its number of starts, whether it is a first place."""
+    return ((F.col(start) * 4 + level) * 128 + F.col(count)) * 2 + first
+
+
+def _covered(size: int, marks: np.ndarray) -> np.ndarray:
+    """Which bytes the repeated strings cover: those of all marked units but the first places."""
+    first = marks & 1 == 1
+    later = marks[~first & ~np.isin(marks | 1, marks[first])] >> 1
+    start, count = later >> 9, later & 127
+    edge = np.bincount(start, minlength=size + 1) - np.bincount(start + count - 1 + LENGTH, minlength=size + 1)
     return np.cumsum(edge[:-1]) > 0
 
 
@@ -189,11 +191,13 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             out: list[list] = [[] for _ in names]
-            for doc, text, marks in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns), strict=True):
-                raw, spans = (text or "").encode(), []
+            part = batch.slice(at, 500)
+            bounds, marks = part.column(2).offsets.to_numpy(), part.column(2).values.to_numpy()
+            for row, doc in enumerate(part.column(0).to_pylist()):
+                raw, spans = (part.column(1)[row].as_py() or "").encode(), []
                 kept = raw
-                if marks:
-                    gone = _covered(len(raw), marks)
+                if bounds[row] < bounds[row + 1]:
+                    gone = _covered(len(raw), marks[bounds[row] : bounds[row + 1]])
                     edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0)).tolist()
                     spans = [{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2], strict=True)]
                     kept = np.frombuffer(raw, dtype=np.uint8)[~gone].tobytes()
@@ -220,8 +224,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
         entries = written(
             units.groupBy("key", "text").agg(F.min(F.struct("id", "start", "count")).alias("first")), "dictionary"
         )
-        marks.append(units.select("id", F.struct(F.lit(level).alias("level"), "start", "count", F.lit(0).alias("first")).alias("m")))
-        marks.append(entries.select("first.id", F.struct(F.lit(level).alias("level"), "first.start", "first.count", F.lit(1).alias("first")).alias("m")))
+        marks.append(units.select("id", _mark(level, "start", "count", 0).alias("mark")))
+        marks.append(entries.select("first.id", _mark(level, "first.start", "first.count", 1).alias("mark")))
         if level < 3:
             shared = entries.groupBy("key").count().where("count > 1").select("key")
             split = written(entries.join(shared, "key", "left_semi").select("first.id", "first.start"), "shared-entries")
@@ -229,7 +233,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     found = marks[0]
     for more in marks[1:]:
         found = found.unionByName(more)
-    by_document = found.groupBy("id").agg(F.collect_list("m").alias("marks"))
+    by_document = found.groupBy("id").agg(F.collect_list("mark").alias("marks"))
     return (
         rows.join(by_document, "id", "left")
         .select("id", "text", "marks")
