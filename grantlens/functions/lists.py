@@ -15,7 +15,7 @@ def parse_labels(cell: Column | str) -> Column:
     """``array<string>`` of the labels of a packed list cell, or null when it has none."""
     cell = F.col(cell) if isinstance(cell, str) else cell
     labels = F.filter(F.transform(F.split(cell, ";"), lambda piece: F.trim(piece)), lambda x: x != "")
-    return F.when(F.size(labels) > 0, labels)
+    return F.when(cell.rlike("[^; ]"), labels)
 
 
 def split_on(text: Column, separator: str) -> Column:

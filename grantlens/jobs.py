@@ -465,8 +465,8 @@ def ingest_projects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def describe_projects(spark: SparkSession, folder: str) -> DataFrame:
-    """position, column, data_type of the typed project table."""
-    return ingest.describe_table(spark, projects(spark, folder))
+    """position, column, data_type of the typed project table, as ``ingest_projects`` writes it."""
+    return ingest.describe_table(spark, ingest_projects(spark, folder))
 
 
 def save_report_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -478,10 +478,11 @@ def save_report_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_report_delimited(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the goal summary as unquoted comma-separated lines and return the lines written."""
+    """Write the goal summary as unquoted comma-separated lines and return them, one per row."""
     out = run_folder(spark, "goal_summary_lines")
-    files.write_delimited(reports.goal_summary(projects(spark, folder)), out)
-    return spark.read.text(out).select(F.col("value").alias("line"))
+    report = reports.goal_summary(projects(spark, folder)).checkpoint(eager=True)
+    files.write_delimited(report, out)
+    return files.delimited_lines(report)
 
 
 def refresh_portfolio_reports(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -499,7 +500,7 @@ def refresh_portfolio_reports(spark: SparkSession, folder: str, as_of=None) -> D
     made = reports.default_reports(typed, stop, as_of=as_of)
 
     def save(name: str) -> DataFrame:
-        report = made[name]
+        report = made[name].checkpoint(eager=True)
         files.save_report(report, f"{root}/csv/{name}")
         files.write_delimited(report, f"{root}/text/{name}")
         saved = files.read_report(spark, f"{root}/csv/{name}", report.schema)

@@ -47,8 +47,8 @@ def salted_lookup_join(
     """Join many rows to a lookup with one row per ``key``, spreading hot keys over many tasks.
 
     A key held by at least ``hot_share`` of the rows, and by at least ``min_hot_rows`` rows, is
-    hot; there are at most ``1 / hot_share`` of them, so their list is broadcast. Rows of a hot key get one of ``salts`` salts from a hash
-    of their ``salt_by`` column (stable when a task runs again), and only the hot keys' lookup
+    hot; there are at most ``1 / hot_share`` of them, so their list is broadcast. Rows of a hot key, and those without a
+    key, which match nothing, get one of ``salts`` salts from a hash of their ``salt_by`` column (stable when a task runs again), and only the hot keys' lookup
     rows are repeated once per salt; every other row keeps salt 0. The sort-merge join on
     (key, salt) then gives a hot key ``salts`` tasks instead of one. Rows are never dropped.
     """
@@ -63,7 +63,9 @@ def salted_lookup_join(
     hot = F.broadcast(hot)
     salted_rows = rows.join(hot, key, "left").withColumn(
         "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(salt_by), F.lit(salts))).otherwise(F.lit(0)),
+        F.when(
+            F.col("_hot") | F.col(key).isNull(), F.pmod(F.xxhash64(salt_by), F.lit(salts))
+        ).otherwise(F.lit(0)),
     ).drop("_hot")
     salted_lookup = lookup.join(hot, key, "left").withColumn(
         "_salt",

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 def explode_labels(df: DataFrame, labels: str, alias: str, *keep: str) -> DataFrame:
     """One row per label occurrence of the array column ``labels``; a null array gives no row."""
-    return df.select(*keep, F.explode(labels).alias(alias))
+    # An inner explode makes the optimiser test the array's size first, which parses the cell again.
+    return df.select(*keep, F.explode_outer(labels).alias(alias)).where(F.col(alias).isNotNull())
 
 
 def label_summary(

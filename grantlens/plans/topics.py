@@ -91,7 +91,7 @@ def enrich_projects(
 
 
 # Default request sent for each title; %s is replaced by the title.
-TOPIC_PROMPT = "%s"
+TOPIC_PROMPT = "Name the topic of this research project in at most 20 words: %s"
 
 
 def generate_topics(
@@ -106,8 +106,8 @@ def generate_topics(
     The request is ``prompt`` with the title in place of ``%s`` (built with ``format_string``).
     Each title is requested once: titles are made distinct before the calls, which run in
     ``mapInPandas`` tasks, one title at a time. ``rate`` caps the calls per second of the whole
-    job: the titles are spread over ``partitions`` tasks (default 1 when a rate is given) and each
-    task keeps to its share. The result has the shape of ``topic_replies``; a failed call is a row
+    job: the titles are spread over ``partitions`` tasks (by default one for every core) and each task
+    keeps to its share. The result has the shape of ``topic_replies``; a failed call is a row
     with status ``error`` and no topic. Write it out before use, since Spark may run a task again.
     """
     import time
@@ -120,10 +120,8 @@ def generate_topics(
         .distinct()
         .withColumn("request", F.format_string(prompt, F.col("title")))
     )
-    if rate is not None and not partitions:
-        partitions = 1
-    if partitions:
-        distinct_titles = distinct_titles.repartition(partitions)
+    partitions = partitions or titles.sparkSession.sparkContext.defaultParallelism
+    distinct_titles = distinct_titles.repartition(partitions)
     pause = partitions / rate if rate else 0.0
 
     def call(batches):

@@ -3,10 +3,11 @@
 ``read_feed_stream`` subscribes to the topic (Kafka) or watches a folder of message files.
 ``route_stream`` gives every message its location: the key when there is one, otherwise the
 location whose position equals the message's index in its run. The index is kept per feed
-partition in streaming state (``applyInPandasWithState``): the last offset seen and the index the
-next message will get. Each micro-batch only handles its own messages, sorted by offset, and
-replayed or doubly delivered offsets are skipped, so a restart from the checkpoint gives the same
-routing.
+partition in streaming state (``applyInPandasWithState``): the next offset to route and the index
+its message will get. Kafka delivers a partition in offset order, and an offset it leaves out does
+not exist. Files of a folder may arrive in any order, so messages above a missing offset wait in the
+state until it arrives. Offsets routed before are skipped, so repeated delivery and a restart from
+the checkpoint give the same routing.
 
 ``write_hourly_stream`` appends every snapshot's hourly rows to the table partitioned by forecast
 date, with the same flattening as the batch job; the file sink's commit log makes each micro-batch
@@ -20,6 +21,9 @@ same result again.
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
 import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -44,8 +48,15 @@ ROUTED = T.StructType(
     ]
 )
 
+# The waiting messages are parallel arrays.
 _RUN_STATE = T.StructType(
-    [T.StructField("last_offset", T.LongType()), T.StructField("next_index", T.IntegerType())]
+    [
+        T.StructField("next_offset", T.LongType()),
+        T.StructField("next_index", T.IntegerType()),
+        T.StructField("offsets", T.ArrayType(T.LongType())),
+        T.StructField("keys", T.ArrayType(T.StringType())),
+        T.StructField("values", T.ArrayType(T.BinaryType())),
+    ]
 )
 
 LATEST = T.StructType(
@@ -87,29 +98,44 @@ def read_feed_stream(
     return reader.parquet(path)
 
 
-def _assign_run_index(key, batches, state):
-    """Number one feed partition's messages within their runs, carrying the open run over."""
-    last_offset, next_index = state.get if state.exists else (-1, 0)
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf[pdf["offset"] > last_offset].drop_duplicates("offset").sort_values("offset")
+def _assign_run_index(key, batches, state, in_order=False):
+    """Number one feed partition's messages within their runs, carrying the open run over.
+
+    Unless messages come ``in_order``, only those without a gap before them are numbered; the
+    others wait in the state.
+    """
+    next_offset, next_index, *waiting = state.get if state.exists else (0, 0, [], [], [])
+    held = pd.DataFrame(dict(zip(("offset", "key", "value"), map(list, waiting)))).assign(partition=key[0])
+    pdf = pd.concat([held, *batches] if len(held) else list(batches), ignore_index=True)
+    pdf = pdf[pdf["offset"] >= next_offset].drop_duplicates("offset").sort_values("offset")
+    offsets = pdf["offset"].to_numpy()
+    ready = len(pdf) if in_order else int((offsets == next_offset + np.arange(len(pdf))).sum())
+    late, pdf = pdf.iloc[ready:], pdf.iloc[:ready]
+    keys = [None if pd.isna(k) else k for k in late["key"]]
+    waiting = [int(o) for o in late["offset"]], keys, [bytes(v) for v in late["value"]]
     if pdf.empty:
+        state.update((next_offset, next_index, *waiting))
         return
     marker = pdf["value"].map(lambda v: bytes(v) == _MARKER_BYTES).to_numpy()
     run = marker.cumsum() - marker
     position = pdf.groupby(run).cumcount().to_numpy()
     index = position + (run == 0) * next_index
     next_index = 0 if marker[-1] else int(index[-1]) + 1
-    state.update((int(pdf["offset"].iloc[-1]), next_index))
+    state.update((int(pdf["offset"].iloc[-1]) + 1, next_index, *waiting))
     yield pdf.assign(index=index.astype("int32"))[~marker][[f.name for f in ROUTED.fields]]
 
 
-def route_stream(messages: DataFrame, locations: DataFrame) -> DataFrame:
-    """Attach ``location`` to every non-marker message of a feed stream."""
+def route_stream(messages: DataFrame, locations: DataFrame, in_order: bool = False) -> DataFrame:
+    """Attach ``location`` to every non-marker message of a feed stream.
+
+    ``in_order`` says that each partition arrives in offset order, as from Kafka. Otherwise a
+    partition's offsets must start at 0 and have no lasting gap.
+    """
     indexed = (
         messages.select("partition", "offset", "key", "value")
         .groupBy("partition")
         .applyInPandasWithState(
-            _assign_run_index, ROUTED, _RUN_STATE, "append", GroupStateTimeout.NoTimeout
+            partial(_assign_run_index, in_order=in_order), ROUTED, _RUN_STATE, "append", GroupStateTimeout.NoTimeout
         )
     )
     places = bounded_broadcast(
@@ -186,10 +212,11 @@ def read_latest_snapshots(spark: SparkSession, table: str) -> DataFrame:
         F.col("feed_partition").alias("partition"),
         "offset",
         parse_snapshot(F.col("value")).alias("s"),
+        "value",
     )
     return parsed.select(
         "location", "partition", "offset", "s.current_weather", "s.hourly", "s.latitude",
-        "s.longitude", "s.timezone",
+        "s.longitude", "s.timezone", "value",
     )
 
 

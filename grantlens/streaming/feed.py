@@ -90,18 +90,29 @@ _RECOGNISE = T.StructType(
 )
 
 
+def _only_document(value: Column, schema: T.StructType) -> Column:
+    """The value's one JSON object; null when it holds anything else or more.
+
+    A parser that is given one object ignores text after it, so the value is read as an array of
+    its documents.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), value_text(value), F.lit("]")), T.ArrayType(schema), strict)
+    return F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
+
+
 def is_snapshot(value: Column) -> Column:
-    """The value is a JSON object with a non-null ``current_weather.time``.
+    """The value is one JSON object with a non-null ``current_weather.time``.
 
     Markers, error bodies and unparsable values are not. Only the time is materialised, so the
     hourly arrays of every message are skipped rather than built.
     """
-    return F.from_json(value_text(value), _RECOGNISE)["current_weather"]["time"].isNotNull()
+    return F.coalesce(_only_document(value, _RECOGNISE)["current_weather"]["time"].isNotNull(), F.lit(False))
 
 
 def parse_snapshot(value: Column) -> Column:
     """The full snapshot struct of a message value."""
-    return F.from_json(value_text(value), SNAPSHOT)
+    return _only_document(value, SNAPSHOT)
 
 
 def local_time(text: Column) -> Column:
@@ -229,18 +240,20 @@ def latest_snapshots(messages: DataFrame, locations: DataFrame) -> DataFrame:
     chosen = routed.groupBy("location").agg(
         F.max(F.struct("offset", "partition")).alias("latest")
     ).select("location", "latest.partition", "latest.offset")
-    return _with_payload(chosen, messages)
+    # One slim row per location: sent to the scan of the payloads, which then needs no shuffle.
+    return _with_payload(bounded_broadcast(chosen.checkpoint(eager=True)), messages)
 
 
 def _with_payload(keys: DataFrame, messages: DataFrame) -> DataFrame:
     payloads = messages.select("partition", "offset", "value")
     joined = keys.join(payloads, ["partition", "offset"]).dropDuplicates(["partition", "offset"])
     parsed = joined.select(
-        "location", "partition", "offset", parse_snapshot(F.col("value")).alias("s")
+        "location", "partition", "offset", parse_snapshot(F.col("value")).alias("s"),
+        value_text(F.col("value")).alias("value"),
     )
     return parsed.select(
         "location", "partition", "offset", "s.current_weather", "s.hourly", "s.latitude",
-        "s.longitude", "s.timezone",
+        "s.longitude", "s.timezone", "value",
     )
 
 

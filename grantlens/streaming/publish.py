@@ -20,14 +20,21 @@ from grantlens.sources.tables import FEED_MESSAGES
 from grantlens.streaming.feed import END_MARKER, SNAPSHOT
 
 def snapshot_messages(latest: DataFrame, locations: DataFrame) -> DataFrame:
-    """partition, key and JSON value of each location's snapshot (current reading and hours)."""
+    """partition, key and JSON value of each location's snapshot (current reading and hours).
+
+    The two members are taken from the snapshot's own text, with their nulls and unknown fields.
+    """
+    member = lambda name: F.coalesce(F.get_json_object("value", f"$.{name}"), F.lit("null"))
     home = bounded_broadcast(
         locations.select("location", F.col("partition").alias("home_partition"))
     )
     return latest.join(home, "location", "left").select(
         F.coalesce("home_partition", "partition").cast("int").alias("partition"),
         F.col("location").alias("key"),
-        F.to_json(F.struct("current_weather", "hourly")).alias("value"),
+        F.concat(
+            F.lit('{"current_weather":'), member("current_weather"),
+            F.lit(',"hourly":'), member("hourly"), F.lit("}"),
+        ).alias("value"),
     )
 
 
@@ -106,10 +113,14 @@ def read_sent_files(spark, path: str) -> DataFrame:
 
 
 def fetch_snapshots(
-    locations: DataFrame, client_factory: Callable[[], Callable[[float, float], str]]
+    locations: DataFrame,
+    client_factory: Callable[[], Callable[[float, float], str]],
+    tasks: int | None = None,
 ) -> DataFrame:
     """Request one forecast per location; each task opens one client and reuses it.
 
+    Locations are spread over ``tasks`` tasks, by default one for every core.
+
     ``client_factory()`` returns ``fetch(latitude, longitude) -> JSON text``. Replies that are not a
     snapshot (error bodies, failures) are kept with ``ok = false`` so the caller can see them.
     Returns location, partition, value (the JSON text) and ok.
@@ -137,7 +148,9 @@ def fetch_snapshots(
                 }
             )
 
-    replies = locations.select("location", "latitude", "longitude", "partition").mapInPandas(
+    tasks = tasks or locations.sparkSession.sparkContext.defaultParallelism
+    spread = locations.select("location", "latitude", "longitude", "partition").repartition(tasks)
+    replies = spread.mapInPandas(
         run, "location string, partition int, value string, ok boolean"
     )
     parsed = F.from_json("value", SNAPSHOT)
