@@ -56,8 +56,10 @@ def join_groups(
     hot = groups.where(F.col(size) >= least).select(
         key, F.struct(*facts).alias("_hot")
     )
+    # Zero, but not as a literal: the optimiser would then leave it out of the join's keys.
+    zero = F.pmod(F.hash(key), F.lit(1))
     cold = groups.where(F.col(size) < least).select(
-        key, F.lit(0).alias("_spread"), F.struct(*facts).alias("_cold")
+        key, zero.alias("_spread"), F.struct(*facts).alias("_cold")
     )
     spread = F.when(
         F.col("_hot").isNotNull() | F.col(key).isNull(), 1 + F.pmod(F.hash(spread_by), F.lit(1 << 20))
