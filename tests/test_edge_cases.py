@@ -272,7 +272,7 @@ def test_generate_topics_asks_once_per_title(spark):
             raise RuntimeError("made-up failure for the test")
         return title.upper()
 
-    rows = {r.title: (r.topic, r.status) for r in topics.generate_topics(p, complete).collect()}
+    rows = {r.title: (r.topic, r.status) for r in topics.generate_topics(p, complete, prompt="%s").collect()}
     assert rows == {"alpha beta": ("ALPHA BETA", "ok"), "gamma": (None, "error")}
 
 
@@ -294,6 +294,10 @@ def test_generate_topics_keeps_to_the_rate(spark):
     assert time.monotonic() - started >= 6 / 20.0
 
 
+def test_default_request_states_the_limit():
+    assert "at most 20 words" in topics.TOPIC_PROMPT
+
+
 def test_generate_topics_sends_the_templated_request(spark):
     p = raw_projects(spark, [dict(row_id=1, title="alpha")])
     rows = topics.generate_topics(p, lambda request: request, prompt="Topic for: %s").collect()
