@@ -25,8 +25,8 @@ SAMENESS = 16
 INPUTS = BUCKETS + SAMENESS
 # Most rated documents that the model is fitted on.
 SAMPLE = 8_000
-# Passes over the sample, step size and weight decay of the fit.
-STEPS, STEP_SIZE, DECAY = 300, 0.5, 1e-4
+# Steps of the fit, texts in each, step size and weight decay.
+STEPS, BATCH, STEP_SIZE, DECAY = 600, 500, 0.5, 1e-4
 
 
 @dataclass(frozen=True)
@@ -53,43 +53,49 @@ def features(text: str | None) -> np.ndarray:
     return np.concatenate([np.sqrt(share), same]).astype(np.float32)
 
 
-def fit(inputs: np.ndarray, grades: np.ndarray) -> OrdinalModel:
+def fit(texts: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray) -> OrdinalModel:
     """Maximum likelihood by Adam. The gaps between thresholds are exponentials, so they stay ordered.
 
-    Without any ratings, or with one grade only, every tail probability is near that of the grades.
+    A text is its inputs without the zeros: their places and values, at least one. Every step takes
+    the next ``BATCH`` texts in a fixed random order. Without any ratings, or with one grade only,
+    every tail probability is near that of the grades.
     """
     top = max(int(grades.max(initial=0)), 1)
-    weights, free = np.zeros(INPUTS, np.float32), np.zeros(top)  # first threshold, then log gaps
-    above = (grades[:, None] > np.arange(top)[None, :]).astype(float)
+    weights, free = np.zeros(INPUTS), np.zeros(top)  # first threshold, then log gaps
     if not len(grades):
         return OrdinalModel(weights, free)
-    share = np.clip(above.mean(axis=0), 0.01, 0.99)
+    share = np.clip((grades[:, None] > np.arange(top)[None, :]).mean(axis=0), 0.01, 0.99)
     free[0] = np.log((1 - share[0]) / share[0])
     state = [np.zeros_like(weights), np.zeros_like(weights), np.zeros(top), np.zeros(top)]
+    order = np.random.default_rng(0).permutation(len(grades))
+    batches = np.array_split(order, -(-len(order) // BATCH))
     for step in range(1, STEPS + 1):
+        batch = batches[step % len(batches)]
+        grade, row = grades[batch], np.arange(len(batch))
+        places = np.concatenate([texts[k][0] for k in batch]).astype(np.intp)
+        values = np.concatenate([texts[k][1] for k in batch])
+        owner = np.repeat(row, [len(texts[k][0]) for k in batch])
         gaps = np.concatenate(([free[0]], np.exp(free[1:])))
         thresholds = np.cumsum(gaps)
-        scores = inputs @ weights
+        scores = np.bincount(owner, weights[places] * values, minlength=len(batch))
         tail = 1 / (1 + np.exp(np.clip(thresholds[None, :] - scores[:, None], -50, 50)))
         # P(grade) is the difference of neighbouring tails.
-        bounded = np.hstack([np.ones((len(grades), 1)), tail, np.zeros((len(grades), 1))])
+        bounded = np.hstack([np.ones((len(batch), 1)), tail, np.zeros((len(batch), 1))])
         slope = bounded * (1 - bounded)
-        row = np.arange(len(grades))
-        chance = np.maximum(bounded[row, grades] - bounded[row, grades + 1], 1e-9)
-        low, high = slope[row, grades] / chance, slope[row, grades + 1] / chance
-        by_score = (low - high) / len(grades)
+        chance = np.maximum(bounded[row, grade] - bounded[row, grade + 1], 1e-9)
+        low, high = slope[row, grade] / chance, slope[row, grade + 1] / chance
+        by_score = (low - high) / len(batch)
+        by_weight = np.bincount(places, by_score[owner] * values, minlength=INPUTS)
         by_threshold = np.zeros(top + 2)
-        np.add.at(by_threshold, grades, -low / len(grades))
-        np.add.at(by_threshold, grades + 1, high / len(grades))
+        np.add.at(by_threshold, grade, -low / len(batch))
+        np.add.at(by_threshold, grade + 1, high / len(batch))
         by_gap = np.cumsum(by_threshold[1:-1][::-1])[::-1]
         by_gap[1:] *= gaps[1:]
-        for k, (value, slope_now) in enumerate(
-            ((weights, inputs.T @ by_score.astype(np.float32) - DECAY * weights), (free, by_gap))
-        ):
+        for k, (value, slope_now) in enumerate(((weights, by_weight - DECAY * weights), (free, by_gap))):
             mean, square = state[2 * k], state[2 * k + 1]
             mean += 0.1 * (slope_now - mean)
             square += 0.01 * (slope_now**2 - square)
-            rate = STEP_SIZE * (1 - step / (STEPS + 1)) if k == 0 else 0.05
+            rate = (STEP_SIZE if k == 0 else 0.05) * (1 - step / (STEPS + 1))
             value += rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return OrdinalModel(weights, np.cumsum(np.concatenate(([free[0]], np.exp(free[1:])))))
 
@@ -122,9 +128,7 @@ def train(rated: DataFrame, text: str = "text", grade: str = "grade", sample: in
             )
 
     found = rows.select("text", "grade").mapInArrow(hashed, "at binary, value binary, grade int").limit(sample).collect()
-    inputs = np.zeros((len(found), INPUTS), dtype=np.float32)
-    for row, x in enumerate(found):
-        inputs[row, np.frombuffer(x.at, "<u2")] = np.frombuffer(x.value, "<f2")
+    inputs = [(np.frombuffer(x.at, "<u2"), np.frombuffer(x.value, "<f2").astype(np.float32)) for x in found]
     return fit(inputs, np.array([x.grade for x in found], dtype=np.int64))
 
 
