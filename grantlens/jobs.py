@@ -8,15 +8,19 @@ returns a lazy DataFrame; jobs that save results write below the shared folder o
 
 from __future__ import annotations
 
+import datetime
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlens.plans import graph, ingest, reports, taxonomy, topics, weather
+from grantlens.plans import collaboration, divisions, graph, ingest, reports, taxonomy, topics, weather
 from grantlens.plans.ingest import typed_projects
 from grantlens.sources import files
-from grantlens.sources.tables import read_table, table_path
+from grantlens.sources.tables import FEED_MESSAGES, read_table, table_path
 from grantlens.sources.workspace import run_folder
-from grantlens.streaming import feed, publish
+from grantlens.streaming import consumer, feed, publish
 
 
 # Reports saved at the same time by refresh_portfolio_reports.
@@ -454,6 +458,60 @@ def daily_mean_temperature(spark: SparkSession, folder: str) -> DataFrame:
     return weather.daily_mean_temperature(latest_snapshots(spark, folder))
 
 
+def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """location, lead_days, n, mae, rmse: how far temperature forecasts were off."""
+    snapshots = feed.routed_snapshots(*_feed(spark, folder))
+    return weather.forecast_accuracy(weather.flatten_forecasts(snapshots))
+
+
+def live_weather_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow the feed as a stream and save one continuous hourly record per location.
+
+    The stream only keeps the messages. An unkeyed message belongs to a location by its place
+    among all messages of its run, so a late one can move others; the record is therefore made
+    from the kept log, and arrival order, batches and repeated delivery don't change it. The last
+    snapshot of each location is saved under the location's name.
+    """
+    root = run_folder(spark, "weather_record")
+    stream = consumer.read_feed_stream(spark, table_path(folder, "feed_messages"))
+    consumer.keep_messages(stream, f"{root}/feed", f"{root}/checkpoint").awaitTermination()
+    messages = spark.read.schema(FEED_MESSAGES).parquet(f"{root}/feed")
+    locations = read_table(spark, folder, "locations")
+    latest = feed.latest_snapshots(messages, locations)
+    latest.select("location", "partition", "offset", "value").write.partitionBy("location").parquet(
+        f"{root}/latest"
+    )
+    record = weather.hourly_record(feed.routed_snapshots(messages, locations))
+    record.write.parquet(f"{root}/hours")
+    return spark.read.schema(record.schema).parquet(f"{root}/hours")
+
+
+# ---------------------------------------------------------------------------------------------
+# People, organisations and suggested divisions
+
+
+def researcher_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """researcher, n, funding, first_year, last_year, main_field, coworkers."""
+    return collaboration.researcher_profiles(projects(spark, folder))
+
+
+def organization_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """organization, partners, score: how central every organisation is among those sharing rows."""
+    return collaboration.organization_influence(projects(spark, folder))
+
+
+def suggest_divisions(spark: SparkSession, folder: str) -> DataFrame:
+    """row_id, division, confidence for rows without a research field.
+
+    The held-out hit rates, among them that of the most frequent division, are saved beside it.
+    """
+    out = run_folder(spark, "suggested_divisions")
+    suggested, hit_rates = divisions.suggest_divisions(projects(spark, folder))
+    hit_rates.write.parquet(f"{out}/hit_rates")
+    suggested.write.parquet(f"{out}/suggestions")
+    return spark.read.schema(suggested.schema).parquet(f"{out}/suggestions")
+
+
 # ---------------------------------------------------------------------------------------------
 # Ingest, description and saved reports
 
@@ -492,9 +550,10 @@ def refresh_portfolio_reports(spark: SparkSession, folder: str, as_of=None) -> D
     Each report is saved as CSV with a leading index and as unquoted comma-separated text. The
     result counts the rows of each saved CSV, read back from the files.
     """
-    from concurrent.futures import ThreadPoolExecutor
+    return _refresh_reports(spark, folder, run_folder(spark, "portfolio_reports"), as_of)
 
-    root = run_folder(spark, "portfolio_reports")
+
+def _refresh_reports(spark: SparkSession, folder: str, root: str, as_of) -> DataFrame:
     typed = ingest.ingest_projects(spark, table_path(folder, "projects"), f"{root}/typed_projects")
     stop = read_table(spark, folder, "stop_words")
     made = reports.default_reports(typed, stop, as_of=as_of)
@@ -518,6 +577,29 @@ def refresh_portfolio_reports(spark: SparkSession, folder: str, as_of=None) -> D
     return result
 
 
+def load_saved_reports(
+    spark: SparkSession, folder: str, as_of: datetime.date = datetime.date(2026, 3, 15)
+) -> DataFrame:
+    """report, record: every row of the fourteen saved reports as a JSON object, loaded by name."""
+    root = run_folder(spark, "portfolio_reports")
+    _refresh_reports(spark, folder, root, as_of)
+    saved = files.read_saved_reports(spark, f"{root}/csv", reports.report_schemas(spark))
+    records = [
+        report.select(
+            F.lit(name).alias("report"),
+            F.to_json(F.struct(*report.columns), {"ignoreNullFields": "false"}).alias("record"),
+        )
+        for name, report in saved.items()
+    ]
+    return reduce(DataFrame.unionByName, records)
+
+
+def load_csv_export(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Load a CSV export into a typed table; records that can't be read are saved beside it."""
+    loaded, _ = ingest.load_csv_export(spark, csv_path, run_folder(spark, "csv_export"))
+    return loaded
+
+
 def consume_forecast_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The latest snapshot per location: location, partition, offset and its fetch time."""
     latest = latest_snapshots(spark, folder)

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from grantlens.functions.lists import parse_labels
 from grantlens.functions.numbers import parse_int, parse_long
-from grantlens.sources.files import read_csv
+from grantlens.sources.files import csv_record, read_csv, read_csv_records
 from grantlens.sources.tables import EXPORT_CSV_COLUMNS, LIST_COLUMNS, RAW_PROJECTS, require_columns
 
 TYPED_PROJECTS = T.StructType(
@@ -78,6 +78,34 @@ def ingest_export_csv(spark: SparkSession, csv_path: str, out_path: str) -> Data
     return spark.read.schema(TYPED_PROJECTS).parquet(out_path)
 
 
+def load_csv_export(spark: SparkSession, csv_path: str, out_path: str) -> tuple[DataFrame, DataFrame]:
+    """Load a CSV export whose header names the project columns; list cells stay packed.
+
+    Returns the typed rows and the text of the records that can't be read: those with too few or
+    too many cells, or with a number or date that is none. Both are saved below ``out_path`` in one
+    pass over the export. Empty cells are null; other text is kept as it is.
+    """
+    text = read_csv_records(spark, csv_path, RAW_PROJECTS.fieldNames())
+    day = lambda c: F.when(c.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), c.try_cast("date"))
+    converters = {T.LongType(): parse_long, T.IntegerType(): parse_int, T.DateType(): day}
+    typed, unreadable = [], F.col("row_id").isNull()
+    for field in RAW_PROJECTS.fields:
+        cell = F.col(field.name)
+        if field.dataType in converters:
+            value = converters[field.dataType](cell)
+            unreadable |= cell.isNotNull() & value.isNull()
+            cell = value
+        typed.append(cell.alias(field.name))
+    record = F.coalesce("record", F.when(unreadable, csv_record(*RAW_PROJECTS.fieldNames())))
+    rows = text.select(*typed, record.alias("record"), record.isNotNull().alias("unreadable"))
+    rows.write.partitionBy("unreadable").parquet(out_path)
+    saved = spark.read.schema(rows.schema).parquet(out_path)
+    return (
+        saved.where(~F.col("unreadable")).select(*RAW_PROJECTS.fieldNames()),
+        saved.where("unreadable").select("record"),
+    )
+
+
 def describe_table(spark: SparkSession, df: DataFrame) -> DataFrame:
     """position, column and SQL type name of each column of ``df``, in column order.
 
@@ -120,3 +148,12 @@ SELECT CAST(row_number() OVER () - 1 AS INTEGER) AS position, column_name AS "co
             ELSE lower(column_type) END AS data_type
 FROM (DESCRIBE projects)
 """
+
+LOAD_CSV_EXPORT_SQL = (
+    "SELECT "
+    + ", ".join(
+        f"nullif({f.name}, '') AS {f.name}" if f.dataType == T.StringType() else f.name
+        for f in RAW_PROJECTS.fields
+    )
+    + " FROM projects"
+)

@@ -59,6 +59,25 @@ def read_csv(
     )
 
 
+def read_csv_records(spark: SparkSession, path: str, columns: list[str], record: str = "record") -> DataFrame:
+    """Every record of a CSV with a header as text columns; empty cells are null.
+
+    ``record`` holds the text of a record with too few or too many cells, and is null otherwise.
+    Records end in a line feed; other line breaks inside a cell are kept.
+    """
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in [*columns, record]])
+    return (
+        spark.read.options(**_CSV, lineSep="\n", enforceSchema="false", columnNameOfCorruptRecord=record)
+        .schema(schema)
+        .csv(path)
+    )
+
+
+def csv_record(*columns: str) -> Column:
+    """The columns as the text of one CSV record."""
+    return F.to_csv(F.struct(*columns), {k: v for k, v in _CSV.items() if k not in ("header", "multiLine")})
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**_CSV).csv(path)
 

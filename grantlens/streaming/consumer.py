@@ -78,7 +78,7 @@ def read_feed_stream(
     """The feed as a stream of (offset, partition, key, value, published_at).
 
     ``batch_limit`` caps each micro-batch (offsets for Kafka, files for a folder), which also caps
-    what one feed partition hands to the router in one batch.
+    what one feed partition hands to the router in one batch. ``path`` may also be a single file.
     """
     if kafka is not None:
         reader = spark.readStream.format("kafka").options(**kafka)
@@ -95,7 +95,8 @@ def read_feed_stream(
     reader = spark.readStream.schema(FEED_MESSAGES)
     if batch_limit:
         reader = reader.option("maxFilesPerTrigger", batch_limit)
-    return reader.parquet(path)
+    # A file stream takes a single file only as a pattern; this one matches the path itself.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _assign_run_index(key, batches, state, in_order=False):
@@ -220,6 +221,19 @@ def read_latest_snapshots(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
+def keep_messages(messages: DataFrame, path: str, checkpoint: str, available_now=True):
+    """Start the query that appends every message of a feed stream to the log at ``path``."""
+    writer = (
+        messages.writeStream.format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def snapshot_stream(routed: DataFrame) -> DataFrame:
     """Routed messages that are snapshots of a known location, parsed."""
     snapshots = routed.where(F.col("location").isNotNull() & is_snapshot(F.col("value")))
