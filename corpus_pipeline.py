@@ -4,7 +4,8 @@ Each stage takes (spark, docs, folder) and returns a DataFrame; ``run`` writes i
 reads it again as the next stage's input. All but the last return the columns of documents.
 
 A null text counts as empty, and the quality rules remove it. Null ids, languages and sources
-are kept. An empty table gives an empty result in every stage.
+are kept. An empty table gives an empty result in every stage. Further columns of the documents may
+have any names; their values pass through unchanged.
 """
 
 from __future__ import annotations
@@ -17,15 +18,29 @@ from grantlens.llm.queries import SEQUENCE_LENGTH, documents, source_targets, to
 from grantlens.llm.shared import words, written
 
 
+# Columns that the stages work on.
+WORKED_ON = ("doc_id", "source", "text")
+
+
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with all other columns in one, so that no operator's column replaces them."""
+    return docs.select(*WORKED_ON, F.struct(*(c for c in docs.columns if c not in WORKED_ON)).alias("_others"))
+
+
+def _put_back(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from rows that ``_set_aside`` made."""
+    return rows.select(*(c if c in WORKED_ON else F.col("_others")[c].alias(c) for c in docs.columns))
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that fail no rule of the standard policy."""
-    ledger = quality_rules.build_ledger(docs)
-    return ledger.where(quality_rules.passes(quality_rules.STANDARD)).select(docs.columns)
+    ledger = quality_rules.build_ledger(_set_aside(docs))
+    return _put_back(ledger.where(quality_rules.passes(quality_rules.STANDARD)), docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents with the same text, the one with the largest id."""
-    return exact_dedup.label_copies(docs).where("kept").select(docs.columns)
+    return _put_back(exact_dedup.label_copies(_set_aside(docs)).where("kept"), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,12 +52,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated or left out so that every source reaches its share of the words."""
-    sized = docs.withColumn("size", F.size(words(F.col("text"))).cast("long"))
+    sized = _set_aside(docs).withColumn("size", F.size(words(F.col("text"))).cast("long"))
     targets = written(source_targets(sized.select("source", "size")), "source-targets")
     mixed = mixing.mix(sized, {"source": targets}).where("copies > 0")
-    return mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
-        docs.columns
-    )
+    repeated = mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return _put_back(repeated, docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -50,7 +50,8 @@ def label_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
     """``docs`` with ``text_sha256``, ``keep_id``, ``group_size`` and ``kept`` after its columns.
 
     Texts are equal when identical; a null text counts as empty. Of equal texts the row with the
-    largest id is ``kept`` (ids are unique), and ``keep_id`` names it in every row of the group.
+    largest id is ``kept``, and ``keep_id`` names it in every row of the group. Rows that repeat
+    both id and text are one document: they are kept or dropped together.
     Columns of ``docs`` with these names are replaced. An empty table gives an empty result.
     """
     added = ["text_sha256", "keep_id", "group_size", "kept"]

@@ -65,7 +65,7 @@ def solve_rates(
     column share no documents, so the dual's Hessian within a column is diagonal, and a Newton
     step for all its levels is one aggregate and one join. Columns take turns until every target
     is met within ``TOLERANCE``. Targets that contradict each other or the cap are met as nearly
-    as ``MAX_ROUNDS`` rounds come.
+    as ``MAX_ROUNDS`` rounds come. A level whose documents are all empty keeps them as they are.
     """
     rate = F.least(F.exp("_tilt"), F.lit(max_rate))
     cells = cells.withColumn("_tilt", F.lit(0.0))
@@ -80,15 +80,15 @@ def solve_rates(
                 wanted.select(column, "target").join(taken, column).withColumn(
                     "_step",
                     # The first step starts at the solution that a single column would have.
-                    F.ln(F.greatest("target", F.lit(1e-9)) / F.col("_taken"))
+                    F.ln(F.try_divide(F.greatest("target", F.lit(1e-9)), "_taken"))
                     if turn == 0
                     else F.greatest(
-                        F.lit(-1.0), F.least(F.lit(1.0), (F.col("target") - F.col("_taken")) / F.col("_curve"))
+                        F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.col("target") - F.col("_taken"), "_curve"))
                     ),
                 ),
                 "newton-steps",
             )
-            missed = steps.agg(
+            missed = steps.where("_taken > 0").agg(
                 F.max(F.abs(F.col("target") - F.col("_taken")) / F.greatest("target", F.lit(1.0)))
             ).first()[0]
             gap = max(gap, missed or 0.0)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import groupby
 
@@ -37,6 +37,8 @@ LOOKALIKES = {
 }
 SIGNS = "-_.*~'^`/\\,:;#"
 LOOKALIKE_COST, SIGN_COST, REPEAT_COST, MASK_COST = 1.0, 1.5, 0.7, 3.5
+# Characters decoded at once.
+BLOCK = 64
 
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 _CODES = 28  # word edge, a to z, any other letter
@@ -72,37 +74,54 @@ def character_model(docs: DataFrame, text: str = "text") -> np.ndarray:
     return -np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
+def _letters_of(path: tuple | None) -> str:
+    letters = []
+    while path:
+        letters.append(path[1])
+        path = path[2]
+    return "".join(reversed(letters))
+
+
 def restore(word: str, costs: np.ndarray) -> str:
-    """The most likely letters behind a lower-cased word that may be disguised."""
-    paths: dict[tuple[int, int], tuple[float, str, tuple | None]] = {(0, 0): (0.0, "", None)}
-    for char in word:
+    """The most likely letters behind a lower-cased word that may be disguised.
+
+    A word of any length is decoded, in blocks of ``BLOCK`` characters: each block goes on from the
+    best end of the one before, so memory stays that of one block.
+    """
+    done = []
+    # By the last two letters: cost, letter just written, path before it, last letter written.
+    paths: dict[tuple[int, int], tuple[float, str, tuple | None, str]] = {(0, 0): (0.0, "", None, "")}
+    for at, char in enumerate(word):
+        if at and at % BLOCK == 0:
+            state, best = min(paths.items(), key=lambda p: p[1][0])
+            done.append(_letters_of(best))
+            paths = {state: (0.0, "", None, best[3])}
         options = [(char, 0.0)] if char.isalpha() else [(x, LOOKALIKE_COST) for x in LOOKALIKES.get(char, "")]
         if char == "*":
             options += [(x, MASK_COST) for x in _LETTERS]
         dropped = SIGN_COST if char in SIGNS or char in "!$+|(" else None if options else 0.0
-        grown: dict[tuple[int, int], tuple[float, str, tuple | None]] = {}
+        grown: dict[tuple[int, int], tuple[float, str, tuple | None, str]] = {}
         for (a, b), path in paths.items():
             steps = [((b, _code(x)), path[0] + cost + costs[a, b, _code(x)], x) for x, cost in options]
             if dropped is not None:
                 steps.append(((a, b), path[0] + dropped, ""))
-            last = path
-            while last[1] == "" and last[2]:
-                last = last[2]
-            if any(x == last[1] for x, _ in options):
+            if any(x == path[3] for x, _ in options):
                 steps.append(((a, b), path[0] + REPEAT_COST, ""))
             for state, cost, letter in steps:
                 if state not in grown or cost < grown[state][0]:
-                    grown[state] = (cost, letter, path)
+                    grown[state] = (cost, letter, path, letter or path[3])
         paths = grown
     best = min(paths.items(), key=lambda p: p[1][0] + costs[p[0][0], p[0][1], 0])[1]
-    letters = []
-    while best:
-        letters.append(best[1])
-        best = best[2]
-    return "".join(reversed(letters))
+    return "".join([*done, _letters_of(best)])
+
+
+def _restorer(costs: np.ndarray) -> Callable[[str], str]:
+    """``restore`` that remembers the words of ordinary length it has seen."""
+    remembered = lru_cache(maxsize=100_000)(lambda word: restore(word, costs))
+    return lambda word: remembered(word) if len(word) <= BLOCK else restore(word, costs)
 
 
-def restored_words(text: str | None, restored) -> set[str]:
+def restored_words(text: str | None, restored: Callable[[str], str]) -> set[str]:
     """Distinct lower-cased words of a text, disguised ones as ``restored`` gives them."""
     low = (text or "").lower()
     parts = low.split()
@@ -114,7 +133,7 @@ def restored_words(text: str | None, restored) -> set[str]:
             found.add(core)
         elif core:
             # Signs repeated at the end are decoration; what is left may still hide letters.
-            found.add(restored(part.strip(_EDGES) if core.isalnum() else core))
+            found.add(restored(core))
             if not part[0].isalnum() and len(part) < 3 * len(core):
                 found.add(restored(part))
     for single, run in groupby(parts, key=lambda part: len(part) == 1):
@@ -134,7 +153,7 @@ def learn_lexicon(labelled: DataFrame, costs: np.ndarray, text: str = "text", la
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restored = lru_cache(maxsize=100_000)(lambda word: restore(word, costs))
+        restored = _restorer(costs)
         toxic, clean = Counter(), Counter()
         for batch in batches:
             for body, mark in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
@@ -169,7 +188,7 @@ def score(
     """
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restored = lru_cache(maxsize=100_000)(lambda word: restore(word, costs))
+        restored = _restorer(costs)
         for batch in batches:
             scores, hits = [], []
             for body in batch.column(1):

@@ -30,6 +30,13 @@ def test_mix_meets_targets_of_two_columns(spark):
     assert mixed.count() == 3000 and mixed.agg(F.max("copies")).first()[0] <= 3
 
 
+def test_source_of_empty_documents_is_mixed(spark):
+    docs = spark.createDataFrame([(1, "a", 0), (2, "a", 0), (3, "b", 7), (4, None, 9)], "doc_id long, source string, size long")
+    mixed = mixing.mix(docs, {"source": queries.source_targets(docs)}).collect()
+    assert {r.doc_id: r.copies for r in mixed if r.source == "a"} == {1: 1, 2: 1}
+    assert len(mixed) == 4
+
+
 def test_patterns_hold_every_piece():
     histogram = {7: 5, 4: 9, 3: 11, 1: 2, 10: 3}
     packed = packing.packing_patterns(histogram, 10)
@@ -67,3 +74,24 @@ def test_pipeline_on_odd_and_empty_tables(spark, data_dir):
     assert corpus_pipeline.run(spark, folder).count() > 0
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.where("doc_id < 0"), folder).count() == 0, name
+
+
+def test_stages_keep_columns_named_like_their_own(spark):
+    names = ["size", "copies", "rate", "kept", "keep_id", "group_size", "n_words", "failed_rules", "fingerprint", "count", "key"]
+    words = "one two three four five six seven eight nine ten eleven".split()
+    rows = [(k, "ab"[k % 2], " ".join(words[k % 7 :] + words[: k % 7]) + f" w{k % 9}", *["mine"] * len(names)) for k in range(40)]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long", "source string", "text string", *(f"{n} string" for n in names)]))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, "")
+        assert left.columns == docs.columns, name
+        assert left.count() > 0 and left.distinct().exceptAll(docs).count() == 0, name
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() >= 40
+
+
+def test_repeated_rows_and_nulls_pass_every_stage(spark):
+    text = "a text of more than ten words that no rule has a reason to remove"
+    rows = [(1, "a", text), (1, "a", text), (None, None, text + " x"), (2, None, None), (3, "b", "")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumn("lang", F.lit(None).cast("string"))
+    left = {name: stage(spark, docs, "").count() for name, stage in corpus_pipeline.STAGES}
+    assert left["quality rules"] == 3 and left["packing"] == 5
+    assert left["exact dedup"] >= 3
