@@ -391,6 +391,43 @@ def division_department_recent(spark: SparkSession, folder: str) -> DataFrame:
     return graph.division_department(edges, _vertices(spark, folder), 2002, 2023)
 
 
+# The titles behind the lists above, one row each: a list grows with the data, a table may.
+
+
+def goal_titles_of_biology(spark: SparkSession, folder: str) -> DataFrame:
+    """goal, title, matches: the titles behind each goal of goals_of_biology."""
+    return graph.goal_titles(_edges(spark, folder, graph.FIELD, graph.GOAL), "31 Living Systems")
+
+
+def goal_titles_of_engineering(spark: SparkSession, folder: str) -> DataFrame:
+    """goal, title, matches: the titles behind each goal of goals_of_engineering."""
+    return graph.goal_titles(_edges(spark, folder, graph.FIELD, graph.GOAL), "40 Engineering Studies")
+
+
+def cooccurring_division_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """field, title, matches: the titles behind each division of cooccurring_divisions."""
+    edges, vertices = _edges(spark, folder, graph.FIELD), _vertices(spark, folder)
+    return graph.cooccurring_titles(edges, vertices, "40 Engineering Studies", graph.DIVISION, after=2020)
+
+
+def cooccurring_group_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """field, title, matches: the titles behind each group of cooccurring_groups."""
+    edges, vertices = _edges(spark, folder, graph.FIELD), _vertices(spark, folder)
+    return graph.cooccurring_titles(edges, vertices, "4001 Genetic Studies", graph.GROUP)
+
+
+def division_department_titles_early(spark: SparkSession, folder: str) -> DataFrame:
+    """field, department, title, n: the titles behind each pair of division_department_early."""
+    edges = _edges(spark, folder, graph.FIELD, graph.DEPARTMENT)
+    return graph.division_department_titles(edges, _vertices(spark, folder), 1980, 2001)
+
+
+def division_department_titles_recent(spark: SparkSession, folder: str) -> DataFrame:
+    """field, department, title, n: the titles behind each pair of division_department_recent."""
+    edges = _edges(spark, folder, graph.FIELD, graph.DEPARTMENT)
+    return graph.division_department_titles(edges, _vertices(spark, folder), 2002, 2023)
+
+
 # ---------------------------------------------------------------------------------------------
 # Forecast feed and weather
 

@@ -141,14 +141,13 @@ def top_subgraph(edges: DataFrame, kind: str, level: int | None, alias: str, k:
 # Two-hop patterns
 
 
-def goals_of_field(edges: DataFrame, field: str, with_members: bool = True) -> DataFrame:
-    """Goals reached by projects with an edge to ``field``, with the matched titles.
+def goal_titles(edges: DataFrame, field: str) -> DataFrame:
+    """(goal, title, matches): titles that link ``field`` to a goal, one row for each of the two.
 
     A match is a (field edge, goal edge) pair of one title, so a title with two edges to the field
     and two to a goal gives four. One pass over the edges counts them per (title, kind, label);
-    a window over each title's few aggregated rows gives its number of field edges, and the
-    matches of a goal are the sum over titles of the product of the two counts. ``titles``
-    repeats each title once per match.
+    a window over each title's few aggregated rows gives its number of field edges, and
+    ``matches`` is the product of the two counts.
     """
     relevant = edges.where(
         ((F.col("kind") == FIELD) & (F.col("label") == field)) | (F.col("kind") == GOAL)
@@ -157,15 +156,23 @@ def goals_of_field(edges: DataFrame, field: str, with_members: bool = True) -> D
     field_edges = F.sum(F.when(F.col("kind") == FIELD, F.col("c"))).over(
         Window.partitionBy("title")
     )
-    matched = (
+    return (
         per_label.withColumn("mf", field_edges)
         .where((F.col("kind") == GOAL) & F.col("mf").isNotNull())
-        .select("title", F.col("label").alias("goal"), (F.col("mf") * F.col("c")).alias("m"))
+        .select(F.col("label").alias("goal"), "title", (F.col("mf") * F.col("c")).alias("matches"))
     )
-    aggs = [F.sum("m").alias("n")]
+
+
+def goals_of_field(edges: DataFrame, field: str, with_members: bool = True) -> DataFrame:
+    """Goals reached by projects with an edge to ``field``, with the matched titles.
+
+    ``n`` counts the matches of ``goal_titles``, and ``titles`` repeats each title once per match.
+    On large inputs ``goal_titles`` itself holds the same in far fewer values.
+    """
+    aggs = [F.sum("matches").alias("n")]
     if with_members:
-        aggs.insert(0, _sorted_titles(F.col("title"), F.col("m")).alias("titles"))
-    out = matched.groupBy("goal").agg(*aggs)
+        aggs.insert(0, _sorted_titles(F.col("title"), F.col("matches")).alias("titles"))
+    out = goal_titles(edges, field).groupBy("goal").agg(*aggs)
     cols = ["field", "goal"] + (["titles"] if with_members else []) + ["n"]
     return out.withColumn("field", F.lit(field)).select(*cols).orderBy(desc("n"), asc("goal"))
 
@@ -190,18 +197,12 @@ def graph_fields_by_funding(
     return top_k(totals, k, desc("funding"), asc("field"))
 
 
-def cooccurring_fields(
-    edges: DataFrame,
-    vertices: DataFrame,
-    anchor: str,
-    level: int,
-    after: int | None = None,
-    with_members: bool = True,
+def cooccurring_titles(
+    edges: DataFrame, vertices: DataFrame, anchor: str, level: int, after: int | None = None
 ) -> DataFrame:
-    """Field labels of one level on projects that also have a field edge to ``anchor``.
+    """(field, title, matches): edges to the labels of one level, of titles with an edge to ``anchor``.
 
-    With ``after``, only titles whose vertex starts later take part. ``n`` counts edges (the anchor
-    itself included); ``titles`` lists the title of each counted edge. One pass over the field
+    With ``after``, only titles whose vertex starts later take part. One pass over the field
     edges counts them per (title, label); a window over each title's few aggregated rows tells
     whether the title reaches the anchor.
     """
@@ -217,10 +218,27 @@ def cooccurring_fields(
     if after is not None:
         recent = vertices.where(F.col("start_year") > after).select("title")
         chosen = chosen.join(recent, "title", "left_semi")
-    aggs = [F.sum("c").alias("n")]
+    return chosen.select(label.alias("field"), "title", F.col("c").alias("matches"))
+
+
+def cooccurring_fields(
+    edges: DataFrame,
+    vertices: DataFrame,
+    anchor: str,
+    level: int,
+    after: int | None = None,
+    with_members: bool = True,
+) -> DataFrame:
+    """Field labels of one level on projects that also have a field edge to ``anchor``.
+
+    ``n`` counts the edges of ``cooccurring_titles`` (the anchor itself included); ``titles`` lists
+    the title of each counted edge.
+    """
+    aggs = [F.sum("matches").alias("n")]
     if with_members:
-        aggs.insert(0, _sorted_titles(F.col("title"), F.col("c")).alias("titles"))
-    return chosen.groupBy(F.col("label").alias("field")).agg(*aggs).orderBy(desc("n"), asc("field"))
+        aggs.insert(0, _sorted_titles(F.col("title"), F.col("matches")).alias("titles"))
+    titles = cooccurring_titles(edges, vertices, anchor, level, after)
+    return titles.groupBy("field").agg(*aggs).orderBy(desc("n"), asc("field"))
 
 
 def most_interdisciplinary(edges: DataFrame, k: int = 5) -> DataFrame:
@@ -232,10 +250,12 @@ def most_interdisciplinary(edges: DataFrame, k: int = 5) -> DataFrame:
     return top_k(per_title, k, desc("n"), asc("title"))
 
 
-def division_department(
+def division_department_titles(
     edges: DataFrame, vertices: DataFrame, lo: int, hi: int, k: int = 10
 ) -> DataFrame:
-    """The k (division, department) pairs sharing most distinct titles that started in [lo, hi].
+    """(field, department, title, n): the titles shared by the k top (division, department) pairs.
+
+    Pairs are ranked by ``n``, their number of distinct titles that started in [lo, hi].
 
     Each side is reduced to distinct (title, label) first, so a title contributes one triple per
     pair of its distinct labels however many rows repeat it; the pair count per title is bounded
@@ -257,7 +277,14 @@ def division_department(
     )
     counts = triples.groupBy("field", "department").agg(F.count(F.lit(1)).alias("n"))
     top = top_k(counts, k, desc("n"), asc("field"), asc("department"))
-    members = triples.join(F.broadcast(top), ["field", "department"])
+    return triples.join(F.broadcast(top), ["field", "department"]).select("field", "department", "title", "n")
+
+
+def division_department(
+    edges: DataFrame, vertices: DataFrame, lo: int, hi: int, k: int = 10
+) -> DataFrame:
+    """The k pairs of ``division_department_titles``, each with the sorted list of its titles."""
+    members = division_department_titles(edges, vertices, lo, hi, k)
     listed = members.groupBy("field", "department", "n").agg(
         _sorted_titles(F.col("title")).alias("titles")
     )

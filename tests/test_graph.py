@@ -1,6 +1,7 @@
 """Graph construction and queries against independent DuckDB statements (pairs enumerated there)."""
 
 import os
+from collections import Counter
 
 import pytest
 
@@ -49,3 +50,27 @@ def test_graph_matches_sql(spark, data_dir, scale, name):
     expected = duckdb_rows(folder, sql)
     assert actual
     assert_same_rows(actual, expected, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    ("titles", "lists"),
+    [
+        (jobs.goal_titles_of_biology, jobs.goals_of_biology),
+        (jobs.goal_titles_of_engineering, jobs.goals_of_engineering),
+        (jobs.cooccurring_division_titles, jobs.cooccurring_divisions),
+        (jobs.cooccurring_group_titles, jobs.cooccurring_groups),
+        (jobs.division_department_titles_early, jobs.division_department_early),
+        (jobs.division_department_titles_recent, jobs.division_department_recent),
+    ],
+)
+def test_title_rows_add_up_to_the_lists(spark, data_dir, scale, titles, lists):
+    folder = os.path.join(data_dir, scale)
+    rows = titles(spark, folder)
+    keys = [c for c in ("goal", "field", "department") if c in rows.columns]
+    found: dict[tuple, Counter] = {}
+    for r in rows.collect():
+        group = found.setdefault(tuple(r[k] for k in keys), Counter())
+        assert r.title not in group
+        group[r.title] = r.matches if "matches" in rows.columns else 1
+    assert found == {tuple(r[k] for k in keys): Counter(r.titles) for r in lists(spark, folder).collect()}
