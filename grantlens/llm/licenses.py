@@ -1,17 +1,22 @@
 """Licence notices, found by how well known templates help to compress a text.
 
-A word that licence notices use starts a candidate block. The block is compressed once plainly and
-once with each template as a raw dictionary; the templates that save most are compared with the
+A word that licence texts use starts a candidate block. The block is compressed once plainly and
+once with each long template as a raw dictionary; the templates that save most are compared with the
 block word by word. The notice is that of the template with the fewest differing words, if they are
-few enough for its length. A short notice must match in every word, so a version or a condition
-such as "NC" always counts.
+few enough for its length.
+
+A short notice must match in every word, so a version or a condition such as "NC" always counts. It
+is a short template or a lead such as "licensed under the" with one of the licence's usual names, and
+is looked up at its first word. Spellings of "licence" and all years are the same word.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from functools import cache
+from itertools import product
 
 import pyarrow as pa
 import zstandard
@@ -61,9 +66,66 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0"),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
     ("CC0-1.0", "Licensed under CC0 1.0"),
+    ("MIT", "The MIT License (MIT)"),
+    (
+        "Apache-2.0",
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+        "compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0",
+    ),
+    ("MPL-2.0", "Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("All-Rights-Reserved", "All rights reserved"),
+    ("All-Rights-Reserved", "All rights are reserved"),
+    ("Copyright", "Copyright (c)"),
+    ("Copyright", "Copyright (c) 2000"),
+    ("Copyright", "Copyright ©"),
+    ("Copyright", "Copyright © 2000"),
+    ("Copyright", "Copyright 2000"),
+    ("Copyright", "© 2000"),
+    ("Copyright", "© Copyright"),
+    ("Copyright", "© Copyright 2000"),
+)
+# Short name, full name and versions of the GNU licences.
+GNU = (
+    ("GPL", "GNU General Public License", ("2.0", "3.0")),
+    ("LGPL", "GNU Library General Public License", ("2.0",)),
+    ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")),
+    ("AGPL", "GNU Affero General Public License", ("3.0",)),
 )
-# Beginnings or parts of words that start a candidate block, lower-cased.
-CUES = ("licen", "released", "permission", "redistribut")
+# Other licences with a version: short name, full names and versions.
+VERSIONED = (
+    ("Apache", ("Apache License", "Apache Software License"), ("1.1", "2.0")),
+    ("MPL", ("Mozilla Public License",), ("1.1", "2.0")),
+    ("EPL", ("Eclipse Public License",), ("1.0", "2.0")),
+    ("EUPL", ("European Union Public License",), ("1.1", "1.2")),
+)
+# Licences without a version, by their names.
+UNVERSIONED = (
+    ("MIT", ("MIT License", "MIT/X11 License", "Expat License")),
+    ("ISC", ("ISC License",)),
+    ("BSD", ("BSD License",)),
+    ("BSD-2-Clause", ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "BSD-2-Clause License")),
+    ("BSD-3-Clause", ("BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "BSD-3-Clause License")),
+    ("Unlicense", ("Unlicense",)),
+    ("CC0-1.0", ("CC0", "CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero", "Creative Commons CC0 1.0 Universal")),
+)
+# Conditions of the Creative Commons licences, each in its usual spellings.
+CONDITIONS = {
+    "BY": ("Attribution",),
+    "NC": ("NonCommercial", "Non-Commercial"),
+    "SA": ("ShareAlike", "Share-Alike"),
+    "ND": ("NoDerivatives", "NoDerivs", "No-Derivatives"),
+}
+COMMONS = ("BY", "BY-SA", "BY-NC", "BY-NC-SA", "BY-ND", "BY-NC-ND")
+COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+# What leads to the name of a licence: a participle, "under" and one of these.
+GIVEN = ("licensed", "released", "distributed", "redistributed", "available", "published", "provided", "shared", "offered")
+TERMS = ("", "the", "a", "an", "the terms of", "the terms of the", "the terms of a", "terms of the", "the terms and conditions of the")
+# Parts of words that start a candidate block of a long notice, lower-cased.
+CUES = ("licen", "permission", "redistribut")
+# A text with none of these parts, lower-cased, has no notice.
+HINTS = (*CUES, *GIVEN, "rights", "copyright", "©")
 # Words before the cue that belong to the block, and words beyond the template's own number.
 BEFORE, BEYOND = 12, 16
 # Negative levels leave unmatched bytes as they are, so a saving is what the template matched.
@@ -76,16 +138,103 @@ ALLOWED_IN_TEN = 1
 _EDGES = ".,;:()\"'*#$%&!|<>"
 
 
+_YEARS = re.compile(r"(19|20)\d\d([-–](19|20)?\d\d)?")
+# Short wordings by their first word, longest first.
+Wordings = dict[str, list[tuple[list[str], str]]]
+
+
+def _plain(parts: list[str]) -> list[str]:
+    plain = [part.strip(_EDGES).lower().replace("licenc", "licens") for part in parts]
+    return ["<year>" if _YEARS.fullmatch(part) else part for part in plain]
+
+
+def _compressor(wording: str) -> zstandard.ZstdCompressor:
+    raw = zstandard.ZstdCompressionDict(wording.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    return zstandard.ZstdCompressor(level=LEVEL, dict_data=raw)
+
+
+def _is_short(wording: str) -> bool:
+    return len(wording.split()) * ALLOWED_IN_TEN < 10
+
+
 def _compressors() -> list[tuple[str, list[str], zstandard.ZstdCompressor]]:
+    """Licence, words and compressor of every long template."""
     made = []
     for name, wording in TEMPLATES:
-        raw = zstandard.ZstdCompressionDict(wording.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        made.append((name, _plain(wording.split()), zstandard.ZstdCompressor(level=LEVEL, dict_data=raw)))
+        if not _is_short(wording):
+            wanted = _plain(wording.split())
+            made.append((name, wanted, _compressor(wording)))
     return made
 
 
-def _plain(parts: list[str]) -> list[str]:
-    return [part.strip(_EDGES).lower() for part in parts]
+def _spelled(version: str) -> list[str]:
+    numbers = {version, version.removesuffix(".0")}
+    return [form + number for number in sorted(numbers) for form in ("", "v", "v. ", "version ")]
+
+
+def _names() -> list[tuple[str, str]]:
+    """(licence, name) for the usual names of every licence."""
+    found = [(licence, name) for licence, names in UNVERSIONED for name in names]
+    families = [(short, (name,), versions) for short, name, versions in GNU]
+    for short, full, versions in (*families, *VERSIONED):
+        gnu = full[0].startswith("GNU")
+        found += [(short, name) for name in full]
+        for version in versions:
+            names = [f"{name} {v}" for name in (*full, short, *[f"GNU {short}"] * gnu) for v in _spelled(version)]
+            names += [f"{short}{sign}{v}" for sign in ("-", "v", "-v") for v in (version, version.removesuffix(".0"))]
+            found += [(f"{short}-{version}", name + end) for name in names for end in ("", " License")]
+            if gnu:
+                later = ("+", " or later", " or any later version", " or (at your option) any later version", "-or-later")
+                found += [(f"{short}-{version}-or-later", name + end) for name in names for end in later]
+                found += [(f"{short}-{version}", name + end) for name in names for end in (" only", "-only")]
+    for conditions in COMMONS:
+        codes = conditions.split("-")
+        full = [joint.join(words) for words in product(*(CONDITIONS[c] for c in codes)) for joint in ("-", " ")]
+        found += [(f"CC-{conditions}", f"Creative Commons {name} License") for name in full]
+        for version in COMMONS_VERSIONS:
+            names = [f"Creative Commons {name} {version}" for name in full]
+            names += [f"{cc} {code} {version}" for cc in ("CC", "Creative Commons") for code in (conditions, " ".join(codes))]
+            names += [f"CC-{conditions}-{version}", f"CC-{conditions} {version}"]
+            ends = ("", " License", " International", " International License", " Unported", " Unported License")
+            found += [(f"CC-{conditions}-{version}", name + end) for name in names for end in ends]
+    return found
+
+
+def _by_first_word(wordings: Iterable[tuple[str, str]]) -> Wordings:
+    found: Wordings = {}
+    for name, wording in dict.fromkeys(wordings):
+        wanted = _plain(wording.split())
+        found.setdefault(wanted[0], []).append((wanted, name))
+    for same in found.values():
+        same.sort(key=lambda w: -len(w[0]))
+    return found
+
+
+@cache
+def _short_wordings() -> tuple[Wordings, Wordings, Wordings]:
+    """Short templates, leads and names."""
+    leads = [("", f"{given} under {terms}") for given in GIVEN for terms in TERMS]
+    whole = [(name, wording) for name, wording in TEMPLATES if _is_short(wording)]
+    whole += [(name, f"{given} under {name}") for name in ("MIT", "ISC", "BSD") for given in GIVEN]
+    names = _names()
+    whole += [(name, f"SPDX-License-Identifier: {written}") for name, written in names if " " not in written]
+    whole += [(name, f"SPDX-License-Identifier: {name}") for name, _ in UNVERSIONED]
+    return _by_first_word(whole), _by_first_word(leads), _by_first_word(names)
+
+
+def _short_notice(parts: list[str], at: int) -> tuple[int, str] | None:
+    """Number of words and licence of the longest short notice that starts at a word."""
+    whole, leads, names = _short_wordings()
+    fits = lambda table, start: (
+        (len(wanted), name)
+        for wanted, name in (table.get(parts[start], ()) if start < len(parts) else ())
+        if parts[start : start + len(wanted)] == wanted
+    )
+    found = [next(fits(whole, at), None)]
+    for lead, _ in fits(leads, at):
+        if named := next(fits(names, at + lead), None):
+            found.append((lead + named[0], named[1]))
+    return max((f for f in found if f), key=lambda f: f[0], default=None)
 
 
 def _compare(wanted: list[str], block: list[str]) -> tuple[int, int, int]:
@@ -101,27 +250,36 @@ def _compare(wanted: list[str], block: list[str]) -> tuple[int, int, int]:
 def find_notices(text: str | None, compressors: list | None = None) -> list[dict]:
     """Notices of a text in order: licence, start and end in code points, saving, differences.
 
-    ``compressors`` may hold the templates' compressors, so that many texts share them.
+    A notice that reserves all rights has the licence ``All-Rights-Reserved``, a copyright line
+    ``Copyright``; the latter ends with the year, before the holder. A licence named without its
+    version is given without one. ``compressors`` may hold the long templates' compressors, so that
+    many texts share them.
     """
-    low = (text or "").lower()
-    if not any(cue in low for cue in CUES):
+    low = (text or "").lower().replace("licenc", "licens")
+    if not any(hint in low for hint in HINTS):
         return []
     compressors = compressors or _compressors()
     places = [m.span() for m in re.finditer(r"\S+", text)]
     parts = _plain([text[a:b] for a, b in places])
     plain, found, done = zstandard.ZstdCompressor(level=LEVEL), [], 0
     for at, part in enumerate(parts):
-        if at < done or not any(cue in part for cue in CUES):
+        if at < done:
             continue
-        begin, ranked = max(done, at - BEFORE), []
-        for order, (name, wanted, compressor) in enumerate(compressors):
+        begin, best = max(done, at - BEFORE), None
+        if short := _short_notice(parts, at):
+            count, name = short
+            raw = " ".join(parts[begin : at + count + BEYOND]).encode()
+            before = len(plain.compress(raw))
+            saving = (before - len(_compressor(" ".join(parts[at : at + count])).compress(raw))) / before
+            best = (0, -count, 0, name, at - begin, at - begin + count - 1, saving)
+        ranked = []
+        for order, (name, wanted, compressor) in enumerate(compressors if any(cue in part for cue in CUES) else ()):
             block = parts[begin : at + len(wanted) + BEYOND]
             raw = " ".join(block).encode()
             before = len(plain.compress(raw))
             ranked.append(((before - len(compressor.compress(raw))) / before, -order, name, wanted, block))
-        best, most = None, max(ranked)[0]
         for saving, order, name, wanted, block in sorted(ranked, reverse=True):
-            if saving < COMPARED_SHARE * most:
+            if saving < COMPARED_SHARE * max(ranked)[0]:
                 break
             differing, first, last = _compare(wanted, block)
             if 10 * differing <= ALLOWED_IN_TEN * len(wanted) and first <= at - begin <= last:
