@@ -3,7 +3,7 @@
 A word that licence texts use starts a candidate block. The block is compressed once plainly and
 once with each long template as a raw dictionary; the templates that save most are compared with the
 block word by word. The notice is that of the template with the fewest differing words, if they are
-few enough for its length.
+few enough for its length and none is in the licence's name or version.
 
 A short notice must match in every word, so a version or a condition such as "NC" always counts. It
 is a short template or a lead such as "licensed under the" with one of the licence's usual names, and
@@ -93,6 +93,24 @@ GNU = (
     ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")),
     ("AGPL", "GNU Affero General Public License", ("3.0",)),
 )
+# Headers that the GNU licences recommend, for this version or later ones and for this version only.
+GNU_HEADERS = (
+    (
+        "-or-later",
+        "you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software "
+        "Foundation, either version {version} of the License, or (at your option) any later version",
+    ),
+    (
+        "",
+        "you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software "
+        "Foundation, version {version} of the License",
+    ),
+    (
+        "",
+        "you can redistribute it and/or modify it under the terms of the {name} version {version} as published by "
+        "the Free Software Foundation",
+    ),
+)
 # Other licences with a version: short name, full names and versions.
 VERSIONED = (
     ("Apache", ("Apache License", "Apache Software License"), ("1.1", "2.0")),
@@ -139,6 +157,8 @@ _EDGES = ".,;:()\"'*#$%&!|<>"
 
 
 _YEARS = re.compile(r"(19|20)\d\d([-–](19|20)?\d\d)?")
+# The parts of a long template that name the licence and its version.
+_NAMED = re.compile(r"\b(?:gnu|mozilla|apache) (?:[a-z]+ )*?license\b|\b(?:version|v) [0-9.]+")
 # Short wordings by their first word, longest first.
 Wordings = dict[str, list[tuple[list[str], str]]]
 
@@ -153,17 +173,26 @@ def _compressor(wording: str) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=LEVEL, dict_data=raw)
 
 
+def _headers() -> list[tuple[str, str]]:
+    return [
+        (f"{short}-{version}{later}", wording.format(name=name, version=version.removesuffix(".0")))
+        for short, name, versions in GNU
+        for version in versions
+        for later, wording in GNU_HEADERS
+    ]
+
+
 def _is_short(wording: str) -> bool:
     return len(wording.split()) * ALLOWED_IN_TEN < 10
 
 
-def _compressors() -> list[tuple[str, list[str], zstandard.ZstdCompressor]]:
-    """Licence, words and compressor of every long template."""
+def _compressors() -> list[tuple[str, list[str], list[str], zstandard.ZstdCompressor]]:
+    """Licence, words, naming parts and compressor of every long template."""
     made = []
-    for name, wording in TEMPLATES:
+    for name, wording in dict.fromkeys([*TEMPLATES, *_headers()]):
         if not _is_short(wording):
             wanted = _plain(wording.split())
-            made.append((name, wanted, _compressor(wording)))
+            made.append((name, wanted, _NAMED.findall(" ".join(wanted)), _compressor(wording)))
     return made
 
 
@@ -273,16 +302,19 @@ def find_notices(text: str | None, compressors: list | None = None) -> list[dict
             saving = (before - len(_compressor(" ".join(parts[at : at + count])).compress(raw))) / before
             best = (0, -count, 0, name, at - begin, at - begin + count - 1, saving)
         ranked = []
-        for order, (name, wanted, compressor) in enumerate(compressors if any(cue in part for cue in CUES) else ()):
+        for order, (name, wanted, named, compressor) in enumerate(compressors if any(cue in part for cue in CUES) else ()):
             block = parts[begin : at + len(wanted) + BEYOND]
             raw = " ".join(block).encode()
             before = len(plain.compress(raw))
-            ranked.append(((before - len(compressor.compress(raw))) / before, -order, name, wanted, block))
-        for saving, order, name, wanted, block in sorted(ranked, reverse=True):
+            ranked.append(((before - len(compressor.compress(raw))) / before, -order, name, wanted, named, block))
+        for saving, order, name, wanted, named, block in sorted(ranked, reverse=True):
             if saving < COMPARED_SHARE * max(ranked)[0]:
                 break
             differing, first, last = _compare(wanted, block)
-            if 10 * differing <= ALLOWED_IN_TEN * len(wanted) and first <= at - begin <= last:
+            if 10 * differing > ALLOWED_IN_TEN * len(wanted) or not first <= at - begin <= last:
+                continue
+            held = " ".join(block[first : last + 1]) + " "
+            if all(f"{part} " in held for part in named):
                 best = min(best or (differing + 1,), (differing, -len(wanted), -order, name, first, last, saving))
         if best:
             differing, _, _, name, first, last, saving = best
