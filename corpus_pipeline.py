@@ -4,7 +4,7 @@ Each stage takes (spark, docs, folder) and returns a DataFrame; ``run`` writes i
 reads it again as the next stage's input. All but the last return the columns of documents.
 
 A null text counts as empty, and the quality rules remove it. Null ids, languages and sources
-are kept. An empty table gives an empty result in every stage. Further columns of the documents may
+are kept. Of rows with the same text one is left, also if they share their id or have none. An empty table gives an empty result in every stage. Further columns of the documents may
 have any names; their values pass through unchanged.
 """
 
@@ -24,7 +24,8 @@ WORKED_ON = ("doc_id", "source", "text")
 
 def _set_aside(docs: DataFrame) -> DataFrame:
     """``docs`` with all other columns in one, so that no operator's column replaces them."""
-    return docs.select(*WORKED_ON, F.struct(*(c for c in docs.columns if c not in WORKED_ON)).alias("_others"))
+    others = [F.col(c) for c in docs.columns if c not in WORKED_ON] or [F.lit(0).alias("none")]
+    return docs.select(*WORKED_ON, F.struct(*others).alias("_others"))
 
 
 def _put_back(rows: DataFrame, docs: DataFrame) -> DataFrame:
@@ -32,6 +33,14 @@ def _put_back(rows: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.select(*(c if c in WORKED_ON else F.col("_others")[c].alias(c) for c in docs.columns))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row``, a number of its own for each row, in the order of the ids, null ids last."""
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return docs.withColumn("row", F.col("doc_id").cast("long"))
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return written(ordered.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that fail no rule of the standard policy."""
     ledger = quality_rules.build_ledger(_set_aside(docs))
@@ -39,15 +48,16 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents with the same text, the one with the largest id."""
+    """Of rows with the same text, one with the largest id."""
     return _put_back(exact_dedup.label_copies(_set_aside(docs)).where("kept"), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id."""
-    labelled = near_dedup.label_near_copies(docs, shingle=3, max_bits=2)
-    dropped = labelled.where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near copies, one row with the smallest id."""
+    rows = _numbered(_set_aside(docs))
+    labelled = near_dedup.label_near_copies(rows, shingle=3, max_bits=2, id_column="row")
+    dropped = labelled.where("row <> component_id").select("row")
+    return _put_back(rows.join(dropped, "row", "left_anti"), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

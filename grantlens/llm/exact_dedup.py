@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.llm.shared import join_groups
+from grantlens.llm.shared import join_groups, written
+from grantlens.sources.workspace import shared_root
 
 # Cells for each row, and the most cells a filter has: 2^28 bits are 4 million words of 64 bits.
 CELLS_PER_ROW = 16
@@ -46,12 +47,23 @@ def repeat_filter(digests: DataFrame, column: str, cells: int) -> DataFrame:
     )
 
 
+def _keep_one_of_tied(grouped: DataFrame) -> DataFrame:
+    """``grouped`` with one row ``kept`` where several share both the text and the largest id."""
+    tied = F.col("kept") & (F.col("_tied") > 1)
+    shared_root(grouped.sparkSession)
+    # Stored, so that every row has the same number in both uses.
+    rows = grouped.where(tied).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    chosen = rows.groupBy("text_sha256").agg(F.min("_row").alias("_row")).withColumn("_chosen", F.lit(True))
+    decided = rows.join(chosen, ["text_sha256", "_row"], "left").withColumn("kept", F.col("_chosen").isNotNull())
+    return grouped.where(~tied).unionByName(decided.select(grouped.columns))
+
+
 def label_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with ``text_sha256``, ``keep_id``, ``group_size`` and ``kept`` after its columns.
 
-    Texts are equal when identical; a null text counts as empty. Of equal texts the row with the
-    largest id is ``kept``, and ``keep_id`` names it in every row of the group. Rows that repeat
-    both id and text are one document: they are kept or dropped together.
+    Texts are equal when identical; a null text counts as empty. Of equal texts exactly one row is
+    ``kept``: one with the largest id, where a null id is the smallest. ``keep_id`` names it in every
+    row of the group.
     Columns of ``docs`` with these names are replaced. An empty table gives an empty result.
     """
     added = ["text_sha256", "keep_id", "group_size", "kept"]
@@ -78,11 +90,22 @@ def label_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
         maybe = maybe & F.col(f"_hit{probe}")
     columns = [*docs.columns, "text_sha256"]
     single = probed.where(~maybe).select(
-        *columns, F.col(id_column).alias("keep_id"), F.lit(1).cast("long").alias("group_size")
+        *columns,
+        F.col(id_column).alias("keep_id"),
+        F.lit(1).cast("long").alias("group_size"),
+        F.lit(True).alias("kept"),
     )
     suspects = probed.where(maybe).select(*columns)
-    groups = suspects.groupBy("text_sha256").agg(
-        F.max(id_column).alias("keep_id"), F.count(F.lit(1)).alias("group_size")
+    same_id = suspects.groupBy("text_sha256", F.col(id_column).alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    groups = written(
+        same_id.groupBy("text_sha256")
+        .agg(F.max(F.struct("id", "n")).alias("last"), F.sum("n").alias("group_size"))
+        .select("text_sha256", F.col("last.id").alias("keep_id"), "group_size", F.col("last.n").alias("_tied")),
+        "copy-groups",
+    )
+    grouped = join_groups(suspects, groups, "text_sha256", "group_size", id_column, total).withColumn(
+        "kept", F.col(id_column).eqNullSafe(F.col("keep_id"))
     )
-    grouped = join_groups(suspects, groups, "text_sha256", "group_size", id_column, total)
-    return single.unionByName(grouped).withColumn("kept", F.col(id_column) == F.col("keep_id"))
+    if not groups.where("_tied > 1").isEmpty():
+        grouped = _keep_one_of_tied(grouped)
+    return single.unionByName(grouped.drop("_tied"))

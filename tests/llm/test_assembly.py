@@ -94,4 +94,19 @@ def test_repeated_rows_and_nulls_pass_every_stage(spark):
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumn("lang", F.lit(None).cast("string"))
     left = {name: stage(spark, docs, "").count() for name, stage in corpus_pipeline.STAGES}
     assert left["quality rules"] == 3 and left["packing"] == 5
-    assert left["exact dedup"] >= 3
+    assert left["exact dedup"] == 3
+    unique = corpus_pipeline.drop_exact_copies(spark, docs, "").select("doc_id", "source", "text")
+    assert set(map(tuple, unique.collect())) == {(1, "a", text), (None, None, text + " x"), (3, "b", "")}
+
+
+def test_one_row_of_each_text_is_left(spark):
+    """Null ids, repeated rows and one id for two texts lose no text and leave no copy."""
+    text = "a text of more than ten words that no rule has a reason to remove"
+    other = "quite another line about rivers, boats, old bridges and seven people who walk home late"
+    rows = [(1, text), (1, text), (None, other), (None, other), (1, "x"), (2, "y"), (None, "y"), (None, None), (3, "")]
+    docs = spark.createDataFrame([(k, "a", t) for k, t in rows], "doc_id long, source string, text string")
+    left = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    wanted = {(1, text), (None, other), (1, "x"), (2, "y"), (3, "")}
+    assert left.count() == 5 and {(r.doc_id, r.text) for r in left.collect()} == wanted
+    near = corpus_pipeline.drop_near_copies(spark, docs.where(F.length("text") > 1), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in near) == [(0, other), (1, text)]
