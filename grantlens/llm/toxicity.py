@@ -136,10 +136,22 @@ def restored_words(text: str | None, restored: Callable[[str], str]) -> set[str]
             found.add(restored(core))
             if not part[0].isalnum() and len(part) < 3 * len(core):
                 found.add(restored(part))
-    for single, run in groupby(parts, key=lambda part: len(part) == 1):
-        if single and len(spelled := "".join(run)) > 3:
-            found.add(restored(spelled))
-    return found
+    return found | {restored(spelled) for spelled in _spelled_out(parts)}
+
+
+def _spelled_out(parts: list[str]) -> list[str]:
+    """Runs of single characters, each joined. A run may hold several words."""
+    runs = ("".join(run) for single, run in groupby(parts, key=lambda part: len(part) == 1) if single)
+    return [run for run in runs if len(run) > 3]
+
+
+def words_inside(text: str | None, known: list[str], restored: Callable[[str], str]) -> set[str]:
+    """Words of ``known`` anywhere inside the runs of single letters of a text.
+
+    Such a run doesn't show where its words end, so every place counts.
+    """
+    runs = {form for run in _spelled_out((text or "").lower().split()) for form in (run, restored(run))}
+    return {word for word in known if any(word in run for run in runs)} if runs else set()
 
 
 def _features(words: set[str]) -> set[str]:
@@ -187,12 +199,14 @@ def score(
     or null text, it is below the overall ``rate``. An empty table gives an empty result.
     """
 
+    known = [f for f in lexicon if len(f) > 3 and not f.endswith("-")]
+
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restored = _restorer(costs)
         for batch in batches:
             scores, hits = [], []
             for body in batch.column(1):
-                words = restored_words(body.as_py(), restored)
+                words = restored_words(body.as_py(), restored) | words_inside(body.as_py(), known, restored)
                 hit = {f for w in words for f in (w, w[:STEM] + "-") if f in lexicon}
                 best = max((lexicon[f] for f in hit), default=rate / 2)
                 scores.append(best + (1 - best) * 0.05 * (1 - 0.5 ** max(len(hit) - 1, 0)))
