@@ -210,11 +210,17 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     """(id, ``n_bytes``, ``removed``, ``kept_text``) for every document.
 
     ``removed`` lists the maximal removed runs of bytes (``start``, ``end``), ``kept_text`` is what is
-    left, as bytes. The order of the corpus is that of the ids, then of the positions. A null text
-    counts as empty, a text shorter than ``LENGTH`` bytes is kept, an empty table gives an empty
-    result. Ids must be unique.
+    left, as bytes. The order of the corpus is that of the ids, then of the positions. Rows with a
+    null id come last, each as a document of its own, in any order. A null text counts as empty, a
+    text shorter than ``LENGTH`` bytes is kept, an empty table gives an empty result. Other ids must
+    be unique.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
+    greatest, unnamed = rows.agg(F.coalesce(F.max("id"), F.lit(-1)), F.count_if(F.col("id").isNull())).first()
+    if unnamed:
+        # Stored, so that every row has the same key in each pass.
+        keyed = rows.where("id IS NULL").withColumn("id", F.lit(greatest) + 1 + F.monotonically_increasing_id())
+        rows = rows.where("id IS NOT NULL").unionByName(written(keyed, "texts-without-id"))
     schema = "id long, start long, count int, key long, text long"
     cells = rows.mapInArrow(partial(_units, level=0, filters=[]), "cell long")
     filters = [_filter(written(cells.groupBy("cell").count().where("count > 1").select("cell"), "repeated-triggers"), "cell")]
@@ -238,5 +244,6 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
         rows.join(by_document, "id", "left")
         .select("id", "text", "marks")
         .mapInArrow(_remove, "id long, n_bytes long, removed array<struct<start:long,end:long>>, kept_text binary")
+        .withColumn("id", F.when(F.col("id") <= greatest, F.col("id")))
         .withColumnRenamed("id", id_column)
     )

@@ -94,6 +94,15 @@ def test_repeated_passages(spark):
     assert all(r.n_bytes - sum(s.end - s.start for s in r.removed) == len(r.kept_text) for r in rows)
 
 
+def test_repeats_in_rows_without_id_are_removed(spark):
+    """Rows with a null id come last; of two such copies one keeps its text."""
+    first, second = "".join(map(str, range(100))), "".join(map(str, range(500, 600)))
+    rows = [(None, first), (7, first), (None, second), (None, second), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [(r.doc_id, bytes(r.kept_text).decode()) for r in repeated_text.remove_repeats(docs).collect()]
+    assert sorted(left, key=str) == sorted([(7, first), (None, second), (None, ""), (None, ""), (None, "")], key=str)
+
+
 @pytest.mark.parametrize("operator", [exact_dedup.label_copies, near_dedup.label_near_copies, repeated_text.remove_repeats])
 def test_empty_tables(spark, operator):
     assert operator(_docs(spark, []).where("doc_id < 0")).count() == 0
