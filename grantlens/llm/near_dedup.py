@@ -210,12 +210,19 @@ def links(distinct: DataFrame, masks: list[int], max_bits: int) -> DataFrame:
         .distinct()
         .select("fingerprint", F.explode(F.transform(F.array(*map(F.lit, reach)), lambda m: m.bitwiseXOR(F.col("fingerprint")))).alias("value"))
     )
+    # For odd max_bits one of the two flips a bit less. Such a member is near enough to all that share
+    # the value, so the links go to it.
+    flips = F.bit_count(F.col("value").bitwiseXOR(F.col("fingerprint")))
     dense = (
         around.groupBy("value")
-        .agg(F.collect_list("fingerprint").alias("f"))
+        .agg(
+            F.min(F.when(flips <= max_bits // 2, F.col("fingerprint"))).alias("hub"),
+            F.collect_list("fingerprint").alias("f"),
+        )
         .where(F.size("f") > 1)
-        .select(F.array_min("f").alias("a"), F.explode("f").alias("b"))
-        .where((F.col("a") < F.col("b")) & near(F.col("a"), F.col("b")))
+        .select("hub", F.explode("f").alias("other"))
+        .where("hub <> other")
+        .select(F.least("hub", "other").alias("a"), F.greatest("hub", "other").alias("b"))
     )
     return small.unionByName(dense).distinct()
 

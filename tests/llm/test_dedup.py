@@ -62,6 +62,21 @@ def test_dense_fingerprints_are_linked(spark, monkeypatch):
     assert len({r.component for r in parts}) == 1
 
 
+def test_dense_fingerprints_one_bit_apart_are_linked(spark, monkeypatch):
+    """6 and 14 are linked, though each value they share has a smaller member further away."""
+    values = [3, 5, 6, 14, 1 << 20, 1 << 30]
+    distinct = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    monkeypatch.setattr(near_dedup, "MAX_PAIRED", 1)
+    found = near_dedup.links(distinct, [0], 1).collect()
+    assert {(r.a, r.b) for r in found} == {(6, 14)}
+    values = list(range(1, 128, 2)) + list(range(0, 128, 6))
+    distinct = spark.createDataFrame([(v,) for v in set(values)], "fingerprint long")
+    parts = {r.node: r.component for r in components.connected_components(near_dedup.links(distinct, [0], 1)).collect()}
+    for a in values:
+        for b in values:
+            assert (a ^ b).bit_count() != 1 or parts[a] == parts[b]
+
+
 def test_thresholds_take_the_cheapest_parts():
     assert near_dedup.allocate([[0, 5, 50], [0, 1, 2], [0, 9, 9]], 3) == (7, [0, 1, -1])
 
