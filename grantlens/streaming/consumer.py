@@ -37,6 +37,10 @@ from grantlens.sources.workspace import shared_root
 from grantlens.streaming.feed import END_MARKER, is_snapshot, parse_snapshot
 
 _MARKER_BYTES = END_MARKER.encode()
+# Metadata of the offset column of a source that delivers each partition in offset order.
+_IN_ORDER = "in_order"
+# Index of messages in a run whose beginning the stream doesn't hold.
+_UNKNOWN = -1
 
 ROUTED = T.StructType(
     [
@@ -69,6 +73,17 @@ LATEST = T.StructType(
 )
 
 
+def from_kafka(raw: DataFrame) -> DataFrame:
+    """Kafka's columns as those of the feed; ``offset`` is marked as arriving in order."""
+    return raw.select(
+        F.col("offset").alias("offset", metadata={_IN_ORDER: True}),
+        "partition",
+        F.col("key").cast("string").alias("key"),
+        "value",
+        F.col("timestamp").alias("published_at"),
+    )
+
+
 def read_feed_stream(
     spark: SparkSession,
     path: str | None = None,
@@ -84,14 +99,7 @@ def read_feed_stream(
         reader = spark.readStream.format("kafka").options(**kafka)
         if batch_limit:
             reader = reader.option("maxOffsetsPerTrigger", batch_limit)
-        raw = reader.load()
-        return raw.select(
-            "offset",
-            "partition",
-            F.col("key").cast("string").alias("key"),
-            "value",
-            F.col("timestamp").alias("published_at"),
-        )
+        return from_kafka(reader.load())
     reader = spark.readStream.schema(FEED_MESSAGES)
     if batch_limit:
         reader = reader.option("maxFilesPerTrigger", batch_limit)
@@ -103,7 +111,8 @@ def _assign_run_index(key, batches, state, in_order=False):
     """Number one feed partition's messages within their runs, carrying the open run over.
 
     Unless messages come ``in_order``, only those without a gap before them are numbered; the
-    others wait in the state.
+    others wait in the state. If they come ``in_order`` and start above offset 0, the first run may
+    have lost its beginning: its messages get the index ``_UNKNOWN``.
     """
     next_offset, next_index, *waiting = state.get if state.exists else (0, 0, [], [], [])
     held = pd.DataFrame(dict(zip(("offset", "key", "value"), map(list, waiting)))).assign(partition=key[0])
@@ -111,6 +120,8 @@ def _assign_run_index(key, batches, state, in_order=False):
     pdf = pdf[pdf["offset"] >= next_offset].drop_duplicates("offset").sort_values("offset")
     offsets = pdf["offset"].to_numpy()
     ready = len(pdf) if in_order else int((offsets == next_offset + np.arange(len(pdf))).sum())
+    if in_order and not state.exists and len(pdf) and offsets[0] > 0:
+        next_index = _UNKNOWN
     late, pdf = pdf.iloc[ready:], pdf.iloc[:ready]
     keys = [None if pd.isna(k) else k for k in late["key"]]
     waiting = [int(o) for o in late["offset"]], keys, [bytes(v) for v in late["value"]]
@@ -120,18 +131,22 @@ def _assign_run_index(key, batches, state, in_order=False):
     marker = pdf["value"].map(lambda v: bytes(v) == _MARKER_BYTES).to_numpy()
     run = marker.cumsum() - marker
     position = pdf.groupby(run).cumcount().to_numpy()
-    index = position + (run == 0) * next_index
-    next_index = 0 if marker[-1] else int(index[-1]) + 1
+    index = np.where((run == 0) & (next_index == _UNKNOWN), _UNKNOWN, position + (run == 0) * next_index)
+    next_index = 0 if marker[-1] else _UNKNOWN if index[-1] == _UNKNOWN else int(index[-1]) + 1
     state.update((int(pdf["offset"].iloc[-1]) + 1, next_index, *waiting))
     yield pdf.assign(index=index.astype("int32"))[~marker][[f.name for f in ROUTED.fields]]
 
 
-def route_stream(messages: DataFrame, locations: DataFrame, in_order: bool = False) -> DataFrame:
+def route_stream(messages: DataFrame, locations: DataFrame, in_order: bool | None = None) -> DataFrame:
     """Attach ``location`` to every non-marker message of a feed stream.
 
-    ``in_order`` says that each partition arrives in offset order, as from Kafka. Otherwise a
-    partition's offsets must start at 0 and have no lasting gap.
+    ``in_order`` says that each partition arrives in offset order; by default it does if
+    ``read_feed_stream`` read it from Kafka. Such a stream may start at any offset and have gaps;
+    messages without a key before its first end marker then have no location, since their place in
+    the run is unknown. Otherwise a partition's offsets must start at 0 and have no lasting gap.
     """
+    if in_order is None:
+        in_order = messages.schema["offset"].metadata.get(_IN_ORDER, False)
     indexed = (
         messages.select("partition", "offset", "key", "value")
         .groupBy("partition")

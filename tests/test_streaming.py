@@ -131,6 +131,25 @@ def test_published_topic_streams_back_to_the_same_snapshots(spark, data_dir):
                      ordered=False)
 
 
+def test_kafka_feed_may_start_late_and_have_gaps(spark, tmp_path):
+    """Made-up messages in Kafka's columns, from offset 7 on, without offset 11."""
+    end = feed.END_MARKER
+    sent = [(7, None, "cut"), (8, "k", "keyed"), (9, None, end), (10, None, "first"), (12, None, "second"), (13, None, end)]
+    rows = [(o, 0, k and k.encode(), v.encode()) for o, k, v in sent]
+    log = spark.createDataFrame(rows, "offset long, partition int, key binary, value binary")
+    log.withColumn("timestamp", F.current_timestamp()).coalesce(1).write.parquet(f"{tmp_path}/log")
+    raw = spark.readStream.schema(spark.read.parquet(f"{tmp_path}/log").schema).parquet(f"{tmp_path}/log")
+    places = spark.createDataFrame([(0, 0, "A"), (0, 1, "B")], "partition int, position int, location string")
+    query = (
+        consumer.route_stream(consumer.from_kafka(raw), places)
+        .writeStream.format("parquet").option("path", f"{tmp_path}/out")
+        .option("checkpointLocation", f"{tmp_path}/state").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    routed = {r.offset: r.location for r in spark.read.parquet(f"{tmp_path}/out").collect()}
+    assert routed == {7: None, 8: "k", 10: "A", 12: "B"}
+
+
 def test_run_state_carries_across_micro_batches(spark, data_dir):
     import time
 
