@@ -13,5 +13,7 @@ parameters to the tables of a folder.
 * ``toxicity``      - toxicity scores of text restored from obfuscation.
 * ``quality_model`` - ordinal regression of graded quality.
 * ``licenses``      - licence notices found by conditional compression.
+* ``divergence``    - differences between sources by the terms they use.
+* ``spelling``      - spelling variants by partition-and-enumerate signatures.
 * ``shared``        - word and array expressions, written tables, joins on skewed groups.
 """

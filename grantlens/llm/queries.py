@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantlens.llm import (
+    divergence,
     exact_dedup,
     licenses,
     mixing,
@@ -166,3 +167,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("score") >= 0.7).cast("int").alias("predicted"),
         "words",
     )
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of every language differ in their words, and what each uses most."""
+    return divergence.audit(documents(spark, folder))

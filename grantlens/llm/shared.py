@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,3 +101,17 @@ def running_total(
         .withColumn(name, F.col("_start") + F.col("_inside"))
         .drop("_start", "_inside")
     )
+
+
+def found_in(text: str, term: re.Pattern, gap: re.Pattern, most: int = 1 << 20) -> Iterator[list[str]]:
+    """All matches of ``term`` in ``text``, as lists, so that a very long text never makes one long list.
+
+    ``gap`` matches a character that no ``term`` holds; the text is taken in slices of about
+    ``most`` characters that end there.
+    """
+    start = 0
+    while start < len(text):
+        cut = gap.search(text, start + most)
+        end = cut.start() if cut else len(text)
+        yield term.findall(text, start, end)
+        start = end
