@@ -14,6 +14,7 @@ parameters to the tables of a folder.
 * ``quality_model`` - ordinal regression of graded quality.
 * ``licenses``      - licence notices found by conditional compression.
 * ``divergence``    - differences between sources by the terms they use.
+* ``set_join``      - exact Jaccard join of n-gram sets in prefix trees.
 * ``spelling``      - spelling variants by partition-and-enumerate signatures.
 * ``shared``        - word and array expressions, written tables, joins on skewed groups.
 """

@@ -18,6 +18,7 @@ from grantlens.llm import (
     quality_rules,
     repeated_text,
     secrets,
+    set_join,
     toxicity,
 )
 from grantlens.llm.shared import words, written
@@ -172,3 +173,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of every language differ in their words, and what each uses most."""
     return divergence.audit(documents(spark, folder))
+
+
+def group_similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their four-word shingles."""
+    return set_join.label_similar(documents(spark, folder), width=4, percent=85)
