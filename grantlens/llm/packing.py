@@ -10,14 +10,16 @@ needed. A piece then finds its place by its rank among the pieces of its length.
 from __future__ import annotations
 
 import json
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ from grantlens.llm.shared import running_total, shuffle_partitions, written
 # How byte-level vocabularies split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 0
+# White space of this length is more than the fast encoder's pattern search takes.
+LONG_RUN = 50_000
+LONG_SPACE = re.compile(rf"\s{{{LONG_RUN}}}")
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -48,8 +53,24 @@ def load_encoding(packed: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def _encoder(packed: bytes) -> Callable[[str], list[int]]:
+    """The ids of a text. Texts with very long runs of white space go to the slower encoder, as the
+    pattern search of the fast one gives up on them."""
+    fast = load_encoding(packed)
+    slow: list[tokenizers.Tokenizer] = []
+
+    def encode(text: str) -> list[int]:
+        if len(text) < LONG_RUN or not LONG_SPACE.search(text):
+            return fast.encode(text, allowed_special="all")
+        if not slow:
+            slow.append(tokenizers.Tokenizer.from_str(zlib.decompress(packed).decode()))
+        return slow[0].encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
 def _cut(batches: Iterator[pa.RecordBatch], packed: bytes, capacity: int) -> Iterator[pa.RecordBatch]:
-    encoding = load_encoding(packed)
+    encode = _encoder(packed)
     names = ["id", "start", "length", "doc_tokens", "ids"]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
     for batch in batches:
@@ -57,7 +78,7 @@ def _cut(batches: Iterator[pa.RecordBatch], packed: bytes, capacity: int) -> Ite
             columns: list[list] = [[] for _ in names]
             part = batch.slice(at, 500)
             for doc, text in zip(part.column(0).to_pylist(), part.column(1), strict=True):
-                found = encoding.encode(text.as_py() or "", allowed_special="all")
+                found = encode(text.as_py() or "")
                 found.append(END_ID)
                 raw = np.array(found, dtype="<u4").tobytes()
                 for start in range(0, len(found), capacity):

@@ -211,11 +211,18 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
 
     ``removed`` lists the maximal removed runs of bytes (``start``, ``end``), ``kept_text`` is what is
     left, as bytes. The order of the corpus is that of the ids, then of the positions. Rows with a
-    null id come last, each as a document of its own, in any order. A null text counts as empty, a
-    text shorter than ``LENGTH`` bytes is kept, an empty table gives an empty result. Other ids must
-    be unique.
+    null id come last. Every row is a document of its own; rows that share an id follow each other
+    in any order. A null text counts as empty, a text shorter than ``LENGTH`` bytes is kept, an empty
+    table gives an empty result.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
+    if not rows.where("id IS NOT NULL").groupBy("id").count().where("count > 1").isEmpty():
+        # Stored, so that every row has the same number in each pass.
+        numbered = rows.orderBy(F.col("id").asc_nulls_last()).withColumn("row", F.monotonically_increasing_id())
+        numbered = written(numbered, "numbered-texts")
+        names = numbered.select("row", F.col("id").alias(id_column))
+        cleaned = remove_repeats(numbered.drop("id"), "row", "text")
+        return cleaned.join(names, "row").select(id_column, "n_bytes", "removed", "kept_text")
     greatest, unnamed = rows.agg(F.coalesce(F.max("id"), F.lit(-1)), F.count_if(F.col("id").isNull())).first()
     if unnamed:
         # Stored, so that every row has the same key in each pass.

@@ -110,3 +110,14 @@ def test_one_row_of_each_text_is_left(spark):
     assert left.count() == 5 and {(r.doc_id, r.text) for r in left.collect()} == wanted
     near = corpus_pipeline.drop_near_copies(spark, docs.where(F.length("text") > 1), "").collect()
     assert sorted((r.doc_id or 0, r.text) for r in near) == [(0, other), (1, text)]
+
+
+def test_long_white_space_is_encoded(spark):
+    """Runs of white space that the fast encoder refuses get the tokenizer's own ids."""
+    text = "two" + " " * 2_000_000 + "words\n"
+    docs = spark.createDataFrame([(1, text), (2, "two words")], "doc_id long, text string")
+    pieces = packing.token_pieces(docs, queries.tokenizer_path(), 1 << 30).collect()
+    tokenizer = Tokenizer.from_file(queries.tokenizer_path())
+    for piece in pieces:
+        expected = tokenizer.encode(text if piece.doc_id == 1 else "two words", add_special_tokens=False).ids
+        assert np.frombuffer(piece.ids, dtype="<u4").tolist() == [*expected, 0]

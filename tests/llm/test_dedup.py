@@ -121,3 +121,11 @@ def test_repeats_in_rows_without_id_are_removed(spark):
 @pytest.mark.parametrize("operator", [exact_dedup.label_copies, near_dedup.label_near_copies, repeated_text.remove_repeats])
 def test_empty_tables(spark, operator):
     assert operator(_docs(spark, []).where("doc_id < 0")).count() == 0
+
+
+def test_rows_may_share_an_id(spark):
+    """Each row is a document: a long repeat goes from the later one, also within one id."""
+    first, second = "".join(map(str, range(100, 200))), "".join(map(str, range(500, 600)))
+    docs = spark.createDataFrame([(1, first), (5, second), (5, first), (9, second), (None, first)], "doc_id long, text string")
+    left = [(r.doc_id, bytes(r.kept_text).decode()) for r in repeated_text.remove_repeats(docs).collect()]
+    assert sorted(left, key=str) == sorted([(1, first), (5, second), (5, ""), (9, ""), (None, "")], key=str)
