@@ -15,10 +15,25 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlens.plans import collaboration, divisions, graph, ingest, reports, taxonomy, topics, weather
+from grantlens.plans import (
+    checks,
+    collaboration,
+    communities,
+    cube,
+    divisions,
+    graph,
+    ingest,
+    organizations,
+    places,
+    reports,
+    similar,
+    taxonomy,
+    topics,
+    weather,
+)
 from grantlens.plans.ingest import typed_projects
 from grantlens.sources import files
-from grantlens.sources.tables import FEED_MESSAGES, read_table, table_path
+from grantlens.sources.tables import FEED_MESSAGES, RAW_PROJECTS, read_table, require_columns, table_path
 from grantlens.sources.workspace import run_folder
 from grantlens.streaming import consumer, feed, publish
 
@@ -523,6 +538,25 @@ def live_weather_record(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(record.schema).parquet(f"{root}/hours")
 
 
+def stream_latest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow the feed as a stream and keep the latest snapshot of every location in a table.
+
+    Each micro-batch is merged into the table, where larger offsets win, so a batch that runs again,
+    a message that comes twice and files in any order change nothing. Returns location, partition, offset
+    and fetch time, as ``consume_forecast_feed`` does for the whole log.
+    """
+    root = run_folder(spark, "latest_snapshots")
+    stream = consumer.read_feed_stream(spark, table_path(folder, "feed_messages"))
+    routed = consumer.route_stream(stream, read_table(spark, folder, "locations"))
+    consumer.write_latest_snapshots(routed, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return _fetched(consumer.read_latest_snapshots(spark, f"{root}/table"))
+
+
+def locate_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The place every snapshot belongs to by its coordinates, beside the one it is filed under."""
+    return places.locate_snapshots(*_feed(spark, folder))
+
+
 # ---------------------------------------------------------------------------------------------
 # People, organisations and suggested divisions
 
@@ -537,6 +571,52 @@ def organization_influence(spark: SparkSession, folder: str) -> DataFrame:
     return collaboration.organization_influence(projects(spark, folder))
 
 
+def collaboration_distance(spark: SparkSession, folder: str, start: str | None = None) -> DataFrame:
+    """researcher, distance, via: how many collaborations away everyone is from one researcher."""
+    return collaboration.collaboration_distance(projects(spark, folder), start)
+
+
+def match_organizations(spark: SparkSession, folder: str) -> DataFrame:
+    """organization, n, known, standard: one standard name for all spellings of an organisation.
+
+    The share of withheld standard names that each rule finds again is saved beside the names.
+    """
+    out = run_folder(spark, "organization_names")
+    matched, hit_rates = organizations.match_organizations(projects(spark, folder))
+    hit_rates.write.parquet(f"{out}/hit_rates")
+    matched.write.parquet(f"{out}/names")
+    return spark.read.schema(matched.schema).parquet(f"{out}/names")
+
+
+def field_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """field, strength, community: research field groups that projects combine most."""
+    return communities.field_communities(projects(spark, folder))
+
+
+def related_projects(spark: SparkSession, folder: str) -> DataFrame:
+    """title, related, score: for every project the five with the most similar abstracts."""
+    return similar.related_projects(
+        read_table(spark, folder, "projects"), read_table(spark, folder, "stop_words")
+    )
+
+
+def portfolio_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and funding for every combination of year, division, department and goal."""
+    return cube.portfolio_cube(projects(spark, folder))
+
+
+def check_projects(spark: SparkSession, folder: str) -> DataFrame:
+    """row_id, problem: export rows whose errors distort the reports."""
+    return checks.check_projects(read_table(spark, folder, "projects"))
+
+
+def topic_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """word, n, first_year, last_year, trend of every word in the projects' topics."""
+    return topics.topic_trends(
+        *(read_table(spark, folder, t) for t in ("projects", "topic_replies", "lemma_lexicon", "stop_words"))
+    )
+
+
 def suggest_divisions(spark: SparkSession, folder: str) -> DataFrame:
     """row_id, division, confidence for rows without a research field.
 
@@ -560,8 +640,12 @@ def ingest_projects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def describe_projects(spark: SparkSession, folder: str) -> DataFrame:
-    """position, column, data_type of the typed project table, as ``ingest_projects`` writes it."""
-    return ingest.describe_table(spark, ingest_projects(spark, folder))
+    """position, column, data_type of the typed project table, as ``ingest_projects`` writes it.
+
+    Only the schema of the export is read.
+    """
+    require_columns(spark, table_path(folder, "projects"), RAW_PROJECTS)
+    return ingest.describe_table(spark, projects(spark, folder))
 
 
 def save_report_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -639,7 +723,10 @@ def load_csv_export(spark: SparkSession, csv_path: str) -> DataFrame:
 
 def consume_forecast_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The latest snapshot per location: location, partition, offset and its fetch time."""
-    latest = latest_snapshots(spark, folder)
+    return _fetched(latest_snapshots(spark, folder))
+
+
+def _fetched(latest: DataFrame) -> DataFrame:
     return latest.select(
         "location", "partition", "offset",
         feed.local_time(F.col("current_weather.time")).alias("fetched"),

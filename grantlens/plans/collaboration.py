@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -122,6 +124,40 @@ def organization_influence(
     )
 
 
+def collaboration_distance(p: DataFrame, start: str | None = None) -> DataFrame:
+    """researcher, distance, via: the fewest steps from co-worker to co-worker that lead from ``start``.
+
+    ``start`` is by default the researcher named in the most rows, ties to the first by code point.
+    ``via`` is the last person before them on a shortest chain, the first by code point of several.
+    Researchers that no chain reaches have neither. Each step goes from the people last reached to
+    their rows, and from these to everyone they name, so co-workers are never paired up.
+    """
+    shared_root(p.sparkSession)
+    teams = p.select(_team(parse_labels("researchers")).alias("team")).where(F.col("team").isNotNull())
+    if start is None:
+        named = teams.select(F.explode("team").alias("researcher")).groupBy("researcher").agg(F.count(F.lit(1)).alias("n"))
+        first = named.agg(F.min(F.struct(-F.col("n"), "researcher"))["researcher"]).first()
+        start = first[0] or ""
+    numbered = teams.distinct().select(F.monotonically_increasing_id().alias("row"), F.col("team"))
+    members = numbered.select("row", F.explode("team").alias("researcher")).checkpoint()
+    schema = "researcher string, distance int, via string"
+    before = p.sparkSession.createDataFrame([], schema)
+    reached = members.where(F.col("researcher") == start).select(
+        "researcher", F.lit(0).alias("distance"), F.lit(None).cast("string").alias("via")
+    ).distinct().checkpoint()
+    found, distance = [reached], 0
+    while not reached.isEmpty():
+        distance += 1
+        rows = members.join(reached.select("researcher"), "researcher").groupBy("row").agg(F.min("researcher").alias("via"))
+        # Whoever shares a row with the last step was reached then, one step before, or is new.
+        known = reached.unionByName(before).select("researcher")
+        further = members.join(rows, "row").join(known, "researcher", "left_anti").groupBy("researcher").agg(F.min("via").alias("via"))
+        before, reached = reached, further.select("researcher", F.lit(distance).alias("distance"), "via").checkpoint()
+        found.append(reached)
+    everyone = members.select("researcher").distinct()
+    return everyone.join(reduce(DataFrame.unionByName, found), "researcher", "left")
+
+
 # ---------------------------------------------------------------------------------------------
 # DuckDB statement over the raw export.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.functions.text import is_blank, topic_tokens
-from grantlens.operators.joins import bounded_broadcast, salted_lookup_join
+from grantlens.operators.joins import anti_join_words, bounded_broadcast, salted_lookup_join
 
 # Columns of the export the enriched table leaves out.
 ENRICH_DROPS = ("abstract", "keywords", "researchers", "cities", "program")
@@ -90,6 +90,37 @@ def enrich_projects(
     return joined.select(*kept.columns, "topic")
 
 
+def topic_trends(p: DataFrame, replies: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """word, n, first_year, last_year, trend: whether projects take a topic word up more or less often.
+
+    ``trend`` is the yearly change of the word's share of all rows with a topic and a start year: the
+    slope of the least-squares line through one point for each row. It is computed from whole-number
+    sums, so a word that every row has gets exactly 0; it is null if all rows start in one year.
+    """
+    years = p.where(F.col("start_year").isNotNull()).groupBy("title", "start_year").agg(F.count(F.lit(1)).alias("rows"))
+    topics = title_topics(replies, lexicon).where(F.col("topic").isNotNull())
+    titled = years.join(topics, "title")
+    pieces = F.array_distinct(F.transform(F.split("topic", " "), F.lower))
+    words = titled.select("start_year", "rows", F.explode(pieces).alias("word")).where(F.col("word").rlike(r"[\p{L}\p{N}]"))
+    exact = lambda column: column.cast("decimal(19,0)")
+    year, rows = F.col("start_year").cast("long"), F.col("rows")
+    whole = titled.agg(
+        exact(F.sum("rows")).alias("all"),
+        exact(F.sum(year * rows)).alias("years"),
+        exact(F.sum(year * year * rows)).alias("squares"),
+    )
+    counted = anti_join_words(words, "word", stop_words).groupBy("word").agg(
+        F.sum("rows").alias("n"),
+        F.min("start_year").alias("first_year"),
+        F.max("start_year").alias("last_year"),
+        F.sum(year * rows).alias("word_years"),
+    )
+    up = F.col("all") * exact(F.col("word_years")) - exact(F.col("n")) * F.col("years")
+    spread = F.col("all") * F.col("squares") - F.col("years") * F.col("years")
+    trend = F.when(spread != 0, up.cast("double") / spread.cast("double"))
+    return counted.join(F.broadcast(whole)).select("word", "n", "first_year", "last_year", trend.alias("trend"))
+
+
 # Default request sent for each title; %s is replaced by the title.
 TOPIC_PROMPT = "Name the topic of this research project in at most 20 words: %s"
 
@@ -191,3 +222,16 @@ SELECT p.row_id, p.title, p.funding, p.start_date, p.start_year, p.end_date, p.e
        p.cso, p.departments, p.goals, tt.topic
 FROM projects p LEFT JOIN title_topics tt ON p.title = tt.title ORDER BY p.row_id
 """
+
+TOPIC_TRENDS_SQL = f"""
+WITH {TITLE_TOPICS_CTE},
+r AS (SELECT p.row_id, p.start_year AS x, tt.topic FROM projects p JOIN title_topics tt ON p.title = tt.title
+      WHERE p.start_year IS NOT NULL),
+s AS (SELECT count(*) AS n, sum(x::HUGEINT) AS sx, sum(x::HUGEINT * x) AS sxx FROM r),
+w AS (SELECT DISTINCT row_id, x, unnest(list_transform(string_split(topic, ' '), lambda p: lower(p))) AS word FROM r),
+g AS (SELECT word, count(*) AS n, min(x) AS first_year, max(x) AS last_year, sum(x::HUGEINT) AS wx FROM w
+      WHERE regexp_matches(word, '[\\p{{L}}\\p{{N}}]') AND word NOT IN (SELECT word FROM stop_words) GROUP BY word)
+SELECT word, g.n, first_year, last_year,
+       (s.n * wx - g.n * s.sx)::DOUBLE / nullif(s.n * s.sxx - s.sx * s.sx, 0)::DOUBLE AS trend
+FROM g, s
+"""

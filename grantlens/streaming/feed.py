@@ -110,9 +110,9 @@ def is_snapshot(value: Column) -> Column:
     return F.coalesce(_only_document(value, _RECOGNISE)["current_weather"]["time"].isNotNull(), F.lit(False))
 
 
-def parse_snapshot(value: Column) -> Column:
-    """The full snapshot struct of a message value."""
-    return _only_document(value, SNAPSHOT)
+def parse_snapshot(value: Column, schema: T.StructType = SNAPSHOT) -> Column:
+    """The snapshot struct of a message value, in full or as far as ``schema`` goes."""
+    return _only_document(value, schema)
 
 
 def local_time(text: Column) -> Column:
@@ -124,12 +124,19 @@ def local_time(text: Column) -> Column:
     return F.when(text.rlike(LOCAL_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
-def route_messages(messages: DataFrame, locations: DataFrame, chunk: int = OFFSET_CHUNK):
+def route_messages(
+    messages: DataFrame,
+    locations: DataFrame,
+    chunk: int = OFFSET_CHUNK,
+    facts: dict[str, Column] | None = None,
+):
     """One row per distinct (partition, offset) that is not an end marker.
 
-    Columns: partition, offset, location (null when none fits), keyed, and ``snapshot``, whether
-    the value parses as a snapshot.
+    Columns: partition, offset, location (null when none fits), keyed, and those of ``facts``, which
+    are computed from the payload as it is read; by default ``snapshot``, whether it is a snapshot.
     """
+    if facts is None:
+        facts = {"snapshot": is_snapshot(F.col("value"))}
     shared_root(messages.sparkSession)
     slim = (
         messages.select(
@@ -137,7 +144,7 @@ def route_messages(messages: DataFrame, locations: DataFrame, chunk: int = OFFSE
             "offset",
             "key",
             is_marker(F.col("value")).alias("marker"),
-            is_snapshot(F.col("value")).alias("snapshot"),
+            *(fact.alias(name) for name, fact in facts.items()),
         )
         .withColumn("chunk", F.floor(F.col("offset") / chunk))
         .repartition("partition", "chunk")
@@ -197,7 +204,7 @@ def route_messages(messages: DataFrame, locations: DataFrame, chunk: int = OFFSE
         "offset",
         F.coalesce(F.col("key"), F.col("placed")).alias("location"),
         F.col("key").isNotNull().alias("keyed"),
-        "snapshot",
+        *facts,
     )
 
 
@@ -259,7 +266,7 @@ def _with_payload(keys: DataFrame, messages: DataFrame) -> DataFrame:
 
 def routing_table(messages: DataFrame, locations: DataFrame) -> DataFrame:
     """partition, offset, location and keyed for every distinct non-marker message."""
-    return route_messages(messages, locations).select("partition", "offset", "location", "keyed")
+    return route_messages(messages, locations, facts={})
 
 
 # ---------------------------------------------------------------------------------------------
