@@ -14,7 +14,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from grantlens.functions.lists import tokenize
+from grantlens.operators.joins import anti_join_words
 from grantlens.plans import (
     checks,
     collaboration,
@@ -25,6 +28,8 @@ from grantlens.plans import (
     ingest,
     organizations,
     places,
+    report_sql,
+    report_updates,
     reports,
     similar,
     taxonomy,
@@ -33,11 +38,11 @@ from grantlens.plans import (
 )
 from grantlens.plans.ingest import typed_projects
 from grantlens.sources import files
+from grantlens.sources.catalog import register_views
 from grantlens.sources.tables import FEED_MESSAGES, RAW_PROJECTS, read_table, require_columns, table_path
 from grantlens.sources.workspace import run_folder
 from grantlens.streaming import consumer, feed, publish
 
-
 # Reports saved at the same time by refresh_portfolio_reports.
 REPORT_WRITERS = 4
 
@@ -552,6 +557,26 @@ def stream_latest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return _fetched(consumer.read_latest_snapshots(spark, f"{root}/table"))
 
 
+def load_saved_snapshots(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """location, time, temperature: hourly series of snapshots saved in one folder per location.
+
+    With ``location`` only that location's files are opened.
+    """
+    out = run_folder(spark, "location_snapshots")
+    latest_snapshots(spark, folder).select("location", "value").write.partitionBy("location").text(out)
+    saved = files.read_snapshot_files(spark, out, feed.SNAPSHOT, location)
+    return weather.hourly_series(saved, temperature="temperature_2m")
+
+
+def read_forecast_run(spark: SparkSession, folder: str) -> DataFrame:
+    """partition, location, time, temperature: current readings of a published run, up to its end markers."""
+    topic = spark.read.schema(FEED_MESSAGES).parquet(_publish_latest(spark, folder))
+    reading = feed.parse_snapshot(F.col("value"))["current_weather"]
+    return feed.until_end_marker(topic).select(
+        "partition", F.col("key").alias("location"), feed.local_time(reading["time"]).alias("time"), reading["temperature"].alias("temperature")
+    )
+
+
 def locate_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The place every snapshot belongs to by its coordinates, beside the one it is filed under."""
     return places.locate_snapshots(*_feed(spark, folder))
@@ -704,17 +729,67 @@ def load_saved_reports(
     """report, record: every row of the fourteen saved reports as a JSON object, loaded by name."""
     root = run_folder(spark, "portfolio_reports")
     _refresh_reports(spark, folder, root, as_of)
-    saved = files.read_saved_reports(spark, f"{root}/csv", reports.report_schemas(spark))
+    return _report_records(files.read_saved_reports(spark, f"{root}/csv", reports.report_schemas(spark)))
+
+
+def _report_records(made: dict[str, DataFrame]) -> DataFrame:
+    """report and record: every row of the reports as a JSON object."""
     records = [
         report.select(
             F.lit(name).alias("report"),
             F.to_json(F.struct(*report.columns), {"ignoreNullFields": "false"}).alias("record"),
         )
-        for name, report in saved.items()
+        for name, report in made.items()
     ]
     return reduce(DataFrame.unionByName, records)
 
 
+def update_reports(
+    export: DataFrame, changes: list[DataFrame], stop: DataFrame, as_of: datetime.date = datetime.date(2026, 3, 15)
+) -> DataFrame:
+    """Save the reports of a typed export, bring them up to date from ``changes`` and load them.
+
+    ``changes`` are rounds of changed rows as ``report_updates.FactStore.apply`` takes them. The export
+    itself is read only once, for the first reports. Returns report and record, as
+    ``load_saved_reports`` does.
+    """
+    spark = export.sparkSession
+    root = run_folder(spark, "updated_reports")
+    store = report_updates.FactStore(export, f"{root}/facts")
+    for at in range(len(changes) + 1):
+        if at:
+            store.apply(changes[at - 1])
+        made = report_updates.reports_from_facts(store.facts, stop, as_of)
+        with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
+            list(pool.map(lambda name: files.save_report(made[name], f"{root}/csv/{at}/{name}"), made))
+    latest = f"{root}/csv/{len(changes)}"
+    return _report_records(files.read_saved_reports(spark, latest, reports.report_schemas(spark)))
+
+
+def portfolio_reports_in_sql(
+    spark: SparkSession, folder: str, as_of: datetime.date = datetime.date(2026, 3, 15)
+) -> DataFrame:
+    """report, record: the fourteen reports as SQL statements over the tables, registered as views."""
+    register_views(spark, folder)
+    params = {"top_active_departments": {"as_of": as_of}}
+    return _report_records(
+        {name: report_sql.run_report(spark, name, **params.get(name, {})) for name in report_sql.STATEMENTS}
+    )
+
+
+def load_location_list(spark: SparkSession, document: str) -> DataFrame:
+    """The places of a JSON document ``{"places": [{"name", "latitude", "longitude"}, ...]}``, in its order."""
+    return files.read_location_document(spark, document, "places")
+
+
+def topic_document_words(spark: SparkSession, documents: str, words: str) -> DataFrame:
+    """word, n: words in the ``topic`` of JSON-lines documents, without those of a text file of stop words."""
+    topics_read = files.read_documents(spark, documents, T.StructType([T.StructField("topic", T.StringType())]))
+    found = topics_read.select(F.explode(tokenize(F.col("topic"))).alias("word"))
+    kept = anti_join_words(found, "word", files.read_word_list(spark, words))
+    return kept.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+
+
 def load_csv_export(spark: SparkSession, csv_path: str) -> DataFrame:
     """Load a CSV export into a typed table; records that can't be read are saved beside it."""
     loaded, _ = ingest.load_csv_export(spark, csv_path, run_folder(spark, "csv_export"))
@@ -740,11 +815,16 @@ def publish_forecast_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     streaming consumer can read it back (a Kafka topic takes ``publish.kafka_sender`` instead);
     the topic is returned as written, in partition and offset order.
     """
+    return publish.read_sent_files(spark, _publish_latest(spark, folder))
+
+
+def _publish_latest(spark: SparkSession, folder: str) -> str:
+    """Publish the latest snapshots and end markers; the folder that keeps the topic."""
     messages, locations = _feed(spark, folder)
     latest = feed.latest_snapshots(messages, locations)
     out = run_folder(spark, "forecast_topic")
     publish.publish(publish.snapshot_messages(latest, locations), publish.file_sender(out))
-    return publish.read_sent_files(spark, out)
+    return out
 
 
 def fetch_forecasts(spark: SparkSession, folder: str, client_factory) -> DataFrame:

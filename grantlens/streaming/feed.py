@@ -305,3 +305,11 @@ SELECT location, "partition", "offset",
        strptime(json_extract_string(v, '$.current_weather.time'), '%Y-%m-%dT%H:%M') AS fetched
 FROM latest
 """
+
+FORECAST_RUN_SQL = f"""
+WITH {FEED_CTE}
+SELECT coalesce(l."partition", latest."partition") AS "partition", latest.location,
+       strptime(json_extract_string(v, '$.current_weather.time'), '%Y-%m-%dT%H:%M') AS time,
+       json_extract(v, '$.current_weather.temperature')::DOUBLE AS temperature
+FROM latest LEFT JOIN locations l ON l.location = latest.location
+"""

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from grantlens import jobs
-from grantlens.plans import checks, collaboration, communities, cube, organizations, places, similar, topics
+from grantlens.plans import checks, collaboration, communities, cube, organizations, places, similar, topics, weather
 from grantlens.streaming import feed
 from tests.oracle import assert_same_rows, duckdb_rows, spark_rows
 
@@ -20,6 +20,8 @@ STATEMENTS = {
     "portfolio_cube": cube.PORTFOLIO_CUBE_SQL,
     "check_projects": checks.CHECK_PROJECTS_SQL,
     "topic_trends": topics.TOPIC_TRENDS_SQL,
+    "load_saved_snapshots": weather.SAVED_TEMPERATURES_SQL,
+    "read_forecast_run": feed.FORECAST_RUN_SQL,
 }
 
 
