@@ -33,14 +33,16 @@ from grantlens.plans import (
     reports,
     similar,
     taxonomy,
+    themes,
     topics,
+    turning_points,
     weather,
 )
 from grantlens.plans.ingest import typed_projects
 from grantlens.sources import files
 from grantlens.sources.catalog import register_views
 from grantlens.sources.tables import FEED_MESSAGES, RAW_PROJECTS, read_table, require_columns, table_path
-from grantlens.sources.workspace import run_folder
+from grantlens.sources.workspace import run_folder, shared_root
 from grantlens.streaming import consumer, feed, publish
 
 # Reports saved at the same time by refresh_portfolio_reports.
@@ -521,6 +523,12 @@ def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return weather.forecast_accuracy(weather.flatten_forecasts(snapshots))
 
 
+def forecast_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every temperature forecast beside the newest one that was known a day before it."""
+    snapshots = feed.routed_snapshots(*_feed(spark, folder))
+    return weather.forecast_revisions(weather.flatten_forecasts(snapshots))
+
+
 def live_weather_record(spark: SparkSession, folder: str) -> DataFrame:
     """Follow the feed as a stream and save one continuous hourly record per location.
 
@@ -625,6 +633,23 @@ def related_projects(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def abstract_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """title, theme, share, words: the themes of all abstracts and every project's shares in them."""
+    counts = similar.word_counts(read_table(spark, folder, "projects"), read_table(spark, folder, "stop_words"))
+    shared_root(spark)
+    return themes.abstract_topics(counts)
+
+
+def frequent_label_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """labels, n: fields, goals and departments that at least one row in fifty combines."""
+    return themes.frequent_label_sets(projects(spark, folder))
+
+
+def funding_turning_points(spark: SparkSession, folder: str) -> DataFrame:
+    """field, first_year, last_year, mean_funding: periods of even funding of every field group."""
+    return turning_points.funding_turning_points(projects(spark, folder))
+
+
 def portfolio_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and funding for every combination of year, division, department and goal."""
     return cube.portfolio_cube(projects(spark, folder))

@@ -21,6 +21,7 @@ STATEMENTS = {
     "check_projects": checks.CHECK_PROJECTS_SQL,
     "topic_trends": topics.TOPIC_TRENDS_SQL,
     "load_saved_snapshots": weather.SAVED_TEMPERATURES_SQL,
+    "forecast_revisions": weather.FORECAST_REVISIONS_SQL,
     "read_forecast_run": feed.FORECAST_RUN_SQL,
 }
 
