@@ -132,8 +132,9 @@ def route_messages(
 ):
     """One row per distinct (partition, offset) that is not an end marker.
 
-    Columns: partition, offset, location (null when none fits), keyed, and those of ``facts``, which
-    are computed from the payload as it is read; by default ``snapshot``, whether it is a snapshot.
+    Columns: partition, offset, location (null when none fits), keyed, copies (how often it was
+    delivered), and those of ``facts``, which are computed from the payload as it is read; by default
+    ``snapshot``, whether it is a snapshot.
     """
     if facts is None:
         facts = {"snapshot": is_snapshot(F.col("value"))}
@@ -148,7 +149,8 @@ def route_messages(
         )
         .withColumn("chunk", F.floor(F.col("offset") / chunk))
         .repartition("partition", "chunk")
-        .dropDuplicates(["partition", "chunk", "offset"])
+        .groupBy("partition", "chunk", "offset")
+        .agg(*(F.first(c).alias(c) for c in ("key", "marker", *facts)), F.count(F.lit(1)).alias("copies"))
         .checkpoint(eager=True)
     )
     # A message's index in its run is the number of non-marker messages after the run's end
@@ -204,6 +206,7 @@ def route_messages(
         "offset",
         F.coalesce(F.col("key"), F.col("placed")).alias("location"),
         F.col("key").isNotNull().alias("keyed"),
+        "copies",
         *facts,
     )
 
@@ -226,13 +229,30 @@ def until_end_marker(messages: DataFrame) -> DataFrame:
 
 
 def routed_snapshots(messages: DataFrame, locations: DataFrame) -> DataFrame:
-    """Every snapshot message with a location: location, partition, offset and the parsed payload."""
-    routed = (
-        route_messages(messages, locations)
-        .where(F.col("snapshot") & F.col("location").isNotNull())
-        .select("location", "partition", "offset")
-    )
-    return _with_payload(routed, messages)
+    """Every snapshot message with a location: location, partition, offset and the parsed payload.
+
+    Messages with a key go straight from the scan to the result. Only payloads without a key, and
+    those delivered more than once, have to meet their routing first, and only the latter shuffle
+    unless these are very many.
+    """
+    routed = route_messages(messages, locations, facts={}).select("partition", "offset", "location", "keyed", "copies")
+    routed = routed.checkpoint(eager=True)
+    repeated = routed.where("copies > 1").select("partition", "offset", "location", "keyed")
+    unkeyed = messages.where("key IS NULL")
+    placed = routed.where("copies = 1 AND NOT keyed AND location IS NOT NULL").select("partition", "offset", "location")
+    payloads = keyed_payloads(messages, repeated)
+    for few, keys in ((unkeyed, placed), (messages, repeated.where("location IS NOT NULL").drop("keyed"))):
+        found = few.select("partition", "offset", "value").join(bounded_broadcast(keys), ["partition", "offset"])
+        found = found.select("location", "partition", "offset", "value")
+        payloads = payloads.unionByName(found if few is unkeyed else found.dropDuplicates(["partition", "offset"]))
+    return _parsed(payloads).where("current_weather.time IS NOT NULL")
+
+
+def keyed_payloads(messages: DataFrame, repeated: DataFrame) -> DataFrame:
+    """location, partition, offset and value of keyed messages, without those of ``repeated``."""
+    keyed = messages.where(F.col("key").isNotNull() & ~is_marker(F.col("value")))
+    single = keyed.join(bounded_broadcast(repeated.select("partition", "offset")), ["partition", "offset"], "left_anti")
+    return single.select(F.col("key").alias("location"), "partition", "offset", "value")
 
 
 def latest_snapshots(messages: DataFrame, locations: DataFrame) -> DataFrame:
@@ -253,8 +273,11 @@ def latest_snapshots(messages: DataFrame, locations: DataFrame) -> DataFrame:
 
 def _with_payload(keys: DataFrame, messages: DataFrame) -> DataFrame:
     payloads = messages.select("partition", "offset", "value")
-    joined = keys.join(payloads, ["partition", "offset"]).dropDuplicates(["partition", "offset"])
-    parsed = joined.select(
+    return _parsed(keys.join(payloads, ["partition", "offset"]).dropDuplicates(["partition", "offset"]))
+
+
+def _parsed(payloads: DataFrame) -> DataFrame:
+    parsed = payloads.select(
         "location", "partition", "offset", parse_snapshot(F.col("value")).alias("s"),
         value_text(F.col("value")).alias("value"),
     )
@@ -266,7 +289,7 @@ def _with_payload(keys: DataFrame, messages: DataFrame) -> DataFrame:
 
 def routing_table(messages: DataFrame, locations: DataFrame) -> DataFrame:
     """partition, offset, location and keyed for every distinct non-marker message."""
-    return route_messages(messages, locations, facts={})
+    return route_messages(messages, locations, facts={}).drop("copies")
 
 
 # ---------------------------------------------------------------------------------------------

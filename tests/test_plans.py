@@ -8,6 +8,8 @@ import pytest
 
 from grantlens import jobs
 from grantlens.plans import reports, weather
+from grantlens.sources.tables import read_table
+from grantlens.streaming import feed
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF", "MapInArrow")
@@ -110,3 +112,11 @@ def test_routing_never_windows_a_whole_feed_partition(spark, data_dir):
 def test_enrichment_join_is_salted(spark, data_dir):
     text = plan_text(jobs.enriched_projects(spark, os.path.join(data_dir, "sf0.001")))
     assert "_salt" in text
+
+
+def test_keyed_payloads_are_not_shuffled(spark, data_dir):
+    """Keyed snapshots go from the scan to the hourly rows; routing alone reads no JSON."""
+    messages = read_table(spark, os.path.join(data_dir, "sf0.01"), "feed_messages")
+    repeated = spark.createDataFrame([(0, 1)], "partition int, offset long")
+    plan = feed.keyed_payloads(messages, repeated)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "BroadcastHashJoin" in plan
