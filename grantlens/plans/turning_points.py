@@ -37,8 +37,8 @@ def split_series(values: np.ndarray, penalty: float) -> list[int]:
 def _periods(series: pd.DataFrame, strictness: float) -> pd.DataFrame:
     years = np.arange(series["start_year"].min(), series["start_year"].max() + 1)
     values = series.set_index("start_year")["funding"].reindex(years, fill_value=0).to_numpy(dtype=float)
-    # What a year differs from the next by chance, which a lasting change hardly touches.
-    noise = np.median(np.diff(values) ** 2) if len(values) > 1 else 0.0
+    # The variance within a period, from neighbouring years: a lasting change is in one of the differences.
+    noise = np.mean(np.diff(values) ** 2) / 2 if len(values) > 1 else 0.0
     starts = split_series(values, strictness * noise * np.log(len(values) + 1) + 1e-9)
     ends = [*starts[1:], len(values)]
     return pd.DataFrame(
@@ -51,11 +51,11 @@ def _periods(series: pd.DataFrame, strictness: float) -> pd.DataFrame:
     )
 
 
-def funding_turning_points(p: DataFrame, strictness: float = 1.0) -> DataFrame:
+def funding_turning_points(p: DataFrame, strictness: float = 3.0) -> DataFrame:
     """field, first_year, last_year, mean_funding: periods of even yearly funding of every 4-digit group.
 
     A year without projects counts as 0, unknown funding too. A field has a turning point where a new
-    period starts. The rows are summed up by field and year before any series is looked at, so one has as
+    period starts; a higher ``strictness`` finds fewer. The rows are summed up by field and year before any series is looked at, so one has as
     many values as there are years.
     """
     known = explode_labels(p.where("start_year IS NOT NULL"), "fields", "field", "start_year", "funding")
