@@ -581,7 +581,10 @@ def read_forecast_run(spark: SparkSession, folder: str) -> DataFrame:
     topic = spark.read.schema(FEED_MESSAGES).parquet(_publish_latest(spark, folder))
     reading = feed.parse_snapshot(F.col("value"))["current_weather"]
     return feed.until_end_marker(topic).select(
-        "partition", F.col("key").alias("location"), feed.local_time(reading["time"]).alias("time"), reading["temperature"].alias("temperature")
+        "partition",
+        F.col("key").alias("location"),
+        feed.local_time(reading["time"]).alias("time"),
+        reading["temperature"].alias("temperature"),
     )
 
 

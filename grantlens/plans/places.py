@@ -34,6 +34,7 @@ def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
     left = points.select("latitude", "longitude").distinct()
     left = left.select("*", *_on_sphere(F.col("latitude"), F.col("longitude"))).checkpoint()
     sites = places.select("location", *_on_sphere(F.col("latitude"), F.col("longitude"))).checkpoint()
+    distance = 2 * EARTH_RADIUS_KM * F.asin(F.least(F.col("best.chord") / 2, F.lit(1.0)))
     found, reach = None, FIRST_REACH
     while found is None or not left.isEmpty():
         cube = lambda axis: F.floor(F.col(axis) / reach)
@@ -47,7 +48,7 @@ def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
             .groupBy("latitude", "longitude")
             .agg(F.min(F.struct(F.sqrt(squares).alias("chord"), "location")).alias("best"))
             .where(F.col("best.chord") <= reach)
-            .select("latitude", "longitude", F.col("best.location").alias("actual"), (2 * EARTH_RADIUS_KM * F.asin(F.least(F.col("best.chord") / 2, F.lit(1.0)))).alias("distance_km"))
+            .select("latitude", "longitude", F.col("best.location").alias("actual"), distance.alias("distance_km"))
             .checkpoint()
         )
         found = best if found is None else found.unionByName(best)
