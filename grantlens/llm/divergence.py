@@ -188,7 +188,8 @@ def compare_sources(facts: DataFrame, counts: DataFrame) -> DataFrame:
     rest = (F.col("terms") - F.coalesce("found", F.lit(0))) * F.abs(absent("words_a") - absent("words_b"))
     value = F.when(F.col("terms") > 0, F.coalesce("value", F.lit(0)) + rest).otherwise(0)
     valued = pairs.join(summed, ["lang", "a", "b"], "left").select("lang", "a", "b", value.alias("value"))
-    both = F.array(F.struct(F.col("a").alias("source"), F.col("b").alias("other")), F.struct(F.col("b").alias("source"), F.col("a").alias("other")))
+    way = lambda source, other: F.struct(F.col(source).alias("source"), F.col(other).alias("other"))
+    both = F.array(way("a", "b"), way("b", "a"))
     return valued.select("lang", F.explode(both).alias("p"), "value").select("lang", "p.source", "p.other", "value")
 
 

@@ -170,7 +170,8 @@ def _gather_chunk(rows: pa.Table, percent: int) -> pa.Table:
         for k, (doc_id, size, set_id) in enumerate(zip(part["ids"], part["sizes"], part["sets"], strict=True)):
             shared, need = int(ends[k + 1] - ends[k]), -(-size * percent // 100)
             fits = size > 0 and shared >= need
-            found.append((doc_id, size, set_id, shingles[ends[k] : ends[k + 1]].tolist() if fits else None, shared - need + 1 if fits else None))
+            listed = shingles[ends[k] : ends[k + 1]].tolist() if fits else None
+            found.append((doc_id, size, set_id, listed, shared - need + 1 if fits else None))
     return _rows(found, SETS)
 
 
@@ -281,7 +282,8 @@ def set_links(sets: DataFrame, percent: int) -> DataFrame:
         members.join(slices, "block")
         .withColumn("side", side)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .select("block", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"), "side", "set_id", "n_shingles", "shingles")
+        .withColumns({"i": F.least("side", "other"), "j": F.greatest("side", "other")})
+        .select("block", "i", "j", "side", "set_id", "n_shingles", "shingles")
     )
     # Small blocks share a task.
     volume = weights.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]

@@ -190,7 +190,9 @@ def group_variants(words: DataFrame, dominance: int = 2) -> DataFrame:
     while True:
         further = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
         steps = written(
-            steps.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")),
+            steps.join(further, "root", "left").select(
+                "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")
+            ),
             "spelling-roots",
         )
         if steps.where("moved").isEmpty():
