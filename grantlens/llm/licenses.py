@@ -1,19 +1,21 @@
-"""Licence notices, found by how well known templates help to compress a text.
+"""Licence notices, found by how well the wordings of a licence help to compress a text.
 
-A word that licence texts use starts a candidate block. The block is compressed once plainly and
-once with each long template as a raw dictionary; the templates that save most are compared with the
-block word by word. The notice is that of the template with the fewest differing words, if they are
-few enough for its length and none is in the licence's name or version.
+A word that licence texts use makes the words around it a candidate block. The block is compressed once
+plainly and once with the wordings of each licence family as a raw dictionary. The families are ranked by
+the size they save. From the best one down, the family's wordings are compared with the block word by
+word, until one of them confirms a notice.
 
-A short notice must match in every word, so a version or a condition such as "NC" always counts. It
-is a short template or a lead such as "licensed under the" with one of the licence's usual names, and
-is looked up at its first word. Spellings of "licence" and all years are the same word.
+A long wording may differ in few words, none of them in the licence's name or version. A short notice
+must match in every word, so a version or a condition such as "NC" always counts. It is a short template
+or a lead such as "licensed under the" with one of the licence's usual names. Spellings of "licence"
+and all years are the same word.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from difflib import SequenceMatcher
 from functools import cache
 from itertools import product
@@ -140,22 +142,25 @@ COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 # What leads to the name of a licence: a participle, "under" and one of these.
 GIVEN = ("licensed", "released", "distributed", "redistributed", "available", "published", "provided", "shared", "offered")
 TERMS = ("", "the", "a", "an", "the terms of", "the terms of the", "the terms of a", "terms of the", "the terms and conditions of the")
-# Parts of words that start a candidate block of a long notice, lower-cased.
-CUES = ("licen", "permission", "redistribut")
+# Parts of words that make a candidate block, lower-cased; a participle before "under" makes one too.
+CUES = ("licen", "permission", "redistribut", "rights", "copyright", "©", "unencumbered")
 # A text with none of these parts, lower-cased, has no notice.
-HINTS = (*CUES, *GIVEN, "rights", "copyright", "©")
-# Words before the cue that belong to the block, and words beyond the template's own number.
-BEFORE, BEYOND = 12, 16
-# Negative levels leave unmatched bytes as they are, so a saving is what the template matched.
-LEVEL = -1
-# Templates are compared word by word if they save at least this share of what the best one saves.
-COMPARED_SHARE = 0.5
+HINTS = (*CUES, *GIVEN)
+# Words before the cue that belong to the block, and words after it: the longest template and some more.
+BEFORE, AFTER = 12, 64
+# With this strategy and a target length, zstandard leaves unmatched bytes as they are, so what a dictionary
+# saves is what it matched, from four bytes on.
+SETTINGS = zstandard.ZstdCompressionParameters(
+    strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4, window_log=18, hash_log=17, chain_log=6
+)
+# Ends every block: with it each block has something to compress, so that a small saving is not rounded away.
+PADDING = bytes(64)
+# A long template is compared word by word if the family saves at least this share of its length.
+SAVED_SHARE = 0.3
 # Differing words allowed for each ten words of a template.
 ALLOWED_IN_TEN = 1
 
 _EDGES = ".,;:()\"'*#$%&!|<>"
-
-
 _YEARS = re.compile(r"(19|20)\d\d([-–](19|20)?\d\d)?")
 # The parts of a long template that name the licence and its version.
 _NAMED = re.compile(r"\b(?:gnu|mozilla|apache) (?:[a-z]+ )*?license\b|\b(?:version|v) [0-9.]+")
@@ -168,11 +173,6 @@ def _plain(parts: list[str]) -> list[str]:
     return ["<year>" if _YEARS.fullmatch(part) else part for part in plain]
 
 
-def _compressor(wording: str) -> zstandard.ZstdCompressor:
-    raw = zstandard.ZstdCompressionDict(wording.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=LEVEL, dict_data=raw)
-
-
 def _headers() -> list[tuple[str, str]]:
     return [
         (f"{short}-{version}{later}", wording.format(name=name, version=version.removesuffix(".0")))
@@ -186,16 +186,6 @@ def _is_short(wording: str) -> bool:
     return len(wording.split()) * ALLOWED_IN_TEN < 10
 
 
-def _compressors() -> list[tuple[str, list[str], list[str], zstandard.ZstdCompressor]]:
-    """Licence, words, naming parts and compressor of every long template."""
-    made = []
-    for name, wording in dict.fromkeys([*TEMPLATES, *_headers()]):
-        if not _is_short(wording):
-            wanted = _plain(wording.split())
-            made.append((name, wanted, _NAMED.findall(" ".join(wanted)), _compressor(wording)))
-    return made
-
-
 def _spelled(version: str) -> list[str]:
     numbers = {version, version.removesuffix(".0")}
     return [form + number for number in sorted(numbers) for form in ("", "v", "v. ", "version ")]
@@ -239,29 +229,62 @@ def _by_first_word(wordings: Iterable[tuple[str, str]]) -> Wordings:
     return found
 
 
+@dataclass
+class Family:
+    """Wordings of one licence in all its versions, and their compressor."""
+
+    long: list[tuple[str, list[str], list[str]]]  # licence, words, naming parts
+    short: Wordings
+    names: Wordings
+    compressor: zstandard.ZstdCompressor
+
+
+def _joined(wordings: Iterable[tuple[str, str]]) -> list[str]:
+    return [" ".join(_plain(wording.split())) for _, wording in wordings]
+
+
 @cache
-def _short_wordings() -> tuple[Wordings, Wordings, Wordings]:
-    """Short templates, leads and names."""
-    leads = [("", f"{given} under {terms}") for given in GIVEN for terms in TERMS]
-    whole = [(name, wording) for name, wording in TEMPLATES if _is_short(wording)]
-    whole += [(name, f"{given} under {name}") for name in ("MIT", "ISC", "BSD") for given in GIVEN]
+def _leads() -> Wordings:
+    return _by_first_word(("", f"{given} under {terms}") for given in GIVEN for terms in TERMS)
+
+
+def families() -> list[Family]:
+    """All licence families: licences whose names agree up to the first hyphen."""
     names = _names()
+    whole = [*TEMPLATES, *_headers()]
+    whole += [(name, f"{given} under {name}") for name in ("MIT", "ISC", "BSD") for given in GIVEN]
     whole += [(name, f"SPDX-License-Identifier: {written}") for name, written in names if " " not in written]
     whole += [(name, f"SPDX-License-Identifier: {name}") for name, _ in UNVERSIONED]
-    return _by_first_word(whole), _by_first_word(leads), _by_first_word(names)
+    leads = [("", f"{given} under {terms}") for given in GIVEN for terms in TERMS]
+    made = []
+    for family in dict.fromkeys(name.split("-")[0] for name, _ in (*whole, *names)):
+        own = [w for w in dict.fromkeys(whole) if w[0].split("-")[0] == family]
+        named = [n for n in names if n[0].split("-")[0] == family]
+        plain = [(name, _plain(wording.split())) for name, wording in own if not _is_short(wording)]
+        raw = "\n".join(dict.fromkeys(_joined([*(leads if named else ()), *named, *own]))).encode()
+        dictionary = zstandard.ZstdCompressionDict(raw, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=SETTINGS)
+        made.append(
+            Family(
+                long=[(name, wanted, _NAMED.findall(" ".join(wanted))) for name, wanted in plain],
+                short=_by_first_word(w for w in own if _is_short(w[1])),
+                names=_by_first_word(named),
+                compressor=zstandard.ZstdCompressor(dict_data=dictionary, compression_params=SETTINGS),
+            )
+        )
+    return made
 
 
-def _short_notice(parts: list[str], at: int) -> tuple[int, str] | None:
-    """Number of words and licence of the longest short notice that starts at a word."""
-    whole, leads, names = _short_wordings()
+def _short_notice(family: Family, parts: list[str], at: int) -> tuple[int, str] | None:
+    """Number of words and licence of the family's longest short notice that starts at a word."""
     fits = lambda table, start: (
         (len(wanted), name)
         for wanted, name in (table.get(parts[start], ()) if start < len(parts) else ())
         if parts[start : start + len(wanted)] == wanted
     )
-    found = [next(fits(whole, at), None)]
-    for lead, _ in fits(leads, at):
-        if named := next(fits(names, at + lead), None):
+    found = [next(fits(family.short, at), None)]
+    for lead, _ in fits(_leads(), at):
+        if named := next(fits(family.names, at + lead), None):
             found.append((lead + named[0], named[1]))
     return max((f for f in found if f), key=lambda f: f[0], default=None)
 
@@ -276,58 +299,67 @@ def _compare(wanted: list[str], block: list[str]) -> tuple[int, int, int]:
     return len(wanted) - matched + (last - first + 1 - matched), first, last
 
 
-def find_notices(text: str | None, compressors: list | None = None) -> list[dict]:
+def _confirm(family: Family, block: list[str], cue: int, saved: int) -> tuple[int, int, str, int, int] | None:
+    """(differing words, length below zero, licence, first, last) of the family's best wording over the cue."""
+    found = []
+    for at in range(cue + 1):
+        short = _short_notice(family, block, at)
+        if short and at + short[0] > cue:
+            found.append((0, -short[0], short[1], at, at + short[0] - 1))
+    for name, wanted, named in family.long:
+        if saved < SAVED_SHARE * len(" ".join(wanted)):
+            continue
+        near = block[: cue + len(wanted) + BEFORE]
+        differing, first, last = _compare(wanted, near)
+        held = " ".join(near[first : last + 1]) + " "
+        if (
+            10 * differing <= ALLOWED_IN_TEN * len(wanted)
+            and first <= cue <= last
+            and all(f"{part} " in held for part in named)
+        ):
+            found.append((differing, -len(wanted), name, first, last))
+    return min(found, default=None)
+
+
+def find_notices(text: str | None, known: list[Family] | None = None) -> list[dict]:
     """Notices of a text in order: licence, start and end in code points, saving, differences.
 
     A notice that reserves all rights has the licence ``All-Rights-Reserved``, a copyright line
     ``Copyright``; the latter ends with the year, before the holder. A licence named without its
-    version is given without one. ``compressors`` may hold the long templates' compressors, so that
-    many texts share them.
+    version is given without one. ``known`` may hold the ``families``, so that many texts share them.
     """
     low = (text or "").lower().replace("licenc", "licens")
     if not any(hint in low for hint in HINTS):
         return []
-    compressors = compressors or _compressors()
+    known = families() if known is None else known
     places = [m.span() for m in re.finditer(r"\S+", text)]
     parts = _plain([text[a:b] for a, b in places])
-    plain, found, done = zstandard.ZstdCompressor(level=LEVEL), [], 0
+    plain, found, done = zstandard.ZstdCompressor(compression_params=SETTINGS), [], 0
     for at, part in enumerate(parts):
-        if at < done:
+        is_cue = any(cue in part for cue in CUES) or (part in GIVEN and parts[at + 1 : at + 2] == ["under"])
+        if at < done or not is_cue:
             continue
-        begin, best = max(done, at - BEFORE), None
-        if short := _short_notice(parts, at):
-            count, name = short
-            raw = " ".join(parts[begin : at + count + BEYOND]).encode()
-            before = len(plain.compress(raw))
-            saving = (before - len(_compressor(" ".join(parts[at : at + count])).compress(raw))) / before
-            best = (0, -count, 0, name, at - begin, at - begin + count - 1, saving)
-        ranked = []
-        for order, (name, wanted, named, compressor) in enumerate(compressors if any(cue in part for cue in CUES) else ()):
-            block = parts[begin : at + len(wanted) + BEYOND]
-            raw = " ".join(block).encode()
-            before = len(plain.compress(raw))
-            ranked.append(((before - len(compressor.compress(raw))) / before, -order, name, wanted, named, block))
-        for saving, order, name, wanted, named, block in sorted(ranked, reverse=True):
-            if saving < COMPARED_SHARE * max(ranked)[0]:
+        begin = max(done, at - BEFORE)
+        block = parts[begin : at + AFTER]
+        raw = " ".join(block).encode() + PADDING
+        before = len(plain.compress(raw))
+        savings = [before - len(family.compressor.compress(raw)) for family in known]
+        for k in sorted(range(len(known)), key=lambda k: -savings[k]):
+            if savings[k] <= 0:
+                break
+            if best := _confirm(known[k], block, at - begin, savings[k]):
+                differing, _, name, first, last = best
+                done = begin + last + 1
+                found.append(
+                    {
+                        "license": name,
+                        "start": places[begin + first][0],
+                        "end": places[begin + last][1],
+                        "saving": savings[k] / before,
+                        "differences": differing,
+                    }
+                )
                 break
-            differing, first, last = _compare(wanted, block)
-            if 10 * differing > ALLOWED_IN_TEN * len(wanted) or not first <= at - begin <= last:
-                continue
-            held = " ".join(block[first : last + 1]) + " "
-            if all(f"{part} " in held for part in named):
-                best = min(best or (differing + 1,), (differing, -len(wanted), -order, name, first, last, saving))
-        if best:
-            differing, _, _, name, first, last, saving = best
-            done = begin + last + 1
-            found.append(
-                {
-                    "license": name,
-                    "start": places[begin + first][0],
-                    "end": places[begin + last][1],
-                    "saving": saving,
-                    "differences": differing,
-                }
-            )
     return found
 
 
@@ -337,9 +369,9 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [("license", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("saving", pa.float64()), ("differences", pa.int64())]
         )
     )
-    compressors = _compressors()
+    known = families()
     for batch in batches:
-        notices = [find_notices(text.as_py(), compressors) for text in batch.column(1)]
+        notices = [find_notices(text.as_py(), known) for text in batch.column(1)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(notices, kind)], names=["id", "notices"])
 
 
@@ -347,8 +379,8 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> Data
     """One row per document: its id and ``notices``, an array of (``license``, ``start``, ``end``,
     ``saving``, ``differences``).
 
-    ``start`` and ``end`` count code points; ``saving`` is the share of the compressed size that the
-    template saves. A null text counts as empty and has no notices; an empty table gives an empty
+    ``start`` and ``end`` count code points; ``saving`` is the share of the block's compressed
+    size that the licence's wordings save. A null text counts as empty and has no notices; an empty table gives an empty
     result.
     """
     return (
