@@ -61,31 +61,28 @@ def solve_rates(
 ) -> DataFrame:
     """Add ``rate`` to ``cells``, which holds the balanced columns (keys from ``_key``) and ``size``.
 
-    ``targets[column]`` has one row per level: the column and its ``target`` size. Levels of one
-    column share no documents, so the dual's Hessian within a column is diagonal, and a Newton
-    step for all its levels is one aggregate and one join. Columns take turns until every target
+    ``targets[column]`` has one row per level: the column and its ``target`` size. All multipliers
+    start at zero. Levels of one column share no documents, so the dual's Hessian within a column is
+    diagonal, and a Newton step for all its levels is one aggregate and one join. Documents at
+    ``max_rate`` can't grow but can shrink, so they count for the curvature only on the way down. Columns take turns until every target
     is met within ``TOLERANCE``. Targets that contradict each other or the cap are met as nearly
     as ``MAX_ROUNDS`` rounds come. A level whose documents are all empty keeps them as they are.
     """
     rate = F.least(F.exp("_tilt"), F.lit(max_rate))
     cells = cells.withColumn("_tilt", F.lit(0.0))
-    for turn in range(MAX_ROUNDS):
+    for _ in range(MAX_ROUNDS):
         gap = 0.0
         for column, wanted in targets.items():
             taken = cells.groupBy(column).agg(
                 F.sum(F.col("size") * rate).alias("_taken"),
-                F.sum(F.when(F.exp("_tilt") <= max_rate, F.col("size") * rate)).alias("_curve"),
+                F.sum(F.when(F.exp("_tilt") < max_rate, F.col("size") * rate)).alias("_growing"),
             )
+            missing = F.col("target") - F.col("_taken")
+            newton = F.try_divide(missing, F.when(missing > 0, F.col("_growing")).otherwise(F.col("_taken")))
             steps = written(
-                wanted.select(column, "target").join(taken, column).withColumn(
-                    "_step",
-                    # The first step starts at the solution that a single column would have.
-                    F.ln(F.try_divide(F.greatest("target", F.lit(1e-9)), "_taken"))
-                    if turn == 0
-                    else F.greatest(
-                        F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.col("target") - F.col("_taken"), "_curve"))
-                    ),
-                ),
+                wanted.select(column, "target")
+                .join(taken, column)
+                .withColumn("_step", F.when(newton.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), newton)))),
                 "newton-steps",
             )
             missed = steps.where("_taken > 0").agg(

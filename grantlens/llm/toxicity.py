@@ -9,26 +9,31 @@ labelled documents: the words and word beginnings whose presence makes a documen
 
 from __future__ import annotations
 
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantlens.llm.shared import written
+
 # Most labelled documents that the lexicon is learnt from.
 SAMPLE = 20_000
 # Letters of a word's beginning that count as a feature of their own.
 STEM = 5
 # Weight of the overall rate of toxic documents, in documents, against a feature's own count.
 PRIOR = 1.5
-# Toxic documents that must hold a feature, also as a share of all toxic ones: words that only a few
-# copies of one document share say little. And the share of its documents that must be toxic.
-LEAST_DOCUMENTS, LEAST_SUPPORT, LEAST_SHARE = 3, 0.02, 0.5
+# Toxic documents that must hold a feature, and the share of its documents that must be toxic.
+LEAST_DOCUMENTS, LEAST_SHARE = 3, 0.5
+# Features that may enter the lexicon by chance alone, were toxic documents spread at random.
+BY_CHANCE = 10
 
 # Letters that a digit or sign may stand for.
 LOOKALIKES = {
@@ -158,36 +163,74 @@ def _features(words: set[str]) -> set[str]:
     return {w for w in words if len(w) > 2} | {w[:STEM] + "-" for w in words if len(w) >= STEM}
 
 
+def _sketch(text: str | None) -> int:
+    """The smallest hash of two neighbouring words: near copies mostly share it, other texts rarely."""
+    parts = (text or "").lower().split()
+    return min((xxhash.xxh3_64_intdigest(f"{a} {b}") >> 1 for a, b in pairwise(["", *parts])), default=0)
+
+
+def _chance(toxic: int, total: int, rate: float) -> float:
+    """Chance of ``toxic`` or more toxic documents among ``total``, each toxic at ``rate``."""
+    ways = lambda k: math.lgamma(total + 1) - math.lgamma(k + 1) - math.lgamma(total - k + 1)
+    return sum(
+        math.exp(ways(k) + k * math.log(rate) + (total - k) * math.log(1 - rate)) for k in range(toxic, total + 1)
+    )
+
+
 def learn_lexicon(labelled: DataFrame, costs: np.ndarray, text: str = "text", label: str = "toxic") -> tuple[dict[str, float], float]:
     """Chance of a toxic document for each telling feature, and for a document without any.
 
-    ``labelled`` holds at most ``SAMPLE`` rows; equal texts count once.
+    ``labelled`` holds at most ``SAMPLE`` rows; equal texts count once, and so do toxic texts with the
+    same ``_sketch``, as words that only near copies share say little. A feature must be in more toxic
+    texts than chance explains, given how many features are tried. That bar doesn't rise with the
+    number of toxic texts, so a rare but clear word counts at every size.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restored = _restorer(costs)
-        toxic, clean = Counter(), Counter()
+        sketches, toxic, clean = defaultdict(set), Counter(), Counter()
         for batch in batches:
             for body, mark in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-                (toxic if mark else clean).update(_features(restored_words(body.as_py(), restored)))
+                found = _features(restored_words(body.as_py(), restored))
+                (toxic if mark else clean).update(found)
+                if mark:
+                    sketch = _sketch(body.as_py())
+                    for feature in found:
+                        sketches[feature].add(sketch)
         names = [*toxic, *(w for w in clean if w not in toxic)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(names, pa.string()), pa.array([toxic[w] for w in names], pa.int64()), pa.array([clean[w] for w in names], pa.int64())],
-            names=["feature", "toxic", "clean"],
+            [
+                pa.array(names, pa.string()),
+                pa.array([toxic[w] for w in names], pa.int64()),
+                pa.array([clean[w] for w in names], pa.int64()),
+                pa.array([list(sketches.get(w, ())) for w in names], pa.list_(pa.int64())),
+            ],
+            names=["feature", "toxic", "clean", "sketches"],
         )
 
     rows = labelled.groupBy(F.col(text).alias("text")).agg(F.max(label).cast("int").alias("toxic"))
     total, bad = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     rate = (bad + 1) / (total + 2)
-    features = (
-        rows.mapInArrow(counted, "feature string, toxic long, clean long")
+    features = written(
+        rows.mapInArrow(counted, "feature string, toxic long, clean long, sketches array<long>")
         .groupBy("feature")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(F.col("toxic") >= max(LEAST_DOCUMENTS, LEAST_SUPPORT * bad))
-        .where(F.col("toxic") >= LEAST_SHARE * (F.col("toxic") + F.col("clean")))
+        .agg(
+            F.sum("toxic").alias("toxic"),
+            F.sum("clean").alias("clean"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("sketches")))).alias("different"),
+        ),
+        "toxic-features",
+    )
+    tried = features.count()
+    telling = (
+        features.where(F.col("toxic") >= LEAST_SHARE * (F.col("toxic") + F.col("clean")))
+        .where(F.col("different") >= LEAST_DOCUMENTS)
+        .select("feature", "different", "clean")
         .collect()
     )
-    return {f: (t + PRIOR * rate) / (t + c + PRIOR) for f, t, c in features}, rate
+    return {
+        f: (t + PRIOR * rate) / (t + c + PRIOR) for f, t, c in telling if _chance(t, t + c, rate) * tried < BY_CHANCE
+    }, rate
 
 
 def score(

@@ -30,6 +30,30 @@ def test_mix_meets_targets_of_two_columns(spark):
     assert mixed.count() == 3000 and mixed.agg(F.max("copies")).first()[0] <= 3
 
 
+def test_rates_are_those_of_the_balanced_solution(spark):
+    """Against alternate scaling of the rates, which has the same solution; some targets lie close to the largest rate."""
+    sizes = np.array([[10.0, 40.0, 25.0], [30.0, 5.0, 60.0]])
+    rates = np.ones_like(sizes)
+    by_row = (sizes * [[2.0], [0.5]]).sum(1)
+    wanted = np.array([0.2, 0.3, 0.5]) * by_row.sum()
+    for _ in range(2000):
+        rates *= (by_row / (rates * sizes).sum(1))[:, None]
+        rates *= wanted / (rates * sizes).sum(0)
+    cells = [(str(a), str(b), float(sizes[a, b])) for a in range(2) for b in range(3)]
+    targets = {
+        "a": spark.createDataFrame([(str(k), float(t)) for k, t in enumerate(by_row)], "a string, target double"),
+        "b": spark.createDataFrame([(str(k), float(t)) for k, t in enumerate(wanted)], "b string, target double"),
+    }
+    found = mixing.solve_rates(spark.createDataFrame(cells, "a string, b string, size double"), targets, max_rate=100.0)
+    assert all(abs(r.rate / rates[int(r.a), int(r.b)] - 1) < 1e-4 for r in found.collect())
+
+    one = spark.createDataFrame([(c, 100.0) for c in "uvwxyz"], "a string, size double")
+    factors = {"u": 2.99, "v": 3.0, "w": 0.001, "x": 1.0, "y": 2.72, "z": 0.0}
+    single = {"a": spark.createDataFrame([(c, 100 * f) for c, f in factors.items()], "a string, target double")}
+    solved = {r.a: r.rate for r in mixing.solve_rates(one, single).collect()}
+    assert all(abs(solved[c] - f) < 1e-5 for c, f in factors.items())
+
+
 def test_source_of_empty_documents_is_mixed(spark):
     docs = spark.createDataFrame([(1, "a", 0), (2, "a", 0), (3, "b", 7), (4, None, 9)], "doc_id long, source string, size long")
     mixed = mixing.mix(docs, {"source": queries.source_targets(docs)}).collect()
