@@ -150,9 +150,9 @@ HINTS = (*CUES, *GIVEN)
 BEFORE, AFTER = 12, 64
 # With this strategy and a target length, zstandard leaves unmatched bytes as they are, so what a dictionary
 # saves is what it matched, from four bytes on.
-SETTINGS = zstandard.ZstdCompressionParameters(
-    strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4, window_log=18, hash_log=17, chain_log=6
-)
+SETTINGS = {
+    "strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 4, "window_log": 18, "hash_log": 17, "chain_log": 6,
+}
 # Ends every block: with it each block has something to compress, so that a small saving is not rounded away.
 PADDING = bytes(64)
 # A long template is compared word by word if the family saves at least this share of its length.
@@ -256,6 +256,7 @@ def families() -> list[Family]:
     whole += [(name, f"SPDX-License-Identifier: {written}") for name, written in names if " " not in written]
     whole += [(name, f"SPDX-License-Identifier: {name}") for name, _ in UNVERSIONED]
     leads = [("", f"{given} under {terms}") for given in GIVEN for terms in TERMS]
+    settings = zstandard.ZstdCompressionParameters(**SETTINGS)
     made = []
     for family in dict.fromkeys(name.split("-")[0] for name, _ in (*whole, *names)):
         own = [w for w in dict.fromkeys(whole) if w[0].split("-")[0] == family]
@@ -263,13 +264,13 @@ def families() -> list[Family]:
         plain = [(name, _plain(wording.split())) for name, wording in own if not _is_short(wording)]
         raw = "\n".join(dict.fromkeys(_joined([*(leads if named else ()), *named, *own]))).encode()
         dictionary = zstandard.ZstdCompressionDict(raw, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        dictionary.precompute_compress(compression_params=SETTINGS)
+        dictionary.precompute_compress(compression_params=settings)
         made.append(
             Family(
                 long=[(name, wanted, _NAMED.findall(" ".join(wanted))) for name, wanted in plain],
                 short=_by_first_word(w for w in own if _is_short(w[1])),
                 names=_by_first_word(named),
-                compressor=zstandard.ZstdCompressor(dict_data=dictionary, compression_params=SETTINGS),
+                compressor=zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings),
             )
         )
     return made
@@ -334,7 +335,8 @@ def find_notices(text: str | None, known: list[Family] | None = None) -> list[di
     known = families() if known is None else known
     places = [m.span() for m in re.finditer(r"\S+", text)]
     parts = _plain([text[a:b] for a, b in places])
-    plain, found, done = zstandard.ZstdCompressor(compression_params=SETTINGS), [], 0
+    plain = zstandard.ZstdCompressor(compression_params=zstandard.ZstdCompressionParameters(**SETTINGS))
+    found, done = [], 0
     for at, part in enumerate(parts):
         is_cue = any(cue in part for cue in CUES) or (part in GIVEN and parts[at + 1 : at + 2] == ["under"])
         if at < done or not is_cue:
