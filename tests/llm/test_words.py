@@ -84,6 +84,15 @@ def test_spelling_variants(spark):
     assert spelling.group_variants(df.limit(0)).collect() == []
 
 
+def test_words_never_pass_through_the_driver(spark, capsys):
+    words = spelling.written(spark.createDataFrame([("planet", 9), ("plannet", 3)], "word string, n long"), "few-words")
+    spelling.near_words(words).explain()
+    spelling.group_variants(words).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+    assert len(set(spelling._places("x" * 3000 + "y"))) <= spelling.REPEATS + 2
+
+
 def test_words_are_counted_over_slices_of_long_texts(spark):
     docs = spark.createDataFrame([("Straße " * 200_000 + "ÉTÉ hotel-hotel",), (None,), ("",), ("hotel 1HOTEL2",)], "text string")
     counted = dict(map(tuple, spelling.count_words(docs, shortest=3, least=1).collect()))
