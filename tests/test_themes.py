@@ -41,6 +41,26 @@ def test_themes_explain_unseen_texts_better_than_one(spark):
     assert themes.abstract_topics(known.limit(0)).count() == 0
 
 
+def test_shares_settle_in_few_steps(monkeypatch):
+    """Themes that differ little: plain steps towards the shares of a made-up text shrink slowly."""
+    rng = np.random.default_rng(5)
+    weights = (1 + 0.3 * rng.random((20, 60, 3))).astype(np.float32)
+    counts = rng.integers(1, 4, (20, 60)).astype(np.float32)
+    prior = np.full(3, 1.5, np.float32)
+    steps, expected = 0, np.ones((20, 3))
+    for _ in range(5000):
+        share = themes._exp_digamma(expected)
+        words = counts / np.einsum("twk,tk->tw", weights, share)
+        new = prior + share * np.einsum("tw,twk->tk", words, weights)
+        steps += np.abs(new - expected).mean(1).max() > themes.SETTLED
+        expected = new
+    taken, plain = [], themes._exp_digamma
+    monkeypatch.setattr(themes, "_exp_digamma", lambda x: taken.append(1) or plain(x))
+    found = themes._settle(counts, weights, prior)
+    assert len(taken) < steps / 3
+    assert np.abs(found - expected).max() < 0.01 * counts.sum(1).min()
+
+
 def test_label_sets_equal_enumeration(spark, data_dir):
     p = jobs.projects(spark, os.path.join(data_dir, "sf0.001"))
     rows = [set((r.fields or []) + (r.goals or []) + (r.departments or [])) for r in p.select("fields", "goals", "departments").collect()]
