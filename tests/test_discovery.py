@@ -86,6 +86,29 @@ def test_long_equal_texts_are_related(spark, monkeypatch):
     assert abs(best["long a", "long b"] - 1) < 1e-9 and abs(best["long b", "long a"] - 1) < 1e-9
 
 
+def test_related_projects_shuffle_little(spark):
+    """Made-up abstracts that share many words: what is written for the search stays near the texts' size."""
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    written = lambda: {f: os.path.getsize(f) for f in files.getAllFiles().mkString("\n").split("\n") if os.path.exists(f)}
+    rng = random.Random(8)
+    words = [f"w{k}" for k in range(300)]
+    rows = [(f"title {k}", " ".join(rng.sample(words, 60))) for k in range(1500)]
+    p = spark.createDataFrame(rows, "title string, abstract string")
+    before = written()
+    found = similar.related_projects(p, spark.createDataFrame([("the",)], "word string")).collect()
+    new = sum(size for name, size in written().items() if name not in before)
+    assert len(found) == 5 * len(rows)
+    assert 0 < new < 10 * sum(len(text) for _, text in rows)
+
+
+def test_related_projects_of_few_titles_and_of_copies(spark):
+    stop = spark.createDataFrame([("the",)], "word string")
+    related = lambda rows: similar.related_projects(spark.createDataFrame(rows, "title string, abstract string"), stop).collect()
+    assert related([]) == related([("a", "one text")]) == []
+    found = related([(f"copy {k}", "river water level") for k in range(300)] + [("other", "city")])
+    assert len(found) == 5 * 300 and all(abs(r.score - 1) < 1e-9 for r in found)
+
+
 def _modularity(links, group):
     total = links.sum() / 2
     return sum(
